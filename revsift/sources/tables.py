@@ -74,3 +74,13 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(
             f"{self.path}/_log"
         )
+
+    def upsert(self, updates: DataFrame, keys: list[str], version: int) -> None:
+        """Commit ``version``: the snapshot before it with ``updates`` replacing the rows of
+        the same ``keys`` (whole rows replaced, so repeating a step changes nothing)."""
+        base = self.latest(below=version)
+        if base is None:
+            merged = updates
+        else:
+            merged = self.read(base).join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        self.commit(merged, version)
