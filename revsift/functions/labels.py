@@ -64,3 +64,36 @@ def label_outcome(raw: Column | str = "classify") -> Column:
         .when(value.isNotNull(), F.lit("plain"))
         .otherwise(F.lit("junk"))
     )
+
+
+def _trimmed_sql(raw: str) -> str:
+    return rf"regexp_replace({raw}, '^\s+|\s+$', '', 'g')"
+
+
+def numeral_sql(raw: str = "classify") -> str:
+    """Reference SQL (DuckDB dialect): the numeral text a stored label carries."""
+    text = _trimmed_sql(raw)
+    inner = _trimmed_sql(f"regexp_extract({text}, '{WRAPPED_NUMBER}', 2)")
+    return f"(CASE WHEN regexp_matches({text}, '{WRAPPED_NUMBER}') THEN {inner} ELSE {text} END)"
+
+
+def label_sql(raw: str = "classify") -> str:
+    """Reference SQL (DuckDB dialect) for :func:`parse_label` over column ``raw``."""
+    numeral = numeral_sql(raw)
+    decimal = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    value = f"TRY_CAST({numeral} AS DOUBLE)"
+    return f"(CASE WHEN regexp_matches({numeral}, '{decimal}') AND isfinite({value}) THEN {value} END)"
+
+
+def label_outcome_sql(raw: str = "classify") -> str:
+    """Reference SQL (DuckDB dialect) for :func:`label_outcome`."""
+    text = _trimmed_sql(raw)
+    numeral = numeral_sql(raw)
+    value = f"(CASE WHEN regexp_matches({numeral}, '{DECIMAL_NUMERAL}') THEN TRY_CAST({numeral} AS DOUBLE) END)"
+    not_finite = f"(regexp_matches({numeral}, '^[+-]?(?i:nan|inf|infinity)$') OR NOT isfinite({value}))"
+    return (
+        f"(CASE WHEN {raw} IS NULL THEN 'null' WHEN {text} = '' THEN 'empty' "
+        f"WHEN coalesce({not_finite}, false) THEN 'not_finite' "
+        f"WHEN {value} IS NOT NULL AND regexp_matches({text}, '{WRAPPED_NUMBER}') THEN 'wrapped' "
+        f"WHEN {value} IS NOT NULL THEN 'plain' ELSE 'junk' END)"
+    )

@@ -35,3 +35,11 @@ def join_words(words: Column | str = "words") -> Column:
     """The non-null words in order, joined by one space; an absent list gives ''."""
     words = F.col(words) if isinstance(words, str) else words
     return F.coalesce(F.array_join(words, " "), F.lit(""))
+
+
+def tokens_duckdb_sql(words: str = "words") -> str:
+    """Reference SQL (DuckDB dialect) for :func:`tokens_sql`."""
+    return (
+        f"coalesce(list_filter(flatten(list_transform(list_filter({words}, lambda w: w IS NOT NULL), "
+        r"lambda w: string_split_regex(lower(w), '[ \t\n\x0B\f\r]+'))), lambda t: t <> ''), [])"
+    )

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsift.functions.labels import label_outcome, parse_label
-from revsift.functions.text import join_words, tokens
+from revsift.functions.labels import label_outcome, label_outcome_sql, label_sql, parse_label
+from revsift.functions.text import join_words, tokens, tokens_duckdb_sql
 from revsift.operators import documents as D
 from revsift.operators.sampling import union_classes
 from revsift.plans.cleaning import load_labelled
@@ -18,6 +18,57 @@ from revsift.workspace import run_dir
 
 LABELLED = ["rated_reviews", "polar_reviews", "holdout_reviews", "pending_reviews"]
 
+# Reference SQL (DuckDB dialect) for the reports below, over views named after the collections.
+STORED_ROWS_SQL = "SELECT _id, words, classify FROM rated_reviews"
+
+WORD_LISTS_SQL = (
+    "SELECT _id, words, coalesce(len(words), 0)::INTEGER AS n_words "
+    "FROM (SELECT DISTINCT _id, words FROM review_corpus)"
+)
+
+PARSED_LABELS_SQL = f"SELECT _id, classify, {label_sql()} AS label FROM (SELECT DISTINCT _id, classify FROM rated_reviews)"
+
+JOINED_COMMENTS_SQL = (
+    "SELECT _id, coalesce(array_to_string(list_filter(words, lambda w: w IS NOT NULL), ' '), '') AS comment "
+    "FROM (SELECT DISTINCT _id, words FROM rated_reviews)"
+)
+
+TOKENS_SQL = f"SELECT _id, {tokens_duckdb_sql()} AS tokens FROM (SELECT DISTINCT _id, words FROM rated_reviews)"
+
+WORD_POSITIONS_SQL = (
+    "SELECT _id, pos, word FROM (SELECT _id, unnest(range(len(words)))::INTEGER AS pos, unnest(words) AS word "
+    "FROM (SELECT DISTINCT _id, words FROM review_corpus)) WHERE word IS NOT NULL"
+)
+
+LABEL_OUTCOMES_SQL = (
+    "SELECT source, outcome, count(*) AS n FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS source, {label_outcome_sql()} AS outcome FROM (SELECT DISTINCT _id, classify FROM {name})"
+        for name in LABELLED
+    )
+    + ") GROUP BY source, outcome"
+)
+
+STACKED_LABELS_SQL = (
+    f"SELECT _id, {label_sql()} AS label, 'polar_reviews' AS source FROM polar_reviews UNION ALL "
+    f"SELECT _id, {label_sql()} AS label, 'holdout_reviews' AS source FROM holdout_reviews"
+)
+
+CLEAN_POLAR_SQL = (
+    "SELECT _id, comment_id, sku_id, words, label, created_at, crawled_at FROM ("
+    f"SELECT DISTINCT _id, comment_id, sku_id, words, {label_sql()} AS label, created_at, crawled_at "
+    "FROM polar_reviews) WHERE label IN (0, 1)"
+)
+
+LATEST_COPIES_SQL = """
+WITH d AS (SELECT DISTINCT _id, comment_id, sku_id, words, created_at, crawled_at FROM review_corpus),
+k AS (SELECT *, coalesce('c:' || comment_id::VARCHAR, 'd:' || _id) AS review FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY review ORDER BY crawled_at DESC, _id DESC) AS r,
+             min(crawled_at) OVER (PARTITION BY review) AS first_crawled_at,
+             count(*) OVER (PARTITION BY review) AS n_copies FROM k)
+SELECT _id, comment_id, sku_id, words, created_at, crawled_at, first_crawled_at, n_copies FROM r WHERE r = 1
+"""
+
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row of the rated collection, exactly as stored."""

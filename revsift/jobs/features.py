@@ -11,9 +11,73 @@ from revsift.operators import features as X
 from revsift.operators.documents import distinct_documents, labelled_documents
 from revsift.operators.sampling import class_counts
 from revsift.plans.models import text_stages
+from revsift.functions.labels import label_sql
+from revsift.functions.text import tokens_duckdb_sql
 from revsift.sources.collections import read_named
 
 
+def _tf_sql(docs: str) -> str:
+    """CTE text: long-form term counts ``{docs}_tf(_id, bucket, tf)`` of relation ``docs``."""
+    return f"""
+{docs}_tok AS (SELECT _id, unnest({tokens_duckdb_sql()}) AS token FROM {docs}),
+{docs}_vocab AS (SELECT DISTINCT token FROM {docs}_tok),
+{X.bucket_sql(f"{docs}_vocab")},
+{docs}_tf AS (SELECT _id, bucket, count(*)::DOUBLE AS tf FROM {docs}_tok JOIN {docs}_vocab_bucket USING (token) GROUP BY _id, bucket)"""
+
+
+def _idf_sql(docs: str) -> str:
+    """CTE text: ``{docs}_idf(bucket, doc_freq, num_docs, idf)`` over relation ``docs``."""
+    return f"""
+{docs}_m AS (SELECT count(*) AS m FROM {docs}),
+{docs}_idf AS (SELECT bucket, count(*) AS doc_freq, (SELECT m FROM {docs}_m) AS num_docs,
+  ln(((SELECT m FROM {docs}_m) + 1.0) / (count(*) + 1.0)) AS idf FROM {docs}_tf GROUP BY bucket)"""
+
+
+# Reference SQL (DuckDB dialect) for the reports below, over views named after the collections.
+POLAR_LABELLED_CTE = f"pl AS (SELECT * FROM (SELECT DISTINCT _id, words, {label_sql()} AS label FROM polar_reviews) WHERE label IS NOT NULL)"
+
+BUCKET_COUNTS_SQL = f"WITH rd AS (SELECT DISTINCT _id, words FROM rated_reviews), {_tf_sql('rd')} SELECT _id, bucket, tf FROM rd_tf"
+
+DOCUMENT_FREQUENCY_SQL = (
+    f"WITH pd AS (SELECT DISTINCT _id, words FROM polar_reviews), {_tf_sql('pd')}, {_idf_sql('pd')} "
+    "SELECT bucket, doc_freq, num_docs, idf FROM pd_idf"
+)
+
+HOLDOUT_WEIGHTS_SQL = (
+    f"WITH pd AS (SELECT DISTINCT _id, words FROM polar_reviews), hd AS (SELECT DISTINCT _id, words FROM holdout_reviews), "
+    f"{_tf_sql('pd')}, {_idf_sql('pd')}, {_tf_sql('hd')} "
+    "SELECT _id, bucket, tf, tf * coalesce(idf, ln((SELECT m FROM pd_m) + 1.0)) AS weight "
+    "FROM hd_tf LEFT JOIN pd_idf USING (bucket)"
+)
+
+LABELLED_WEIGHTS_CTE = f"""{POLAR_LABELLED_CTE}, {_tf_sql('pl')}, {_idf_sql('pl')},
+weights AS (SELECT _id, label, bucket, tf, tf * idf AS weight FROM pl_tf JOIN pl_idf USING (bucket) JOIN pl USING (_id))"""
+
+LABELLED_WEIGHTS_SQL = f"WITH {LABELLED_WEIGHTS_CTE} SELECT _id, label, bucket, tf, weight FROM weights"
+
+SPARSE_EXAMPLES_SQL = f"""WITH {LABELLED_WEIGHTS_CTE}
+SELECT pl._id, pl.label, coalesce(list(bucket ORDER BY bucket) FILTER (WHERE bucket IS NOT NULL), []) AS indices,
+       coalesce(list(weight ORDER BY bucket) FILTER (WHERE bucket IS NOT NULL), []) AS "values"
+FROM pl LEFT JOIN weights USING (_id) GROUP BY pl._id, pl.label"""
+
+SLOT_VALUES_SQL = f"""WITH {LABELLED_WEIGHTS_CTE},
+per AS (SELECT bucket, count(DISTINCT weight) AS nz, count(*) AS present, max(CASE WHEN weight = 0 THEN 1 ELSE 0 END) AS has_zero FROM weights GROUP BY bucket)
+SELECT b.bucket::INTEGER AS bucket,
+  (coalesce(nz, 0) + CASE WHEN coalesce(present, 0) < (SELECT m FROM pl_m) AND coalesce(has_zero, 0) = 0 THEN 1 ELSE 0 END)::BIGINT AS n_values,
+  (coalesce(nz, 0) + CASE WHEN coalesce(present, 0) < (SELECT m FROM pl_m) AND coalesce(has_zero, 0) = 0 THEN 1 ELSE 0 END) <= 2 AS categorical
+FROM range(10000) b(bucket) LEFT JOIN per ON per.bucket = b.bucket"""
+
+RATED_LABELLED_CTE = f"rl AS (SELECT * FROM (SELECT DISTINCT _id, {label_sql()} AS label FROM rated_reviews) WHERE label IS NOT NULL)"
+
+LABEL_INDEX_SQL = f"""WITH {RATED_LABELLED_CTE}
+SELECT label, n, (row_number() OVER (ORDER BY n DESC, label) - 1)::INTEGER AS label_index
+FROM (SELECT label, count(*) AS n FROM rl GROUP BY label)"""
+
+DECODED_LABELS_SQL = f"""WITH {RATED_LABELLED_CTE},
+ix AS ({LABEL_INDEX_SQL.replace("WITH " + RATED_LABELLED_CTE, "")})
+SELECT _id, rl.label, label_index, ix.label AS decoded FROM rl JOIN ix USING (label)"""
+
+
 def _docs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return distinct_documents(read_named(spark, data_dir, name), "words")
 

@@ -7,9 +7,47 @@ from pyspark.sql import functions as F
 
 from revsift.operators import sampling as S
 from revsift.operators.documents import labelled_documents
+from revsift.functions.labels import label_sql
 from revsift.sources.collections import read_named
 
 
+def _labelled_cte(name: str, alias: str) -> str:
+    return f"{alias} AS (SELECT * FROM (SELECT DISTINCT _id, {label_sql()} AS label FROM {name}) WHERE label IS NOT NULL)"
+
+
+def _unit_sql(seed: str) -> str:
+    return f"('0x' || substr(md5('{seed}:' || _id), 1, 8))::UBIGINT"
+
+
+# Reference SQL (DuckDB dialect) for the reports below, over views named after the collections.
+SIDES_SQL = (
+    f"WITH {_labelled_cte('polar_reviews', 'pl')} SELECT _id, label, "
+    f"CASE WHEN {_unit_sql('42')} % 10000 < 7000 THEN 'train' ELSE 'test' END AS side FROM pl"
+)
+
+SIDE_CLASS_COUNTS_SQL = f"SELECT side, label, count(*) AS n FROM ({SIDES_SQL}) GROUP BY side, label"
+
+FIVE_STAR_SQL = f"WITH {_labelled_cte('rated_reviews', 'rl')} SELECT _id, label, label = 5 AS five_star FROM rl"
+
+RATING_COUNTS_SQL = f"WITH {_labelled_cte('rated_reviews', 'rl')} SELECT label, count(*) AS n FROM rl GROUP BY label"
+
+CAPPED_FIVES_SQL = f"""WITH {_labelled_cte('rated_reviews', 'rl')}
+SELECT _id, label FROM (SELECT _id, label, row_number() OVER (ORDER BY md5('cap:' || _id), _id) AS r FROM rl WHERE label = 5)
+WHERE r <= (SELECT count(*) FROM rl WHERE label = 1)"""
+
+BALANCED_RATINGS_SQL = f"""WITH {_labelled_cte('rated_reviews', 'rl')},
+pq AS (SELECT sum(CASE WHEN label = 5 THEN 1 ELSE 0 END) AS p, sum(CASE WHEN label = 5 THEN 0 ELSE 1 END) AS q FROM rl)
+SELECT _id, label FROM rl WHERE label <> 5
+UNION ALL
+SELECT _id, label FROM (SELECT _id, label, row_number() OVER (ORDER BY md5('cap:' || _id), _id) AS r FROM rl WHERE label = 5)
+WHERE r <= (SELECT least(p, q) FROM pq)"""
+
+SAMPLED_RATINGS_SQL = f"""WITH {_labelled_cte('rated_reviews', 'rl')},
+pq AS (SELECT sum(CASE WHEN label = 5 THEN 1 ELSE 0 END) AS p, sum(CASE WHEN label = 5 THEN 0 ELSE 1 END) AS q FROM rl)
+SELECT _id, label FROM rl WHERE label <> 5 OR (SELECT p <= q FROM pq)
+  OR {_unit_sql('sample')} < (SELECT floor(q::DOUBLE / p * 4294967296) FROM pq)"""
+
+
 def _labelled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return labelled_documents(read_named(spark, data_dir, name)).select("_id", "label")
 

@@ -7,8 +7,52 @@ from pyspark.sql import functions as F
 
 from revsift.operators import vocabulary as V
 from revsift.operators.documents import labelled_documents, distinct_documents
+from revsift.functions.labels import label_sql
+from revsift.functions.text import tokens_duckdb_sql
+from revsift.operators.features import bucket_sql
 from revsift.sources.collections import read_named
 
+# Reference SQL (DuckDB dialect) for the reports below, over views named after the collections.
+WORD_COUNTS_SQL = (
+    "SELECT word, count(*) AS n FROM (SELECT unnest(words) AS word "
+    "FROM (SELECT DISTINCT _id, words FROM review_corpus)) WHERE word IS NOT NULL GROUP BY word"
+)
+
+RANKED_WORD_COUNTS_SQL = (
+    f"SELECT word, n, (row_number() OVER (ORDER BY n DESC, word))::INTEGER AS rank FROM ({WORD_COUNTS_SQL})"
+)
+
+TOP_WORDS_SQL = f"SELECT rank, word, n FROM ({RANKED_WORD_COUNTS_SQL}) WHERE rank <= 100"
+
+TOP_TOKENS_BY_RATING_SQL = f"""
+WITH d AS (SELECT * FROM (SELECT DISTINCT _id, words, {label_sql()} AS label FROM rated_reviews) WHERE label IS NOT NULL),
+c AS (SELECT label, token, count(*) AS n FROM (SELECT label, unnest({tokens_duckdb_sql()}) AS token FROM d) GROUP BY ALL)
+SELECT label, rank, token, n FROM (
+  SELECT *, (row_number() OVER (PARTITION BY label ORDER BY n DESC, token))::INTEGER AS rank FROM c) WHERE rank <= 10
+"""
+
+TOP_TOKENS_BY_PRODUCT_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, sku_id, words FROM review_corpus),
+c AS (SELECT sku_id, token, count(*) AS n FROM (SELECT sku_id, unnest({tokens_duckdb_sql()}) AS token FROM d) GROUP BY ALL)
+SELECT sku_id, rank, token, n FROM (
+  SELECT *, (row_number() OVER (PARTITION BY sku_id ORDER BY n DESC, token))::INTEGER AS rank FROM c) WHERE rank <= 5
+"""
+
+SHARED_BUCKETS_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, words FROM polar_reviews),
+tok AS (SELECT token, count(*) AS n FROM (SELECT unnest({tokens_duckdb_sql()}) AS token FROM d) GROUP BY token),
+{bucket_sql("tok")}
+SELECT bucket, count(*) AS n_tokens, list(token ORDER BY token) AS tokens, sum(n)::BIGINT AS n
+FROM tok JOIN tok_bucket USING (token) GROUP BY bucket HAVING count(*) >= 2
+"""
+
+REPEATED_SEQUENCES_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, words, comment_id, classify FROM polar_reviews),
+t AS (SELECT {tokens_duckdb_sql()} AS tokens, comment_id, {label_sql()} AS label FROM d)
+SELECT tokens, count(*) AS n_docs, count(DISTINCT comment_id) AS n_comment_ids, count(DISTINCT label) AS n_labels
+FROM t WHERE len(tokens) > 0 GROUP BY tokens HAVING count(*) >= 2
+"""
+
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, data_dir, "review_corpus")

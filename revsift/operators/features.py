@@ -140,3 +140,42 @@ def label_indices(counts: DataFrame) -> DataFrame:
     by ascending label. One row per class, so the window is as small as the label set."""
     w = Window.orderBy(F.col("n").desc(), F.col("label").asc())
     return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int"))
+
+
+def bucket_sql(tokens_relation: str, num_features: int = NUM_FEATURES) -> str:
+    """Reference SQL (DuckDB dialect) mapping each ``token`` of ``tokens_relation`` to its
+    ``HashingTF`` bucket: MurmurHash3 x86_32 with seed 42 over the UTF-8 bytes, read as a
+    signed integer, non-negative remainder by the width. Gives ``(token, bucket)``."""
+    m32 = "4294967296"
+
+    def rotl(x: str, r: int) -> str:
+        return f"((({x}) << {r}) | (({x}) >> {32 - r})) % {m32}"
+
+    def mix_k(k: str) -> str:
+        k1 = f"(({k}) * 3432918353) % {m32}"
+        return f"(({rotl(k1, 15)}) * 461845907) % {m32}"
+
+    def byte(h: str, i: str) -> str:
+        return f"substr({h}, 2 * ({i}) + 1, 2)"
+
+    block = "lambda i: ('0x' || {b3} || {b2} || {b1} || {b0})::UBIGINT".format(
+        b3=byte("h", "4*i+3"), b2=byte("h", "4*i+2"), b1=byte("h", "4*i+1"), b0=byte("h", "4*i")
+    )
+    fold = f"lambda acc, k: (({rotl('xor(acc, k)', 13)}) * 5 + 3864292196) % {m32}"
+    tail = (
+        "CASE len % 4 WHEN 0 THEN 0::UBIGINT "
+        f"WHEN 1 THEN ('0x' || {byte('h', 'len - 1')})::UBIGINT "
+        f"WHEN 2 THEN ('0x' || {byte('h', 'len - 1')} || {byte('h', 'len - 2')})::UBIGINT "
+        f"ELSE ('0x' || {byte('h', 'len - 1')} || {byte('h', 'len - 2')} || {byte('h', 'len - 3')})::UBIGINT END"
+    )
+    p = tokens_relation
+    return f"""
+    {p}_hx AS (SELECT token, hex(encode(token)) AS h, octet_length(encode(token)) AS len FROM {p}),
+    {p}_blocks AS (SELECT token, len, h, list_transform(list_transform(range(len // 4), {block}), lambda k: {mix_k('k')}) AS ks FROM {p}_hx),
+    {p}_body AS (SELECT token, len, xor(list_reduce(ks, {fold}, 42::UBIGINT), {mix_k(f'({tail})')}) AS h1 FROM {p}_blocks),
+    {p}_f1 AS (SELECT token, xor(h1, len::UBIGINT) AS h FROM {p}_body),
+    {p}_f2 AS (SELECT token, ((xor(h, h >> 16)) * 2246822507) % {m32} AS h FROM {p}_f1),
+    {p}_f3 AS (SELECT token, ((xor(h, h >> 13)) * 3266489909) % {m32} AS h FROM {p}_f2),
+    {p}_f4 AS (SELECT token, xor(h, h >> 16) AS h FROM {p}_f3),
+    {p}_signed AS (SELECT token, CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END AS s FROM {p}_f4),
+    {p}_bucket AS (SELECT token, (((s % {num_features}) + {num_features}) % {num_features})::INTEGER AS bucket FROM {p}_signed)"""
