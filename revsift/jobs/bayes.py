@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from revsift.functions.text import tokens
 from revsift.operators import metrics as MT
-from revsift.operators.bayes import class_terms, naive_bayes_parameters
+from revsift.functions.labels import label_sql
+from revsift.functions.text import tokens_duckdb_sql
+from revsift.jobs.features import POLAR_LABELLED_CTE, term_counts_sql
+from revsift.operators.bayes import (
+    binary_scores_sql,
+    class_terms,
+    naive_bayes_apply_sql,
+    naive_bayes_fit_sql,
+    naive_bayes_parameters,
+)
 from revsift.operators.documents import labelled_documents
 from revsift.plans import models as M
 from revsift.plans.training import binary_columns, scored
@@ -18,6 +27,74 @@ from revsift.sources.tables import load_model, save_model
 from revsift.workspace import run_dir
 
 
+# Reference SQL (DuckDB dialect) for the reports below, over views named after the collections.
+HOLDOUT_CTE = f"""{POLAR_LABELLED_CTE},
+hd AS (SELECT DISTINCT _id, words, {label_sql()} AS label FROM holdout_reviews),
+{naive_bayes_fit_sql("pl", term_counts_sql)},
+{naive_bayes_apply_sql("pl", "hd", term_counts_sql)},
+{binary_scores_sql("hd")},
+scores AS (SELECT * FROM hd JOIN hd_bin USING (_id))"""
+
+NAIVE_BAYES_PARAMETERS_SQL = f"""WITH {POLAR_LABELLED_CTE}, {naive_bayes_fit_sql("pl", term_counts_sql)}
+SELECT c.label, b.bucket::INTEGER AS bucket, p.prior, ln((coalesce(s.s, 0) + 1.0) / (t.st + 10000.0)) AS theta
+FROM pl_cls c CROSS JOIN range(10000) b(bucket) JOIN pl_prior p ON p.label = c.label JOIN pl_tot t ON t.label = c.label
+LEFT JOIN pl_s s ON s.label = c.label AND s.bucket = b.bucket"""
+
+HOLDOUT_SCORES_SQL = f"WITH {HOLDOUT_CTE} SELECT _id, label, raw_0, raw_1, score, p_1, prediction FROM scores"
+
+HOLDOUT_PREDICTIONS_SQL = f"WITH {HOLDOUT_CTE} SELECT _id, words, prediction FROM scores"
+
+HOLDOUT_PREVIEW_SQL = f"WITH {HOLDOUT_CTE} SELECT _id, words, label, prediction FROM scores ORDER BY _id LIMIT 20"
+
+ROUNDTRIP_SQL = f"WITH {HOLDOUT_CTE} SELECT _id, score, prediction, score, prediction FROM scores"
+
+CONFUSION_SQL = f"WITH {HOLDOUT_CTE} SELECT label, prediction, count(*) AS n FROM scores WHERE label IS NOT NULL GROUP BY ALL"
+
+ACCURACY_SQL = f"""WITH {HOLDOUT_CTE}
+SELECT n, correct, CASE WHEN n > 0 THEN correct / n END AS accuracy, CASE WHEN n > 0 THEN 1 - correct / n END AS test_error
+FROM (SELECT count(*) AS n, coalesce(sum(CASE WHEN label = prediction THEN 1 ELSE 0 END), 0)::BIGINT AS correct
+      FROM scores WHERE label IS NOT NULL)"""
+
+CLASS_REPORT_CTE = f"""{HOLDOUT_CTE},
+lab AS (SELECT label, prediction FROM scores WHERE label IS NOT NULL),
+per AS (SELECT cls AS label, sum(t)::BIGINT AS support, sum(p)::BIGINT AS predicted, sum(c)::BIGINT AS correct FROM (
+  SELECT label AS cls, 1 AS t, 0 AS p, CASE WHEN label = prediction THEN 1 ELSE 0 END AS c FROM lab
+  UNION ALL SELECT prediction, 0, 1, 0 FROM lab) GROUP BY cls)"""
+
+CLASS_REPORT_SQL = f"""WITH {CLASS_REPORT_CTE}
+SELECT label, support, predicted, correct, CASE WHEN predicted > 0 THEN correct / predicted END AS precision,
+  CASE WHEN support > 0 THEN correct / support END AS recall FROM per"""
+
+WEIGHTED_PRECISION_SQL = f"""WITH {CLASS_REPORT_CTE}
+SELECT sum(CASE WHEN predicted > 0 THEN support * correct / predicted ELSE 0 END) / sum(support) AS weighted_precision FROM per"""
+
+SCORE_GROUPS_CTE = f"""{HOLDOUT_CTE},
+grp AS (SELECT score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+  FROM scores WHERE label IN (0, 1) GROUP BY score)"""
+
+ROC_AUC_SQL = f"""WITH {SCORE_GROUPS_CTE},
+cum AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM grp)
+SELECT coalesce(sum(pos), 0)::BIGINT AS n_pos, coalesce(sum(neg), 0)::BIGINT AS n_neg,
+  CASE WHEN sum(pos) * sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM cum"""
+
+ROC_CURVE_SQL = f"""WITH {SCORE_GROUPS_CTE},
+tot AS (SELECT sum(pos) AS p, sum(neg) AS n FROM grp),
+cum AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp FROM grp)
+SELECT score AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
+  CASE WHEN (SELECT p FROM tot) > 0 THEN tp / (SELECT p FROM tot) END AS tpr,
+  CASE WHEN (SELECT n FROM tot) > 0 THEN fp / (SELECT n FROM tot) END AS fpr FROM cum"""
+
+CLASS_TERMS_SQL = f"""WITH {POLAR_LABELLED_CTE}, {naive_bayes_fit_sql("pl", term_counts_sql)},
+th AS (SELECT c.label, b.bucket, ln((coalesce(s.s, 0) + 1.0) / (t.st + 10000.0)) AS theta
+  FROM pl_cls c CROSS JOIN range(10000) b(bucket) JOIN pl_tot t ON t.label = c.label
+  LEFT JOIN pl_s s ON s.label = c.label AND s.bucket = b.bucket),
+wide AS (SELECT bucket, max(theta) FILTER (WHERE label = 0) AS t0, max(theta) FILTER (WHERE label = 1) AS t1 FROM th GROUP BY bucket),
+lifts AS (SELECT 0.0 AS label, token, bucket, t0 - t1 AS lift FROM pl_vocab_bucket JOIN wide USING (bucket)
+  UNION ALL SELECT 1.0, token, bucket, t1 - t0 FROM pl_vocab_bucket JOIN wide USING (bucket))
+SELECT label, rank, token, bucket, lift FROM (
+  SELECT *, (row_number() OVER (PARTITION BY label ORDER BY lift DESC, token))::INTEGER AS rank FROM lifts) WHERE rank <= 20"""
+
+
 def polar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_documents(read_named(spark, data_dir, "polar_reviews"), "words").select("_id", "words", "label")
 

@@ -16,7 +16,7 @@ from revsift.functions.text import tokens_duckdb_sql
 from revsift.sources.collections import read_named
 
 
-def _tf_sql(docs: str) -> str:
+def term_counts_sql(docs: str) -> str:
     """CTE text: long-form term counts ``{docs}_tf(_id, bucket, tf)`` of relation ``docs``."""
     return f"""
 {docs}_tok AS (SELECT _id, unnest({tokens_duckdb_sql()}) AS token FROM {docs}),
@@ -25,7 +25,7 @@ def _tf_sql(docs: str) -> str:
 {docs}_tf AS (SELECT _id, bucket, count(*)::DOUBLE AS tf FROM {docs}_tok JOIN {docs}_vocab_bucket USING (token) GROUP BY _id, bucket)"""
 
 
-def _idf_sql(docs: str) -> str:
+def idf_sql(docs: str) -> str:
     """CTE text: ``{docs}_idf(bucket, doc_freq, num_docs, idf)`` over relation ``docs``."""
     return f"""
 {docs}_m AS (SELECT count(*) AS m FROM {docs}),
@@ -36,21 +36,21 @@ def _idf_sql(docs: str) -> str:
 # Reference SQL (DuckDB dialect) for the reports below, over views named after the collections.
 POLAR_LABELLED_CTE = f"pl AS (SELECT * FROM (SELECT DISTINCT _id, words, {label_sql()} AS label FROM polar_reviews) WHERE label IS NOT NULL)"
 
-BUCKET_COUNTS_SQL = f"WITH rd AS (SELECT DISTINCT _id, words FROM rated_reviews), {_tf_sql('rd')} SELECT _id, bucket, tf FROM rd_tf"
+BUCKET_COUNTS_SQL = f"WITH rd AS (SELECT DISTINCT _id, words FROM rated_reviews), {term_counts_sql('rd')} SELECT _id, bucket, tf FROM rd_tf"
 
 DOCUMENT_FREQUENCY_SQL = (
-    f"WITH pd AS (SELECT DISTINCT _id, words FROM polar_reviews), {_tf_sql('pd')}, {_idf_sql('pd')} "
+    f"WITH pd AS (SELECT DISTINCT _id, words FROM polar_reviews), {term_counts_sql('pd')}, {idf_sql('pd')} "
     "SELECT bucket, doc_freq, num_docs, idf FROM pd_idf"
 )
 
 HOLDOUT_WEIGHTS_SQL = (
     f"WITH pd AS (SELECT DISTINCT _id, words FROM polar_reviews), hd AS (SELECT DISTINCT _id, words FROM holdout_reviews), "
-    f"{_tf_sql('pd')}, {_idf_sql('pd')}, {_tf_sql('hd')} "
+    f"{term_counts_sql('pd')}, {idf_sql('pd')}, {term_counts_sql('hd')} "
     "SELECT _id, bucket, tf, tf * coalesce(idf, ln((SELECT m FROM pd_m) + 1.0)) AS weight "
     "FROM hd_tf LEFT JOIN pd_idf USING (bucket)"
 )
 
-LABELLED_WEIGHTS_CTE = f"""{POLAR_LABELLED_CTE}, {_tf_sql('pl')}, {_idf_sql('pl')},
+LABELLED_WEIGHTS_CTE = f"""{POLAR_LABELLED_CTE}, {term_counts_sql('pl')}, {idf_sql('pl')},
 weights AS (SELECT _id, label, bucket, tf, tf * idf AS weight FROM pl_tf JOIN pl_idf USING (bucket) JOIN pl USING (_id))"""
 
 LABELLED_WEIGHTS_SQL = f"WITH {LABELLED_WEIGHTS_CTE} SELECT _id, label, bucket, tf, weight FROM weights"

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsift.functions.labels import label_sql
+from revsift.jobs.features import POLAR_LABELLED_CTE, term_counts_sql
+from revsift.jobs.training import SIDE_SQL
+from revsift.operators.bayes import binary_scores_sql, naive_bayes_apply_sql, naive_bayes_fit_sql
 from revsift.operators.documents import distinct_documents
 from revsift.plans import scoring as P
 from revsift.plans import training as T
@@ -15,6 +19,51 @@ from revsift.sources.tables import load_model
 from revsift.workspace import run_dir
 
 
+# Reference SQL (DuckDB dialect) for the jobs below, over views named after the collections.
+TRAINING_SIDE_MODEL_CTE = f"""{POLAR_LABELLED_CTE},
+tr AS (SELECT _id, words, label FROM pl WHERE {SIDE_SQL} = 'train'),
+{naive_bayes_fit_sql("tr", term_counts_sql)}"""
+
+HOLDOUT_VALIDATION_SQL = f"""WITH {TRAINING_SIDE_MODEL_CTE},
+hd AS (SELECT * FROM (SELECT DISTINCT _id, words, {label_sql()} AS label FROM holdout_reviews) WHERE label IS NOT NULL),
+{naive_bayes_apply_sql("tr", "hd", term_counts_sql)},
+{binary_scores_sql("hd")}
+SELECT _id, label, score, prediction FROM hd JOIN hd_bin USING (_id)"""
+
+PENDING_CTE = f"""{TRAINING_SIDE_MODEL_CTE},
+pd AS (SELECT DISTINCT _id, comment_id, sku_id, words, created_at, crawled_at FROM pending_reviews),
+{naive_bayes_apply_sql("tr", "pd", term_counts_sql)},
+{binary_scores_sql("pd")},
+pscored AS (SELECT * FROM pd JOIN pd_bin USING (_id))"""
+
+PENDING_SCORES_SQL = f"WITH {PENDING_CTE} SELECT _id, comment_id, prediction, p_1 FROM pscored"
+
+BATCH_IDF_CTE = f"""{TRAINING_SIDE_MODEL_CTE},
+pb AS (SELECT DISTINCT _id, words FROM pending_reviews),
+{naive_bayes_apply_sql("tr", "pb", term_counts_sql, idf_docs="pb")},
+{binary_scores_sql("pb")}"""
+
+BATCH_IDF_SCORES_SQL = f"WITH {BATCH_IDF_CTE} SELECT _id, score, prediction FROM pb_bin"
+
+IDF_SCOPE_SQL = f"""WITH {PENDING_CTE},
+pb AS (SELECT DISTINCT _id, words FROM pending_reviews),
+{naive_bayes_apply_sql("tr", "pb", term_counts_sql, idf_docs="pb")},
+{binary_scores_sql("pb")}
+SELECT count(*) AS n_docs, sum(CASE WHEN a.prediction <> b.prediction THEN 1 ELSE 0 END)::BIGINT AS n_changed,
+  sum(CASE WHEN a.prediction <> b.prediction THEN 1 ELSE 0 END) / count(*) AS changed_share
+FROM pd_bin a JOIN pb_bin b USING (_id)"""
+
+PRODUCT_SENTIMENT_SQL = f"""WITH {PENDING_CTE},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (
+  PARTITION BY coalesce('c:' || comment_id::VARCHAR, 'd:' || _id) ORDER BY crawled_at DESC, _id DESC) AS r FROM pscored) WHERE r = 1)
+SELECT sku_id, count(*) AS n_docs, sum(CASE WHEN prediction = 1 THEN 1 ELSE 0 END)::BIGINT AS n_good,
+  sum(CASE WHEN prediction = 1 THEN 1 ELSE 0 END) / count(*) AS good_share FROM latest GROUP BY sku_id"""
+
+DAILY_SENTIMENT_SQL = f"""WITH {PENDING_CTE}
+SELECT timezone('UTC', created_at)::DATE AS day, count(*) AS n_docs, sum(CASE WHEN prediction = 1 THEN 1 ELSE 0 END)::BIGINT AS n_good,
+  sum(CASE WHEN prediction = 1 THEN 1 ELSE 0 END) / count(*) AS good_share FROM pscored WHERE created_at IS NOT NULL GROUP BY ALL"""
+
+
 def trained_naive_bayes(spark: SparkSession, data_dir: str, base: str) -> str:
     """Train good/bad Naive Bayes into ``base/model`` and return that folder."""
     model_dir = f"{base}/model"

@@ -8,6 +8,9 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, LinearSVC
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsift.functions.labels import label_sql
+from revsift.jobs.features import POLAR_LABELLED_CTE, term_counts_sql
+from revsift.operators.bayes import argmax_scores_sql, binary_scores_sql, naive_bayes_apply_sql, naive_bayes_fit_sql
 from revsift.operators.metrics import confusion_counts
 from revsift.operators.trees import leaf_report, tree_nodes
 from revsift.plans import models as M
@@ -17,6 +20,45 @@ from revsift.sources.tables import load_model
 from revsift.workspace import run_dir
 
 
+SIDE_SQL = "CASE WHEN ('0x' || substr(md5('42:' || _id), 1, 8))::UBIGINT % 10000 < 7000 THEN 'train' ELSE 'test' END"
+
+# Reference SQL (DuckDB dialect) for the jobs below, over views named after the collections.
+GOOD_BAD_TRAINING_CTE = f"""{POLAR_LABELLED_CTE},
+sides AS (SELECT *, {SIDE_SQL} AS side FROM pl),
+tr AS (SELECT _id, words, label FROM sides WHERE side = 'train'),
+{naive_bayes_fit_sql("tr", term_counts_sql)},
+{naive_bayes_apply_sql("tr", "pl", term_counts_sql)},
+{binary_scores_sql("pl")},
+scored AS (SELECT * FROM sides JOIN pl_bin USING (_id))"""
+
+GOOD_BAD_TRAINING_SQL = f"WITH {GOOD_BAD_TRAINING_CTE} SELECT _id, label, side, raw_0, raw_1, score, prediction FROM scored"
+
+TEST_SIDE_CONFUSION_SQL = f"WITH {GOOD_BAD_TRAINING_CTE} SELECT label, prediction, count(*) AS n FROM scored WHERE side = 'test' GROUP BY ALL"
+
+RATED_LABELLED_WORDS_CTE = f"rl AS (SELECT * FROM (SELECT DISTINCT _id, words, {label_sql()} AS label FROM rated_reviews) WHERE label IS NOT NULL)"
+
+RATING_TRAINING_SQL = f"""WITH {RATED_LABELLED_WORDS_CTE},
+sides AS (SELECT *, {SIDE_SQL} AS side FROM rl),
+tr AS (SELECT _id, words, label FROM sides WHERE side = 'train'),
+{naive_bayes_fit_sql("tr", term_counts_sql)},
+{naive_bayes_apply_sql("tr", "rl", term_counts_sql)},
+{argmax_scores_sql("rl")}
+SELECT _id, label, side, prediction, margin FROM sides JOIN rl_top USING (_id)"""
+
+BALANCED_RATING_TRAINING_SQL = f"""WITH {RATED_LABELLED_WORDS_CTE},
+split AS (SELECT *, {SIDE_SQL} AS split FROM rl),
+pq AS (SELECT sum(CASE WHEN label = 5 THEN 1 ELSE 0 END) AS p, sum(CASE WHEN label = 5 THEN 0 ELSE 1 END) AS q FROM split WHERE split = 'train'),
+fives AS (SELECT _id, row_number() OVER (ORDER BY md5('cap:' || _id), _id) AS r FROM split WHERE split = 'train' AND label = 5),
+sides AS (SELECT s._id, s.words, s.label, CASE WHEN s.split = 'test' THEN 'test'
+  WHEN f.r IS NOT NULL AND f.r > (SELECT least(p, q) FROM pq) THEN 'dropped' ELSE 'train' END AS side
+  FROM split s LEFT JOIN fives f USING (_id)),
+tr AS (SELECT _id, words, label FROM sides WHERE side = 'train'),
+{naive_bayes_fit_sql("tr", term_counts_sql)},
+{naive_bayes_apply_sql("tr", "rl", term_counts_sql)},
+{argmax_scores_sql("rl")}
+SELECT _id, label, side, prediction, margin FROM sides JOIN rl_top USING (_id)"""
+
+
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
     base = run_dir(spark, job)
     return f"{base}/model", f"{base}/metrics"
