@@ -81,7 +81,7 @@ def validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved good/bad model, loaded and applied to the labelled holdout collection."""
     base = run_dir(spark, "validate_naive_bayes")
     model_dir = trained_naive_bayes(spark, data_dir, base)
-    out = P.validate_model(spark, model_dir, collection_path(data_dir, "holdout_reviews"))
+    out = P.validate_model(spark, model_dir, collection_path(data_dir, "holdout_reviews"), f"{base}/holdout_scores")
     T.write_metrics(spark, T.evaluation(out), f"{base}/holdout_metrics")
     return out.select("_id", "label", "score", "prediction")
 
@@ -89,7 +89,7 @@ def validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "validate_linear_svm")
     model_dir = trained_linear_svm(spark, data_dir, base)
-    out = P.validate_model(spark, model_dir, collection_path(data_dir, "holdout_reviews"))
+    out = P.validate_model(spark, model_dir, collection_path(data_dir, "holdout_reviews"), f"{base}/holdout_scores")
     T.write_metrics(spark, T.evaluation(out, with_auc=False), f"{base}/holdout_metrics")
     return out.select("_id", "label", "margin", "prediction")
 

@@ -59,22 +59,30 @@ tr AS (SELECT _id, words, label FROM sides WHERE side = 'train'),
 SELECT _id, label, side, prediction, margin FROM sides JOIN rl_top USING (_id)"""
 
 
-def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
+def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
     base = run_dir(spark, job)
-    return f"{base}/model", f"{base}/metrics"
+    return f"{base}/model", f"{base}/metrics", f"{base}/predictions"
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good/bad Naive Bayes: every labelled document with its side and scores."""
-    model_dir, metrics_dir = _paths(spark, "train_naive_bayes")
-    out = T.train_naive_bayes(spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir)
+    model_dir, metrics_dir, predictions = _paths(spark, "train_naive_bayes")
+    out = T.train_naive_bayes(
+        spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, predictions_dir=predictions
+    )
     return T.binary_columns(out).select("_id", "label", "side", "raw_0", "raw_1", "score", "prediction")
 
 
 def _rated(spark: SparkSession, data_dir: str, job: str, balance: bool, select_k: int | None) -> DataFrame:
-    model_dir, metrics_dir = _paths(spark, job)
+    model_dir, metrics_dir, predictions = _paths(spark, job)
     out = T.train_naive_bayes(
-        spark, collection_path(data_dir, "rated_reviews"), model_dir, metrics_dir, balance=balance, select_k=select_k
+        spark,
+        collection_path(data_dir, "rated_reviews"),
+        model_dir,
+        metrics_dir,
+        balance=balance,
+        select_k=select_k,
+        predictions_dir=predictions,
     )
     return out.select("_id", "label", "side", "prediction", M.top_margin(F.col("raw")).alias("margin"))
 
@@ -96,15 +104,19 @@ def train_naive_bayes_selected_balanced(spark: SparkSession, data_dir: str) -> D
 
 def train_naive_bayes_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good/bad Naive Bayes on the two best chi-square slots of the training side."""
-    model_dir, metrics_dir = _paths(spark, "train_naive_bayes_selected")
-    out = T.train_naive_bayes(spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, select_k=2)
+    model_dir, metrics_dir, predictions = _paths(spark, "train_naive_bayes_selected")
+    out = T.train_naive_bayes(
+        spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, select_k=2, predictions_dir=predictions
+    )
     return T.binary_columns(out).select("_id", "label", "side", "prediction", "score")
 
 
 def review_entry_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-side documents per (label, prediction) of good/bad Naive Bayes."""
-    model_dir, metrics_dir = _paths(spark, "review_entry_slice")
-    out = T.train_naive_bayes(spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir)
+    model_dir, metrics_dir, predictions = _paths(spark, "review_entry_slice")
+    out = T.train_naive_bayes(
+        spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, predictions_dir=predictions
+    )
     return confusion_counts(out.where(F.col("side") == "test"))
 
 
@@ -131,8 +143,10 @@ def compare_naive_bayes_variants(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    model_dir, metrics_dir = _paths(spark, "train_linear_svm")
-    out = T.train_linear_svm(spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir)
+    model_dir, metrics_dir, predictions = _paths(spark, "train_linear_svm")
+    out = T.train_linear_svm(
+        spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, predictions_dir=predictions
+    )
     return out.select("_id", "label", "side", "margin", "prediction")
 
 
@@ -143,8 +157,10 @@ def sweep_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of a linear SVM fitted on the training side: one row per non-zero bucket
     weight, and the intercept as the row whose bucket is null."""
-    model_dir, metrics_dir = _paths(spark, "fit_linear_svm")
-    T.train_linear_svm(spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir)
+    model_dir, metrics_dir, predictions = _paths(spark, "fit_linear_svm")
+    T.train_linear_svm(
+        spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, predictions_dir=predictions
+    )
     svm = M.stage_of(load_model(model_dir), LinearSVCModel)
     w = svm.coefficients.toArray()
     nz = np.flatnonzero(w)
@@ -153,23 +169,29 @@ def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics_dir = _paths(spark, "train_decision_tree")
-    _, out = T.train_decision_tree(spark, collection_path(data_dir, "polar_reviews"), metrics_dir)
+    _, metrics_dir, predictions = _paths(spark, "train_decision_tree")
+    _, out = T.train_decision_tree(
+        spark, collection_path(data_dir, "polar_reviews"), metrics_dir, predictions_dir=predictions
+    )
     return out.select("_id", "label", "side", "prediction")
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes of a two-bin, depth-5 Gini tree fitted on the training side."""
-    base, metrics_dir = _paths(spark, "fit_decision_tree")
-    model, _ = T.train_decision_tree(spark, collection_path(data_dir, "polar_reviews"), metrics_dir)
+    base, metrics_dir, predictions = _paths(spark, "fit_decision_tree")
+    model, _ = T.train_decision_tree(
+        spark, collection_path(data_dir, "polar_reviews"), metrics_dir, predictions_dir=predictions
+    )
     tree = M.stage_of(model, DecisionTreeClassificationModel)
     return tree_nodes(spark, tree, f"{base}/tree", M.decoded_labels(model))
 
 
 def tree_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per leaf of the two-bin tree: path, predicted class, and test rows and accuracy."""
-    base, metrics_dir = _paths(spark, "tree_leaf_report")
-    model, _ = T.train_decision_tree(spark, collection_path(data_dir, "polar_reviews"), metrics_dir)
+    base, metrics_dir, predictions = _paths(spark, "tree_leaf_report")
+    model, _ = T.train_decision_tree(
+        spark, collection_path(data_dir, "polar_reviews"), metrics_dir, predictions_dir=predictions
+    )
     tree = M.stage_of(model, DecisionTreeClassificationModel).setLeafCol("leaf")
     nodes = tree_nodes(spark, tree, f"{base}/tree", M.decoded_labels(model))
     docs = T.labelled_split(spark, collection_path(data_dir, "polar_reviews")).where(F.col("side") == "test")
@@ -178,6 +200,8 @@ def tree_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_indexed_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics_dir = _paths(spark, "train_indexed_tree")
-    out = T.train_indexed_tree(spark, collection_path(data_dir, "rated_reviews"), metrics_dir)
+    _, metrics_dir, predictions = _paths(spark, "train_indexed_tree")
+    out = T.train_indexed_tree(
+        spark, collection_path(data_dir, "rated_reviews"), metrics_dir, predictions_dir=predictions
+    )
     return out.select("_id", "label", "side", "predicted_label")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revsift.operators.documents import distinct_documents, labelled_documents
 from revsift.plans import models as M
-from revsift.plans.training import binary_columns, scored, svm_columns
+from revsift.plans.training import binary_columns, scored, settle, svm_columns
 from revsift.sources.collections import read_collection
 from revsift.sources.tables import load_model, write_table
 
@@ -32,11 +32,14 @@ def model_columns(model, df: DataFrame) -> DataFrame:
     return df
 
 
-def validate_model(spark: SparkSession, model_dir: str, holdout: str) -> DataFrame:
-    """Apply the saved model, unchanged, to the labelled documents of ``holdout``."""
+def validate_model(
+    spark: SparkSession, model_dir: str, holdout: str, predictions_dir: str | None = None
+) -> DataFrame:
+    """Apply the saved model, unchanged, to the labelled documents of ``holdout``; with
+    ``predictions_dir`` the scored rows are written there and read back."""
     model = load_model(model_dir)
     docs = labelled_documents(read_collection(spark, holdout), "words").select("_id", "words", "label")
-    return model_columns(model, scored(model, docs))
+    return settle(spark, model_columns(model, scored(model, docs)), predictions_dir)
 
 
 def pending_documents(spark: SparkSession, collection: str) -> DataFrame:

@@ -8,6 +8,9 @@ as a one-row table next to the model.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, IndexToString, SQLTransformer, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
@@ -15,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.operators.documents import labelled_documents
-from revsift.operators.metrics import accuracy, roc_auc, weighted_precision
+from revsift.operators.metrics import accuracy, class_report, roc_auc
 from revsift.operators.sampling import flag_balanced, train_test_split
 from revsift.plans import models as M
 from revsift.sources.collections import read_collection
-from revsift.sources.tables import save_model
+from revsift.sources.tables import save_model, write_table
 
 BINARY_LABELS = [0.0, 1.0]
 
@@ -66,19 +69,48 @@ def binary_columns(df: DataFrame) -> DataFrame:
 
 def evaluation(test: DataFrame, with_auc: bool = True) -> dict:
     """Test-side metrics as plain numbers: n, accuracy, weighted precision and, for good/bad
-    labels, the area under the ROC curve of ``score``."""
-    acc = accuracy(test).first()
+    labels, the area under the ROC curve of ``score``. The per-class counts come from one
+    aggregation with one row per class."""
+    per_class = class_report(test).collect()
+    n = sum(r["support"] for r in per_class)
+    correct = sum(r["correct"] for r in per_class)
+    acc = correct / n if n else None
+    weighted = (
+        sum(r["support"] * r["correct"] / r["predicted"] for r in per_class if r["predicted"]) / n if n else None
+    )
     out = {
-        "n": int(acc["n"]),
-        "accuracy": acc["accuracy"],
-        "test_error": acc["test_error"],
-        "weighted_precision": weighted_precision(test).first()["weighted_precision"],
+        "n": int(n),
+        "accuracy": acc,
+        "test_error": None if acc is None else 1.0 - acc,
+        "weighted_precision": weighted,
     }
     if with_auc:
         out["auc"] = roc_auc(test).first()["auc"]
     return out
 
 
+@contextmanager
+def kept(df: DataFrame, already: bool = False):
+    """Keep ``df`` (memory, spilling to disk) for the passes of a fit, then release it."""
+    if already:
+        yield df
+        return
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def settle(spark: SparkSession, out: DataFrame, path: str | None) -> DataFrame:
+    """Write a job's scored rows to ``path`` once and continue from the written table, so
+    metrics and callers never recompute the fit's lineage. Without a path, rows stay lazy."""
+    if not path:
+        return out
+    write_table(out, path)
+    return spark.read.parquet(path)
+
+
 def write_metrics(spark: SparkSession, metrics: dict, path: str | None) -> None:
     if path:
         spark.createDataFrame([metrics]).coalesce(1).write.mode("overwrite").json(path)
@@ -98,6 +130,7 @@ def train_naive_bayes(
     train_share: float = 0.7,
     seed: int = 42,
     docs: DataFrame | None = None,
+    predictions_dir: str | None = None,
 ) -> DataFrame:
     """Fit Naive Bayes on the training side, save the whole model (overwriting), write
     test-side metrics and return every labelled document scored.
@@ -105,16 +138,19 @@ def train_naive_bayes(
     ``balance`` undersamples ``positive`` labels on the training side; ``select_k`` keeps
     only the k slots most dependent on the label (chi-square), stored in the model.
     """
-    docs = docs if docs is not None else labelled_split(spark, collection, train_share, seed)
+    given = docs is not None
+    docs = docs if given else labelled_split(spark, collection, train_share, seed)
     if balance:
         docs = balanced_sides(docs, positive)
-    train = docs.where(F.col("side") == "train")
-    model = M.fit_model(train, M.naive_bayes(smoothing), select_k=select_k, num_features=num_features)
-    save_model(model, model_dir)
-    out = scored(model, docs)
-    test = binary_columns(out.where(F.col("side") == "test"))
-    binary = set(M.decoded_labels(model)) <= set(BINARY_LABELS)
-    write_metrics(spark, evaluation(test, with_auc=binary), metrics_dir)
+    with kept(docs, already=given and not balance) as docs:
+        train = docs.where(F.col("side") == "train")
+        model = M.fit_model(train, M.naive_bayes(smoothing), select_k=select_k, num_features=num_features)
+        save_model(model, model_dir)
+        out = settle(spark, scored(model, docs), predictions_dir)
+        test = binary_columns(out.where(F.col("side") == "test"))
+        binary = set(M.decoded_labels(model)) <= set(BINARY_LABELS)
+        metrics = evaluation(test, with_auc=binary)
+    write_metrics(spark, metrics, metrics_dir)
     return out
 
 
@@ -129,16 +165,19 @@ def train_linear_svm(
     num_features: int = M.NUM_FEATURES,
     train_share: float = 0.7,
     seed: int = 42,
+    predictions_dir: str | None = None,
 ) -> DataFrame:
     """Fit a binary linear SVM (hinge loss, L2 penalty) on good/bad labels 0 and 1, save it,
     write test accuracy and return every such document with ``margin`` and ``prediction``."""
     docs = labelled_split(spark, collection, train_share, seed).where(F.col("label").isin(*BINARY_LABELS))
-    train = docs.where(F.col("side") == "train")
-    model = M.fit_model(train, M.linear_svm(max_iter, reg_param), labels=BINARY_LABELS, num_features=num_features)
-    if model_dir:
-        save_model(model, model_dir)
-    out = svm_columns(scored(model, docs))
-    write_metrics(spark, evaluation(out.where(F.col("side") == "test"), with_auc=False), metrics_dir)
+    with kept(docs) as docs:
+        train = docs.where(F.col("side") == "train")
+        model = M.fit_model(train, M.linear_svm(max_iter, reg_param), labels=BINARY_LABELS, num_features=num_features)
+        if model_dir:
+            save_model(model, model_dir)
+        out = settle(spark, svm_columns(scored(model, docs)), predictions_dir)
+        metrics = evaluation(out.where(F.col("side") == "test"), with_auc=False)
+    write_metrics(spark, metrics, metrics_dir)
     return out
 
 
@@ -162,7 +201,7 @@ def sweep_linear_svm(
     """Test accuracy of each (max_iter, reg_param) on one shared split and featurization."""
     docs = labelled_split(spark, collection, train_share, seed).where(F.col("label").isin(*BINARY_LABELS))
     train = docs.where(F.col("side") == "train")
-    test = docs.where(F.col("side") == "test")
+    test = docs.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     cache = M.FeatureCache(train, BINARY_LABELS, num_features)
     rows = []
     try:
@@ -172,6 +211,7 @@ def sweep_linear_svm(
             rows.append((int(max_iter), float(reg_param), int(acc["n"]), acc["accuracy"]))
     finally:
         cache.release()
+        test.unpersist()
     return spark.createDataFrame(rows, "max_iter int, reg_param double, n_test bigint, accuracy double")
 
 
@@ -185,14 +225,17 @@ def train_decision_tree(
     seed: int = 42,
     num_features: int = M.NUM_FEATURES,
     train_share: float = 0.7,
+    predictions_dir: str | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit a Gini decision tree; returns the model and every labelled document scored.
     Test accuracy is written to ``metrics_dir``."""
     docs = labelled_split(spark, collection, train_share, 42)
-    train = docs.where(F.col("side") == "train")
-    model = M.fit_model(train, M.decision_tree(max_bins, max_depth, seed), num_features=num_features)
-    out = scored(model, docs)
-    write_metrics(spark, evaluation(out.where(F.col("side") == "test"), with_auc=False), metrics_dir)
+    with kept(docs) as docs:
+        train = docs.where(F.col("side") == "train")
+        model = M.fit_model(train, M.decision_tree(max_bins, max_depth, seed), num_features=num_features)
+        out = settle(spark, scored(model, docs), predictions_dir)
+        metrics = evaluation(out.where(F.col("side") == "test"), with_auc=False)
+    write_metrics(spark, metrics, metrics_dir)
     return model, out
 
 
@@ -207,11 +250,12 @@ def train_indexed_tree(
     seed: int = 42,
     num_features: int = M.NUM_FEATURES,
     train_share: float = 0.7,
+    predictions_dir: str | None = None,
 ) -> DataFrame:
     """A tree over indexed labels (most frequent first) and categorical slots: slots with
     at most ``max_categories`` training values become categories, values unseen in training
     are kept as an extra category, and predictions are decoded to the original labels."""
-    docs = labelled_split(spark, collection, train_share, 42)
+    docs = labelled_split(spark, collection, train_share, 42).persist(StorageLevel.MEMORY_AND_DISK)
     train = docs.where(F.col("side") == "train")
     text = PipelineModel(M.text_stages(num_features))
     tf = text.transform(train).persist()
@@ -231,7 +275,8 @@ def train_indexed_tree(
     decode = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=indexer.labelsArray[0])
     cast = SQLTransformer(statement="SELECT *, CAST(predicted_text AS DOUBLE) AS predicted_label FROM __THIS__")
     model = PipelineModel(list(text.stages) + [idf, slots, tree, decode, cast])
-    out = model.transform(docs).select(*docs.columns, F.col("predicted_label"))
+    out = settle(spark, model.transform(docs).select(*docs.columns, F.col("predicted_label")), predictions_dir)
     metrics = evaluation(out.withColumnRenamed("predicted_label", "prediction").where(F.col("side") == "test"), with_auc=False)
+    docs.unpersist()
     write_metrics(spark, metrics, metrics_dir)
     return out
