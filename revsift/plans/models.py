@@ -71,9 +71,17 @@ def naive_bayes(smoothing: float = 1.0, features: str = "features") -> NaiveBaye
     )
 
 
-def linear_svm(max_iter: int = 5, reg_param: float = 0.1) -> LinearSVC:
+def linear_svm(max_iter: int = 5, reg_param: float = 0.1, standardization: bool = False) -> LinearSVC:
+    """Hinge loss with an L2 penalty and an intercept. TF-IDF weights already share one
+    scale, so by default the solver works on them as they are: rescaling every slot to unit
+    variance would inflate rare terms and, within five iterations, costs accuracy."""
     return LinearSVC(
-        featuresCol="features", labelCol=LABEL_INDEX, maxIter=max_iter, regParam=reg_param, fitIntercept=True
+        featuresCol="features",
+        labelCol=LABEL_INDEX,
+        maxIter=max_iter,
+        regParam=reg_param,
+        fitIntercept=True,
+        standardization=standardization,
     )
 
 
