@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revsift.operators import sampling as S
 from revsift.operators.documents import labelled_documents
 from revsift.functions.labels import label_sql
+from revsift.functions.text import tokens, tokens_duckdb_sql
 from revsift.sources.collections import read_named
 
 
@@ -27,6 +28,14 @@ SIDES_SQL = (
 
 SIDE_CLASS_COUNTS_SQL = f"SELECT side, label, count(*) AS n FROM ({SIDES_SQL}) GROUP BY side, label"
 
+LEAKAGE_SQL = f"""WITH s AS (SELECT *, {tokens_duckdb_sql()} AS tokens FROM (
+  SELECT DISTINCT _id, words, {label_sql()} AS label FROM polar_reviews)),
+sides AS (SELECT tokens, label, CASE WHEN {_unit_sql('42')} % 10000 < 7000 THEN 'train' ELSE 'test' END AS side
+  FROM s WHERE label IS NOT NULL),
+seen AS (SELECT DISTINCT tokens FROM sides WHERE side = 'train' AND len(tokens) > 0)
+SELECT label, count(*) AS n_test, count(seen.tokens) AS n_leaked, count(seen.tokens) / count(*) AS leaked_share
+FROM sides LEFT JOIN seen USING (tokens) WHERE side = 'test' GROUP BY label"""
+
 FIVE_STAR_SQL = f"WITH {_labelled_cte('rated_reviews', 'rl')} SELECT _id, label, label = 5 AS five_star FROM rl"
 
 RATING_COUNTS_SQL = f"WITH {_labelled_cte('rated_reviews', 'rl')} SELECT label, count(*) AS n FROM rl GROUP BY label"
@@ -84,3 +93,10 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sample_balance_classes(_labelled(spark, data_dir, "rated_reviews"), 5.0).select("_id", "label")
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-side good/bad documents whose exact token sequence also occurs in training."""
+    docs = labelled_documents(read_named(spark, data_dir, "polar_reviews"), "words")
+    split = S.train_test_split(docs.select("_id", "label", tokens("words").alias("tokens")))
+    return S.split_leakage(split)

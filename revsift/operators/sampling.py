@@ -139,3 +139,32 @@ def sample_balance_classes(
     rate = 1.0 if p <= q else q / p
     keep = hash_unit("_id", seed) < F.lit(int(rate * 2**32))
     return labelled.where(~is_pos | keep)
+
+
+def split_leakage(docs: DataFrame) -> DataFrame:
+    """Per label of the test side: documents, and those whose exact non-empty token
+    sequence also occurs on the training side (``docs`` has ``tokens``, ``label``, ``side``).
+
+    Three aggregations with map-side partial counts: per (sequence, label), per sequence
+    (at most one entry per label is carried), and per label. A sequence shared by a third
+    of all documents therefore never gathers its rows in one task.
+    """
+    per_label = docs.groupBy("tokens", "label").agg(
+        F.sum((F.col("side") == "test").cast("long")).alias("n_test"),
+        F.sum((F.col("side") == "train").cast("long")).alias("n_train"),
+    )
+    per_seq = per_label.groupBy("tokens").agg(
+        (F.sum("n_train") > 0).alias("in_train"),
+        F.collect_list(F.struct("label", "n_test")).alias("tests"),
+    )
+    leaked = (F.col("in_train") & (F.size("tokens") > 0)).cast("long")
+    return (
+        per_seq.select(leaked.alias("leaked"), F.explode("tests").alias("t"))
+        .where(F.col("t.n_test") > 0)
+        .groupBy(F.col("t.label").alias("label"))
+        .agg(
+            F.sum("t.n_test").cast("long").alias("n_test"),
+            F.sum(F.col("t.n_test") * F.col("leaked")).cast("long").alias("n_leaked"),
+        )
+        .withColumn("leaked_share", F.col("n_leaked") / F.col("n_test"))
+    )

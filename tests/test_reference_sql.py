@@ -38,6 +38,7 @@ CASES = [
     (F.decode_labels, F.DECODED_LABELS_SQL),
     (S.train_test_split, S.SIDES_SQL),
     (S.split_class_counts, S.SIDE_CLASS_COUNTS_SQL),
+    (S.split_leakage, S.LEAKAGE_SQL),
     (S.filter_by_label, S.FIVE_STAR_SQL),
     (S.class_counts, S.RATING_COUNTS_SQL),
     (S.cap_class, S.CAPPED_FIVES_SQL),
