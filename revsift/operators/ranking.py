@@ -1,9 +1,10 @@
 """Global ranks, running totals and top-k, without funnelling rows through one task.
 
 A window without ``partitionBy`` sends every row to a single task. Here the rows are first
-range-partitioned on the sort key (Spark samples the key to pick balanced boundaries), each
-range computes its own running values, and a table with one row per range supplies the
-offsets. Only that small table is ever ordered as a whole.
+range-partitioned on the sort key (Spark samples the key to pick balanced boundaries) and
+checkpointed, which fixes each row's range once for both uses below and cuts the lineage;
+each range computes its own running values, and a table with one row per range supplies
+the offsets. Only that small table is ever ordered as a whole.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revsift.workspace import ensure_checkpoint_dir
+
 _PART = "_range"
 
 
@@ -28,8 +31,11 @@ def running_totals(
 ) -> DataFrame:
     """Adds, for each name in ``values``, the total of that value over all rows up to and
     including this one in the global ``order`` (which should be a total order)."""
-    ranged = df.repartitionByRange(_num_ranges(df, num_ranges), *order).withColumn(
-        _PART, F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(_num_ranges(df, num_ranges), *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -17,8 +17,11 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    folder = spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -31,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: it writes below the shared folder."""
+    shared_dir(spark)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/revsift-runs/{job}-{uuid.uuid4().hex[:12]}"
