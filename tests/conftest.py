@@ -49,15 +49,30 @@ def sf_mid(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_mid(sf_mid):
+def duck_views(folder: str):
     con = duckdb.connect()
     for name in COLLECTIONS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_mid}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_mid(sf_mid):
+    con = duck_views(sf_mid)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """A folder of collections and DuckDB views over it: the mid-size tables, and a copy
+    with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, request.param)
+    con = duck_views(folder)
+    yield folder, con
+    con.close()
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="revsift-case-")

@@ -48,5 +48,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, duck_mid, job, sql):
-    assert_same_rows(job(spark, sf_mid), duck_mid.sql(sql).fetchall())
+def test_matches_reference_sql(spark, tables, job, sql):
+    folder, duck = tables
+    assert_same_rows(job(spark, folder), duck.sql(sql).fetchall())
