@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revsift.operators import features as X
 from revsift.operators.documents import distinct_documents, labelled_documents
+from revsift.operators.joins import small_side
 from revsift.operators.sampling import class_counts
 from revsift.plans.models import text_stages
 from revsift.functions.labels import label_sql
@@ -153,7 +154,7 @@ def chi_square_select(spark: SparkSession, data_dir: str, k: int = 2) -> DataFra
     """Chi-square score of every used slot against the label; the k best are selected."""
     vec = feature_vectors(spark, data_dir)
     present = X.term_frequencies(_labelled(spark, data_dir, "polar_reviews"), ["_id"]).select("bucket").distinct()
-    scores = X.chi_square_scores(vec).join(F.broadcast(present), "bucket")
+    scores = X.chi_square_scores(vec).join(small_side(present, X.NUM_FEATURES), "bucket")
     best = [F.col("p_value").asc(), F.col("statistic").desc(), F.col("bucket").asc()]
     return X.mark_best(scores, k, best).select("bucket", "statistic", "dof", "p_value", "selected")
 
@@ -168,9 +169,14 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated document's label index and the label decoded from it (the identity)."""
+    """Each rated document's label index and the label decoded from it (the identity).
+
+    The index table has one row per class; like a label indexer, it is brought to the
+    driver and applied as literal maps, so documents are neither joined nor shuffled.
+    """
     docs = _rated_labels(spark, data_dir)
-    table = X.label_indices(class_counts(docs)).select("label", "label_index")
-    encoded = docs.join(F.broadcast(table), "label")
-    decoder = table.select(F.col("label_index"), F.col("label").alias("decoded"))
-    return encoded.join(F.broadcast(decoder), "label_index").select("_id", "label", "label_index", "decoded")
+    table = X.label_indices(class_counts(docs)).collect()
+    encode = F.create_map(*[x for r in table for x in (F.lit(r["label"]), F.lit(r["label_index"]))])
+    decode = F.create_map(*[x for r in table for x in (F.lit(r["label_index"]), F.lit(r["label"]))])
+    encoded = docs.withColumn("label_index", encode[F.col("label")])
+    return encoded.select("_id", "label", "label_index", decode[F.col("label_index")].alias("decoded"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.operators.features import token_buckets
+from revsift.operators.joins import small_side
 from revsift.operators.ranking import top_k_per_group
 from revsift.plans.models import decoded_labels, stage_of
 
@@ -52,7 +53,7 @@ def class_terms(
     )
     width = len(stage_of(model, NaiveBayesModel).theta.toArray()[0])
     tokens = token_buckets(candidate_tokens.select("token").distinct(), "token", width)
-    joined = tokens.join(F.broadcast(wide), "bucket")
+    joined = tokens.join(small_side(wide, width), "bucket")
     per_class = joined.select(
         "token",
         "bucket",

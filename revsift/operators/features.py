@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsift.functions.text import tokens
+from revsift.operators.joins import small_side
 
 NUM_FEATURES = 10_000
 
@@ -87,14 +88,14 @@ def fit_idf(tf_long: DataFrame, num_docs: int) -> DataFrame:
     )
 
 
-def apply_idf(tf_long: DataFrame, idf: DataFrame, num_docs: int) -> DataFrame:
+def apply_idf(tf_long: DataFrame, idf: DataFrame, num_docs: int, num_features: int = NUM_FEATURES) -> DataFrame:
     """Adds ``weight = tf * idf``; a bucket the idf never saw weighs ``tf * ln(m + 1)``.
 
-    The idf table has at most one row per bucket, so its size is bounded by the feature
-    width and it is broadcast.
+    The idf table has at most one row per bucket, so the feature width bounds it and it
+    is broadcast when that bound is small.
     """
     unseen = math.log(num_docs + 1)
-    joined = tf_long.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
+    joined = tf_long.join(small_side(idf.select("bucket", "idf"), num_features), "bucket", "left")
     return joined.withColumn("weight", F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))).drop("idf")
 
 
@@ -108,7 +109,7 @@ def feature_slot_values(weights_long: DataFrame, num_docs: int, num_features: in
         F.max(F.when(F.col("weight") == 0, 1).otherwise(0)).alias("_has_zero"),
     )
     slots = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
-    joined = slots.join(F.broadcast(per_bucket), "bucket", "left")
+    joined = slots.join(small_side(per_bucket, num_features), "bucket", "left")
     lacking = F.coalesce(F.col("_present"), F.lit(0)) < F.lit(num_docs)
     extra_zero = F.when(lacking & (F.coalesce(F.col("_has_zero"), F.lit(0)) == 0), 1).otherwise(0)
     n_values = (F.coalesce(F.col("_nz_values"), F.lit(0)) + extra_zero).cast("long")
@@ -130,7 +131,7 @@ def chi_square_scores(features: DataFrame, label: str = "label", vector: str = "
 def mark_best(scores: DataFrame, k: int, by: list[Column], flag: str = "selected") -> DataFrame:
     """Flags the ``k`` rows first in ``by`` order (a top-k, not a full sort)."""
     best = scores.orderBy(*by).limit(k).select("bucket", F.lit(True).alias(flag))
-    return scores.join(F.broadcast(best), "bucket", "left").withColumn(
+    return scores.join(small_side(best, k), "bucket", "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
 

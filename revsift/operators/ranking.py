@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revsift.operators.joins import small_side
 from revsift.workspace import ensure_checkpoint_dir
 
 _PART = "_range"
@@ -32,8 +33,9 @@ def running_totals(
     """Adds, for each name in ``values``, the total of that value over all rows up to and
     including this one in the global ``order`` (which should be a total order)."""
     ensure_checkpoint_dir(df.sparkSession)
+    n_ranges = _num_ranges(df, num_ranges)
     ranged = (
-        df.repartitionByRange(_num_ranges(df, num_ranges), *order)
+        df.repartitionByRange(n_ranges, *order)
         .withColumn(_PART, F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -54,7 +56,7 @@ def running_totals(
             for k in values
         ],
     )
-    joined = local.join(F.broadcast(offsets), _PART)
+    joined = local.join(small_side(offsets, n_ranges), _PART)
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_offset_{k}") + F.col(f"_local_{k}")).alias(k) for k in values],

@@ -13,6 +13,8 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revsift.operators.joins import small_side
+
 
 def tree_nodes(spark: SparkSession, tree: DecisionTreeClassificationModel, folder: str, labels: list[float]) -> DataFrame:
     """One row per node: ``node_id``, ``is_leaf``, ``bucket`` and ``threshold`` of its split
@@ -55,12 +57,13 @@ def leaf_paths(nodes: DataFrame, max_depth: int) -> DataFrame:
             )
         ).alias("e")
     ).select("e.*")
+    edges = small_side(edges, 2 ** (max_depth + 1))
     known = nodes.where(F.col("node_id") == 0).select(
         "node_id", F.lit(0).alias("depth"), F.array().cast("array<string>").alias("path")
     )
     frontier = known
     for _ in range(max_depth):
-        step = frontier.join(F.broadcast(edges), frontier.node_id == edges.parent).select(
+        step = frontier.join(edges, frontier.node_id == edges.parent).select(
             F.col("child").alias("node_id"),
             (F.col("depth") + 1).alias("depth"),
             F.concat(F.col("path"), F.array(F.col("cond"))).alias("path"),
