@@ -19,7 +19,7 @@ from revsift.operators.bayes import (
     naive_bayes_fit_sql,
     naive_bayes_parameters,
 )
-from revsift.operators.documents import labelled_documents
+from revsift.operators.documents import labelled_documents, preview, select_predictions
 from revsift.plans import models as M
 from revsift.plans.training import binary_columns, scored
 from revsift.sources.collections import read_named
@@ -124,12 +124,12 @@ def predict_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_scores(spark, data_dir).select("_id", "words", "prediction")
+    return select_predictions(holdout_scores(spark, data_dir))
 
 
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` scored holdout documents in id order (a top-n, not a full sort)."""
-    return holdout_scores(spark, data_dir).select("_id", "words", "label", "prediction").orderBy("_id").limit(n)
+    return preview(holdout_scores(spark, data_dir).select("_id", "words", "label", "prediction"), n)
 
 
 def save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

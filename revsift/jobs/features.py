@@ -134,13 +134,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and sparse feature vector (indices ascending, weights) of each document."""
-    vec = feature_vectors(spark, data_dir)
-    return vec.select(
-        "_id",
-        "label",
-        X.vector_indices("features").alias("indices"),
-        X.vector_values("features").alias("values"),
-    )
+    return X.labeled_examples(feature_vectors(spark, data_dir))
 
 
 def index_features(spark: SparkSession, data_dir: str, max_categories: int = 2) -> DataFrame:

@@ -46,3 +46,13 @@ def explode_words(df: DataFrame) -> DataFrame:
         .where(F.col("word").isNotNull())
         .select("_id", F.col("pos").cast("int").alias("pos"), "word")
     )
+
+
+def preview(df: DataFrame, n: int = 20, order: str = "_id") -> DataFrame:
+    """The first ``n`` rows in ``order`` (a distributed top-n, not a sort of everything)."""
+    return df.orderBy(order).limit(n)
+
+
+def select_predictions(df: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Each scored document's id, stored words and predicted class."""
+    return df.select("_id", "words", F.col(prediction).alias("prediction"))

@@ -180,3 +180,8 @@ def bucket_sql(tokens_relation: str, num_features: int = NUM_FEATURES) -> str:
     {p}_f4 AS (SELECT token, xor(h, h >> 16) AS h FROM {p}_f3),
     {p}_signed AS (SELECT token, CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END AS s FROM {p}_f4),
     {p}_bucket AS (SELECT token, (((s % {num_features}) + {num_features}) % {num_features})::INTEGER AS bucket FROM {p}_signed)"""
+
+
+def labeled_examples(df: DataFrame, vector: str = "features") -> DataFrame:
+    """``_id``, ``label`` and the sparse vector as ``indices`` (ascending) and ``values``."""
+    return df.select("_id", "label", vector_indices(vector).alias("indices"), vector_values(vector).alias("values"))

@@ -74,9 +74,9 @@ def leaf_paths(nodes: DataFrame, max_depth: int) -> DataFrame:
 
 
 def leaf_report(nodes: DataFrame, scored: DataFrame, max_depth: int) -> DataFrame:
-    """Per leaf: ``leaf`` (left-to-right number), ``node_id``, ``path``, ``prediction``,
-    and on ``scored`` rows (with ``leaf``, ``label``, ``prediction``): ``n_rows``,
-    ``correct`` and ``accuracy``."""
+    """Per leaf: ``leaf`` (left-to-right number), ``node_id``, ``depth``, ``path``,
+    ``prediction``, ``n_train`` (training rows that reached it), and on ``scored`` rows
+    (with ``leaf``, ``label``, ``prediction``): ``n_rows``, ``correct`` and ``accuracy``."""
     leaves = nodes.where(F.col("is_leaf")).withColumn(
         "leaf", (F.row_number().over(Window.orderBy("node_id")) - 1).cast("int")
     )
@@ -85,7 +85,9 @@ def leaf_report(nodes: DataFrame, scored: DataFrame, max_depth: int) -> DataFram
         F.count(F.lit(1)).alias("n_rows"),
         F.sum((F.col("label") == F.col("prediction")).cast("long")).alias("correct"),
     )
-    out = leaves.select("leaf", "node_id", "prediction").join(paths, "node_id").join(per_leaf, "leaf", "left")
+    out = leaves.select("leaf", "node_id", "prediction", F.col("n_rows").alias("n_train")).join(paths, "node_id").join(
+        per_leaf, "leaf", "left"
+    )
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return out.select(
         "leaf",
@@ -93,6 +95,7 @@ def leaf_report(nodes: DataFrame, scored: DataFrame, max_depth: int) -> DataFram
         "depth",
         F.array_join("path", " and ").alias("path"),
         "prediction",
+        "n_train",
         n.alias("n_rows"),
         F.coalesce(F.col("correct"), F.lit(0)).cast("long").alias("correct"),
         F.when(n > 0, F.col("correct") / n).alias("accuracy"),

@@ -8,6 +8,7 @@ the type seen by every job downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEW_SCHEMA = T.StructType(
@@ -50,6 +51,22 @@ def read_collection(
     return spark.read.format(format).schema(schema).options(**options).load(path)
 
 
+# A document id exported as extended JSON: {"$oid": "<hex>"}.
+OBJECT_ID = r'^\{\s*"\$oid"\s*:\s*"([0-9a-fA-F]+)"\s*\}$'
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType = REVIEW_SCHEMA) -> DataFrame:
+    """Read a JSON-lines export of a collection with a declared schema.
+
+    Fields typed as strings keep whatever the store held as text (a numeric label becomes
+    ``"5"`` or ``"5.0"``, a wrapped one its JSON text), and an ``_id`` exported as
+    ``{"$oid": ...}`` is reduced to its hex digits.
+    """
+    df = read_collection(spark, path, schema, format="json", mode="PERMISSIVE")
+    oid = F.regexp_extract("_id", OBJECT_ID, 1)
+    return df.withColumn("_id", F.when(F.col("_id").rlike(OBJECT_ID), oid).otherwise(F.col("_id")))
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the collection ``name`` from ``data_dir`` with the schema that fits its role."""
     schema = CORPUS_SCHEMA if name in UNLABELLED_COLLECTIONS else REVIEW_SCHEMA
