@@ -59,6 +59,11 @@ tr AS (SELECT _id, words, label FROM sides WHERE side = 'train'),
 SELECT _id, label, side, prediction, margin FROM sides JOIN rl_top USING (_id)"""
 
 
+RATING_CONFUSION_SQL = (
+    f"SELECT label, prediction, count(*) AS n FROM ({RATING_TRAINING_SQL}) WHERE side = 'test' GROUP BY label, prediction"
+)
+
+
 def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
     base = run_dir(spark, job)
     return f"{base}/model", f"{base}/metrics", f"{base}/predictions"
@@ -92,6 +97,17 @@ def train_naive_bayes_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rated(spark, data_dir, "train_naive_bayes_rated", False, None)
 
 
+def rating_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-side documents per (true star rating, predicted rating) of five-class Naive Bayes."""
+    out = _rated(spark, data_dir, "rating_confusion_counts", False, None)
+    return confusion_counts(out.where(F.col("side") == "test"))
+
+
+def naive_bayes_smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good/bad Naive Bayes test metrics for several smoothing values on one split."""
+    return T.sweep_naive_bayes_smoothing(spark, collection_path(data_dir, "polar_reviews"))
+
+
 def train_naive_bayes_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-class Naive Bayes after undersampling training five-star reviews."""
     return _rated(spark, data_dir, "train_naive_bayes_balanced", True, None)

@@ -59,11 +59,12 @@ def scored(model: PipelineModel, docs: DataFrame) -> DataFrame:
 
 def binary_columns(df: DataFrame) -> DataFrame:
     """Adds ``raw_0``, ``raw_1``, ``score = raw_1 - raw_0`` and ``p_1``."""
+    second = F.lit(2)
     return (
-        df.withColumn("raw_0", F.col("raw")[0])
-        .withColumn("raw_1", F.col("raw")[1])
+        df.withColumn("raw_0", F.try_element_at("raw", F.lit(1)))
+        .withColumn("raw_1", F.try_element_at("raw", second))
         .withColumn("score", F.col("raw_1") - F.col("raw_0"))
-        .withColumn("p_1", F.col("probability")[1])
+        .withColumn("p_1", F.try_element_at("probability", second))
     )
 
 
@@ -183,7 +184,7 @@ def train_linear_svm(
 
 def svm_columns(df: DataFrame) -> DataFrame:
     """``margin = w.x + b`` and ``prediction`` = 1 exactly when the margin is positive."""
-    margin = F.col("raw")[1]
+    margin = F.try_element_at("raw", F.lit(2))
     return df.withColumn("margin", margin).withColumn(
         "prediction", F.when(margin > 0, 1.0).otherwise(0.0)
     )
@@ -215,6 +216,33 @@ def sweep_linear_svm(
     return spark.createDataFrame(rows, "max_iter int, reg_param double, n_test bigint, accuracy double")
 
 
+def sweep_naive_bayes_smoothing(
+    spark: SparkSession,
+    collection: str,
+    smoothings: tuple[float, ...] = (0.1, 0.5, 1.0, 2.0, 5.0),
+    *,
+    num_features: int = M.NUM_FEATURES,
+    train_share: float = 0.7,
+    seed: int = 42,
+) -> DataFrame:
+    """Test accuracy and weighted precision of Naive Bayes for each smoothing value, on one
+    shared split and one cached featurization."""
+    docs = labelled_split(spark, collection, train_share, seed)
+    with kept(docs) as docs:
+        train = docs.where(F.col("side") == "train")
+        test = docs.where(F.col("side") == "test")
+        cache = M.FeatureCache(train, M.class_labels(train), num_features)
+        rows = []
+        try:
+            for smoothing in smoothings:
+                model = cache.fit(M.naive_bayes(smoothing))
+                m = evaluation(scored(model, test), with_auc=False)
+                rows.append((float(smoothing), m["n"], m["accuracy"], m["weighted_precision"]))
+        finally:
+            cache.release()
+    return spark.createDataFrame(rows, "smoothing double, n_test bigint, accuracy double, weighted_precision double")
+
+
 def train_decision_tree(
     spark: SparkSession,
     collection: str,

@@ -25,6 +25,7 @@ CASES = [
     (T.train_naive_bayes, T.GOOD_BAD_TRAINING_SQL),
     (T.review_entry_slice, T.TEST_SIDE_CONFUSION_SQL),
     (T.train_naive_bayes_rated, T.RATING_TRAINING_SQL),
+    (T.rating_confusion_counts, T.RATING_CONFUSION_SQL),
     (T.train_naive_bayes_balanced, T.BALANCED_RATING_TRAINING_SQL),
     (P.validate_naive_bayes, P.HOLDOUT_VALIDATION_SQL),
     (P.score_pending_naive_bayes, P.PENDING_SCORES_SQL),

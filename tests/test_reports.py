@@ -142,3 +142,11 @@ def test_tree_reports_cover_the_test_side(spark, sf_small):
     assert sum(n["is_leaf"] for n in nodes) == len(leaves)
     n_test = T.train_decision_tree(spark, sf_small).where("side = 'test'").count()
     assert sum(r["n_rows"] for r in leaves) == n_test
+
+
+def test_smoothing_sweep_shares_one_split(spark, sf_small):
+    rows = T.naive_bayes_smoothing_sweep(spark, sf_small).collect()
+    assert len(rows) == 5 and len({r["n_test"] for r in rows}) == 1
+    plain = [r for r in rows if r["smoothing"] == 1.0][0]
+    out = T.train_naive_bayes(spark, sf_small).where("side = 'test'").collect()
+    assert abs(plain["accuracy"] - sum(r["label"] == r["prediction"] for r in out) / len(out)) < 1e-12
