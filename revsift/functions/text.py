@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 def tokens_sql(words: str = "words") -> str:
     """Spark SQL expression for the tokens of a stored word list.
 
-    ``\\s`` is Java's ASCII white space (space, tab, LF, VT, FF, CR); the ideographic space
-    U+3000 and other Unicode spaces do not split. Lowercasing is Unicode-aware and does not
-    normalise, so full-width letters stay full-width. A null list gives no tokens.
+    The non-null words are joined by a space and the result is lowercased and split once
+    per document: since every separator is white space and empty pieces are dropped, this
+    gives exactly the pieces of each word in order, at one regular-expression pass per
+    document instead of one per word. ``\\s`` is Java's ASCII white space (space, tab,
+    LF, VT, FF, CR); the ideographic space U+3000 and other Unicode spaces do not split.
+    Lowercasing is Unicode-aware and does not normalise, so full-width letters stay
+    full-width. A null list gives no tokens.
     """
     return (
-        "coalesce(flatten(transform("
-        f"filter(`{words}`, w -> w IS NOT NULL), "
-        r"w -> filter(split(lower(w), '\\s+'), t -> t != ''))), "
-        "CAST(array() AS array<string>))"
+        f"coalesce(filter(split(lower(array_join(`{words}`, ' ')), "
+        r"'\\s+'), t -> t != ''), CAST(array() AS array<string>))"
     )
 
 

@@ -102,9 +102,11 @@ def approx_top_words(df: DataFrame, k: int = 100, error: float = 0.0005) -> Data
     )
 
 
-def approx_vocabulary_size(df: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of distinct stored words and distinct tokens, in one pass.
+def approx_vocabulary_size(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimates of distinct stored words and distinct tokens, in one pass.
 
+    Each task keeps one sketch of 2^lg_config_k registers per count (relative standard
+    error about 1.04 / 2^(lg_config_k / 2), 0.4% by default) and only sketches are merged.
     Repeated documents cannot change a distinct count, so no deduplication is needed.
     """
     both = df.select(
@@ -115,9 +117,11 @@ def approx_vocabulary_size(df: DataFrame, rsd: float = 0.005) -> DataFrame:
             )
         ).alias("e")
     )
+    words = F.hll_sketch_agg(F.when(F.col("e.kind") == "w", F.col("e.v")), lg_config_k)
+    toks = F.hll_sketch_agg(F.when(F.col("e.kind") == "t", F.col("e.v")), lg_config_k)
     return both.agg(
-        F.approx_count_distinct(F.when(F.col("e.kind") == "w", F.col("e.v")), rsd).cast("double").alias("n_words_est"),
-        F.approx_count_distinct(F.when(F.col("e.kind") == "t", F.col("e.v")), rsd).cast("double").alias("n_tokens_est"),
+        F.hll_sketch_estimate(words).cast("double").alias("n_words_est"),
+        F.hll_sketch_estimate(toks).cast("double").alias("n_tokens_est"),
     )
 
 
