@@ -19,7 +19,8 @@ from revsift.operators.bayes import (
     naive_bayes_fit_sql,
     naive_bayes_parameters,
 )
-from revsift.operators.documents import labelled_documents, preview, select_predictions
+from revsift.operators.documents import labelled_documents, preview
+from revsift.operators.documents import select_predictions as prediction_columns
 from revsift.plans import models as M
 from revsift.plans.training import binary_columns, scored
 from revsift.sources.collections import read_named
@@ -124,7 +125,7 @@ def predict_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_predictions(holdout_scores(spark, data_dir))
+    return prediction_columns(holdout_scores(spark, data_dir))
 
 
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
