@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,34 @@ def term_frequencies(
     )
 
 
+def class_means(df: DataFrame, label: str, vector: str, width: int, weight: str = "weight") -> DataFrame:
+    """One row per class: ``label``, ``vector`` = the mean of the class's vectors (dense,
+    ``width`` slots) and ``weight`` = its row count, so weight * mean is the class sum.
+
+    One pass over ``df`` emits each row's stored entries plus a marker entry in slot -1
+    worth 1 (so the marker's sum is the class's row count), and sums them grouped by
+    (class, slot) with map-side partial sums: the shuffle is spread over every slot of
+    every class instead of one task per class merging one dense partial sum from each
+    input partition. Only then is each class gathered into one row, a map of at most
+    ``width + 1`` slot sums, which is merged with a map of zeros for every slot and read
+    out in slot order.
+    """
+    marker = F.array(F.struct(F.lit(-1).alias("_slot"), F.lit(1.0).alias("_value")))
+    entries = df.select(label, F.inline(F.concat(marker, vector_entries(vector, "_slot", "_value"))))
+    sums = entries.groupBy(label, "_slot").agg(F.sum("_value").alias("_sum"))
+    per_class = sums.groupBy(label).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_sum"))).alias("_sums"))
+    all_slots = F.sequence(F.lit(0), F.lit(width - 1))
+    zeros = F.map_from_arrays(all_slots, F.array_repeat(F.lit(0.0), F.lit(width)))
+    filled = F.map_zip_with(zeros, "_sums", lambda _, z, v: F.coalesce(v, z))
+    in_order = F.array_sort(F.filter(F.map_entries(filled), lambda e: e["key"] >= 0))
+    n = F.try_element_at(F.col("_sums"), F.lit(-1))
+    return per_class.select(
+        label,
+        array_to_vector(F.transform(in_order, lambda e: e["value"] / n)).alias(vector),
+        n.alias(weight),
+    )
+
+
 def token_buckets(df: DataFrame, token: str = "token", num_features: int = NUM_FEATURES) -> DataFrame:
     """Adds the bucket each single token hashes to."""
     one = df.withColumn("_one", F.array(F.col(token)))

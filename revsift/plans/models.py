@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsift.functions.text import tokens_sql
-from revsift.operators.features import NUM_FEATURES
+from revsift.operators.features import NUM_FEATURES, class_means
 
 LABEL_INDEX = "label_index"
 
@@ -103,6 +103,7 @@ class FeatureCache:
 
     def __init__(self, train: DataFrame, labels: list[float], num_features: int = NUM_FEATURES):
         self.labels = labels
+        self.num_features = num_features
         self.text = PipelineModel(text_stages(num_features))
         rows = train.select("_id", "words", index_of(labels).alias(LABEL_INDEX))
         self.tf = self.text.transform(rows).select("_id", LABEL_INDEX, "tf").persist(StorageLevel.MEMORY_AND_DISK)
@@ -123,18 +124,64 @@ class FeatureCache:
     def fit(self, classifier, select_k: int | None = None) -> PipelineModel:
         stages = list(self.text.stages) + [self.idf]
         data = self.features
+        width = self.num_features
         if select_k:
             selector = self.select(select_k).fit(data)
             stages.append(selector)
             data = selector.transform(data)
             classifier = classifier.copy().setFeaturesCol("selected")
-        fitted = classifier.fit(data)
+            width = len(selector.selectedFeatures)
+        if isinstance(classifier, NaiveBayes):
+            fitted = fit_naive_bayes(classifier, data, width)
+        else:
+            fitted = classifier.fit(data)
         return PipelineModel(stages + [fitted] + decoder_stages(self.labels))
 
     def release(self) -> None:
         self.tf.unpersist()
 
 
+# Input partitions up to which Naive Bayes is fitted by the estimator directly.
+DIRECT_FIT_PARTITIONS = 512
+
+
+def fit_naive_bayes(classifier: NaiveBayes, data: DataFrame, width: int, direct_partitions: int | None = None):
+    """Fit multinomial Naive Bayes on ``data``, choosing the plan by its partition count.
+
+    The estimator sums feature vectors per class with a partial sum per input partition,
+    and one task per class merges them: with ``width`` doubles per partial sum that task
+    reads partitions x width x 8 bytes, which is fine for a few hundred partitions. Beyond
+    ``direct_partitions`` (default :data:`DIRECT_FIT_PARTITIONS`) the sums are
+    pre-aggregated by (class, slot) first (:func:`fit_naive_bayes_on_class_means`). Both
+    give the same model.
+    """
+    limit = DIRECT_FIT_PARTITIONS if direct_partitions is None else direct_partitions
+    if data.rdd.getNumPartitions() <= limit:
+        return classifier.fit(data)
+    return fit_naive_bayes_on_class_means(classifier, data, width)
+
+
+def fit_naive_bayes_on_class_means(classifier: NaiveBayes, data: DataFrame, width: int):
+    """Fit multinomial Naive Bayes from one weighted row per class.
+
+    The model depends on the rows only through each class's row count and summed feature
+    vector. Fitting on the class mean with weight = row count gives the same priors and
+    term probabilities, while the per-class sums are computed by
+    :func:`~revsift.operators.features.class_means`, whose shuffle is spread over the
+    (class, slot) keys; the estimator then aggregates one row per class.
+    """
+    features = classifier.getFeaturesCol()
+    label = classifier.getLabelCol()
+    means = class_means(data.select(label, features), label, features, width, weight="_class_rows")
+    # One row per class: kept while the estimator makes its passes over it.
+    means = means.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means.count()
+        return classifier.copy().setWeightCol("_class_rows").fit(means)
+    finally:
+        means.unpersist()
+
+
 def fit_model(
     train: DataFrame,
     classifier,
