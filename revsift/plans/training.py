@@ -141,9 +141,10 @@ def train_naive_bayes(
     """
     given = docs is not None
     docs = docs if given else labelled_split(spark, collection, train_share, seed)
-    if balance:
-        docs = balanced_sides(docs, positive)
-    with kept(docs, already=given and not balance) as docs:
+    with kept(docs, already=given) as docs:
+        if balance:
+            # Counting and the cut read the kept documents; the sides stay a cheap plan over them.
+            docs = balanced_sides(docs, positive)
         train = docs.where(F.col("side") == "train")
         model = M.fit_model(train, M.naive_bayes(smoothing), select_k=select_k, num_features=num_features)
         save_model(model, model_dir)
