@@ -100,3 +100,11 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = labelled_documents(read_named(spark, data_dir, "polar_reviews"), "words")
     split = S.train_test_split(docs.select("_id", "label", tokens("words").alias("tokens")))
     return S.split_leakage(split)
+
+
+def group_aware_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good/bad documents split by linked groups: every re-crawl of a review and every
+    document with the same token sequence lands on one side (0.7/0.3 of groups, seed 42)."""
+    docs = labelled_documents(read_named(spark, data_dir, "polar_reviews"), "comment_id", "words")
+    split = S.group_aware_split(docs.select("_id", "comment_id", "label", tokens("words").alias("tokens")))
+    return split.select("_id", "label", "group", "side")

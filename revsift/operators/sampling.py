@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsift.functions.keys import hash_unit, side_of, sort_key
+from revsift.operators.groups import linked_groups
 
 CAP_SEED = "cap"
 SAMPLE_SEED = "sample"
@@ -168,3 +169,27 @@ def split_leakage(docs: DataFrame) -> DataFrame:
         )
         .withColumn("leaked_share", F.col("n_leaked") / F.col("n_test"))
     )
+
+
+def sharing_keys(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """``_id`` and ``key``: two rows per document, for the keys it shares with its copies.
+    A review's shop id (``comment_id``) links its re-crawls; a digest of its non-empty
+    token sequence links every document with the same text. An absent key is null."""
+    review = F.when(F.col("comment_id").isNotNull(), F.concat(F.lit("c:"), F.col("comment_id").cast("string")))
+    text = F.when(F.size(tokens_col) > 0, F.concat(F.lit("t:"), F.sha2(F.to_json(F.col(tokens_col)), 256)))
+    return docs.select("_id", F.explode(F.array(review, text)).alias("key"))
+
+
+def group_aware_split(
+    docs: DataFrame, train_share: float = 0.7, seed: int = 42, tokens_col: str = "tokens"
+) -> DataFrame:
+    """Adds ``group`` and ``side``: documents that share a shop review id or a token
+    sequence, directly or through other documents, form one group, named by its smallest
+    ``_id``, and the whole group takes the side that the hash split gives that id. No
+    text or review then occurs on both sides, so test documents never repeat training
+    ones; the side shares hold over groups, not documents.
+
+    ``docs`` has one row per ``_id`` with ``comment_id`` and ``tokens_col``.
+    """
+    groups = linked_groups(sharing_keys(docs, tokens_col))
+    return docs.join(groups, "_id").withColumn("side", side_of("group", train_share, seed))
