@@ -80,3 +80,17 @@ def test_no_text_or_review_on_both_sides(spark, tables):
         both = joined.where(present).groupBy(key).agg(F.countDistinct("side").alias("n")).where("n > 1")
         assert both.count() == 0
     assert split.count() == docs.count() == split.select("_id").distinct().count()
+
+
+def test_group_split_report_matches_its_splits(spark, sf_mid):
+    from revsift.jobs import training
+
+    report = {r["split"]: r for r in training.group_split_naive_bayes(spark, sf_mid).collect()}
+    by_id = training.train_naive_bayes(spark, sf_mid).where("side = 'test'")
+    n_id = by_id.count()
+    correct = by_id.where("label = prediction").count()
+    assert report["id"]["n_test"] == n_id
+    assert abs(report["id"]["accuracy"] - correct / n_id) < 1e-12
+    grouped_test = J.group_aware_split(spark, sf_mid).where("side = 'test'").count()
+    assert report["group"]["n_test"] == grouped_test
+    assert 0.0 <= report["group"]["accuracy"] <= 1.0 and 0.0 <= report["group"]["auc"] <= 1.0
