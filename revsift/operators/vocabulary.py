@@ -8,8 +8,6 @@ occurrences costs one row per partition in the shuffle.
 
 from __future__ import annotations
 
-import heapq
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,23 +67,22 @@ def top_tokens_by(df: DataFrame, key: str, k: int) -> DataFrame:
 def _heavy_hitters(capacity: int):
     """Per-partition Misra-Gries summary of the ``word`` column with ``capacity`` counters.
 
-    Each Arrow batch is counted with pandas, added to the summary, and when more than
-    ``capacity`` words remain, the (capacity+1)-th largest count is subtracted from all and
-    non-positive counters are dropped. Every count is then an underestimate by at most
+    Each Arrow batch is counted with pandas and added to the summary (a pandas Series
+    indexed by word, so every step is vectorised); when more than ``capacity`` words
+    remain, the (capacity+1)-th largest count is subtracted from all and non-positive
+    counters are dropped. Every count is then an underestimate by at most
     (rows seen) / (capacity + 1).
     """
 
     def summarise(batches):
-        summary: dict[str, int] = {}
+        summary = pd.Series(dtype="int64")
         for batch in batches:
-            counts = batch["word"].value_counts()
-            for word, n in counts.items():
-                summary[word] = summary.get(word, 0) + int(n)
+            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
             if len(summary) > capacity:
-                cut = heapq.nlargest(capacity + 1, summary.values())[-1]
-                summary = {w: n - cut for w, n in summary.items() if n > cut}
-        if summary:
-            yield pd.DataFrame({"word": list(summary.keys()), "n": list(summary.values())})
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        if len(summary):
+            yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
 
     return summarise
 

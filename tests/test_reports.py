@@ -150,3 +150,24 @@ def test_smoothing_sweep_shares_one_split(spark, sf_small):
     plain = [r for r in rows if r["smoothing"] == 1.0][0]
     out = T.train_naive_bayes(spark, sf_small).where("side = 'test'").collect()
     assert abs(plain["accuracy"] - sum(r["label"] == r["prediction"] for r in out) / len(out)) < 1e-12
+
+
+def test_heavy_hitter_summary_undercounts_within_bound():
+    import random
+
+    import pandas as pd
+
+    from revsift.operators.vocabulary import _heavy_hitters
+
+    rng = random.Random(7)
+    words = [f"w{min(int(rng.paretovariate(1.2)), 400)}" for _ in range(5000)] + ["", " ", "ＯＫ"] * 30
+    rng.shuffle(words)
+    batches = [pd.DataFrame({"word": words[i : i + 700]}) for i in range(0, len(words), 700)]
+    capacity = 20
+    (summary,) = list(_heavy_hitters(capacity)(iter(batches)))
+    exact = Counter(words)
+    est = dict(zip(summary["word"], summary["n"]))
+    assert len(est) <= capacity
+    bound = len(words) / (capacity + 1)
+    for w, n in exact.items():
+        assert 0 <= n - est.get(w, 0) <= bound
