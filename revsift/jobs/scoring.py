@@ -65,16 +65,14 @@ SELECT timezone('UTC', created_at)::DATE AS day, count(*) AS n_docs, sum(CASE WH
 
 
 def trained_naive_bayes(spark: SparkSession, data_dir: str, base: str) -> str:
-    """Train good/bad Naive Bayes into ``base/model`` and return that folder."""
-    model_dir = f"{base}/model"
-    T.train_naive_bayes(spark, collection_path(data_dir, "polar_reviews"), model_dir, f"{base}/train_metrics")
-    return model_dir
+    """Save the good/bad Naive Bayes model that ``train_naive_bayes`` saves into
+    ``base/model`` and return that folder."""
+    return T.save_naive_bayes(spark, collection_path(data_dir, "polar_reviews"), f"{base}/model")
 
 
 def trained_linear_svm(spark: SparkSession, data_dir: str, base: str) -> str:
-    model_dir = f"{base}/model"
-    T.train_linear_svm(spark, collection_path(data_dir, "polar_reviews"), model_dir, f"{base}/train_metrics")
-    return model_dir
+    """Save the linear SVM that ``train_linear_svm`` saves into ``base/model``."""
+    return T.save_linear_svm(spark, collection_path(data_dir, "polar_reviews"), f"{base}/model")
 
 
 def validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,6 +156,44 @@ def train_naive_bayes(
     return out
 
 
+def save_naive_bayes(
+    spark: SparkSession,
+    collection: str,
+    model_dir: str,
+    *,
+    smoothing: float = 1.0,
+    num_features: int = M.NUM_FEATURES,
+    train_share: float = 0.7,
+    seed: int = 42,
+) -> str:
+    """Fit Naive Bayes on the training side of ``collection`` and save it to ``model_dir``:
+    the model :func:`train_naive_bayes` saves, without scoring every document or computing
+    metrics, for jobs that only need the saved model."""
+    docs = labelled_split(spark, collection, train_share, seed)
+    with kept(docs.where(F.col("side") == "train")) as train:
+        save_model(M.fit_model(train, M.naive_bayes(smoothing), num_features=num_features), model_dir)
+    return model_dir
+
+
+def save_linear_svm(
+    spark: SparkSession,
+    collection: str,
+    model_dir: str,
+    *,
+    max_iter: int = 5,
+    reg_param: float = 0.1,
+    num_features: int = M.NUM_FEATURES,
+    train_share: float = 0.7,
+    seed: int = 42,
+) -> str:
+    """Fit the linear SVM as :func:`train_linear_svm` does and only save it."""
+    docs = labelled_split(spark, collection, train_share, seed).where(F.col("label").isin(*BINARY_LABELS))
+    with kept(docs.where(F.col("side") == "train")) as train:
+        model = M.fit_model(train, M.linear_svm(max_iter, reg_param), labels=BINARY_LABELS, num_features=num_features)
+        save_model(model, model_dir)
+    return model_dir
+
+
 def train_linear_svm(
     spark: SparkSession,
     collection: str,
