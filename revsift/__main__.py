@@ -26,6 +26,12 @@ def main(argv: list[str] | None = None) -> None:
     nb.add_argument("--balance", action="store_true", help="undersample the positive label on the training side")
     nb.add_argument("--positive", type=float, default=5.0)
     nb.add_argument("--select-k", type=int, help="keep only the k slots most dependent on the label")
+    nb.add_argument(
+        "--split",
+        choices=["id", "group"],
+        default="id",
+        help="sides by hashed document id, or by linked groups (no review or text on both sides)",
+    )
 
     svm = sub.add_parser("train-linear-svm", help="split, fit, evaluate and save a linear SVM")
     svm.add_argument("--collection", required=True)
@@ -67,6 +73,7 @@ def main(argv: list[str] | None = None) -> None:
             positive=args.positive,
             select_k=args.select_k,
             predictions_dir=args.predictions,
+            split=args.split,
         )
     elif args.command == "train-linear-svm":
         training.train_linear_svm(

@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.functions.labels import label_sql
-from revsift.functions.text import tokens
 from revsift.jobs.features import POLAR_LABELLED_CTE, term_counts_sql
 from revsift.operators.bayes import argmax_scores_sql, binary_scores_sql, naive_bayes_apply_sql, naive_bayes_fit_sql
-from revsift.operators.documents import labelled_documents
 from revsift.operators.metrics import confusion_counts
-from revsift.operators.sampling import group_aware_split
 from revsift.operators.trees import leaf_report, tree_nodes
 from revsift.plans import models as M
 from revsift.plans import training as T
-from revsift.sources.collections import collection_path, read_collection
+from revsift.sources.collections import collection_path
 from revsift.sources.tables import load_model
 from revsift.workspace import run_dir
 
@@ -235,12 +232,7 @@ def group_split_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     that repeated texts account for. Each model is saved in its own folder."""
     base = run_dir(spark, "group_split_naive_bayes")
     collection = collection_path(data_dir, "polar_reviews")
-    labelled = labelled_documents(read_collection(spark, collection), "comment_id", "words")
-    grouped = group_aware_split(labelled.select("_id", "comment_id", "words", "label", tokens("words").alias("tokens")))
-    splits = {
-        "id": T.labelled_split(spark, collection),
-        "group": grouped.select("_id", "words", "label", "side"),
-    }
+    splits = {"id": T.labelled_split(spark, collection), "group": T.grouped_split(spark, collection)}
     reports = []
     for kind, sides in splits.items():
         with T.kept(sides) as sides:

@@ -17,9 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsift.functions.text import tokens
 from revsift.operators.documents import labelled_documents
 from revsift.operators.metrics import accuracy, class_report, roc_auc
-from revsift.operators.sampling import flag_balanced, train_test_split
+from revsift.operators.sampling import flag_balanced, group_aware_split, train_test_split
 from revsift.plans import models as M
 from revsift.sources.collections import read_collection
 from revsift.sources.tables import save_model, write_table
@@ -35,6 +36,18 @@ def labelled_split(
     return train_test_split(docs.select("_id", "words", "label"), train_share, seed)
 
 
+def grouped_split(
+    spark: SparkSession, collection: str, train_share: float = 0.7, seed: int = 42
+) -> DataFrame:
+    """Distinct labelled documents of ``collection`` with a ``side`` that every document
+    linked to them by shop review id or token sequence shares (no text on both sides)."""
+    docs = labelled_documents(read_collection(spark, collection), "comment_id", "words")
+    split = group_aware_split(
+        docs.select("_id", "comment_id", "words", "label", tokens("words").alias("tokens")), train_share, seed
+    )
+    return split.select("_id", "words", "label", "side")
+
+
 def balanced_sides(docs: DataFrame, positive: float = 5.0) -> DataFrame:
     """Undersamples ``positive`` documents on the training side only: training rows it
     removes get side ``'dropped'``; the test side is untouched."""
@@ -132,15 +145,20 @@ def train_naive_bayes(
     seed: int = 42,
     docs: DataFrame | None = None,
     predictions_dir: str | None = None,
+    split: str = "id",
 ) -> DataFrame:
     """Fit Naive Bayes on the training side, save the whole model (overwriting), write
     test-side metrics and return every labelled document scored.
 
     ``balance`` undersamples ``positive`` labels on the training side; ``select_k`` keeps
     only the k slots most dependent on the label (chi-square), stored in the model.
+    ``split`` is ``"id"`` (each document by its hashed id) or ``"group"`` (linked
+    documents together, :func:`grouped_split`); given ``docs`` already carry a side.
     """
     given = docs is not None
-    docs = docs if given else labelled_split(spark, collection, train_share, seed)
+    if not given:
+        sides = {"id": labelled_split, "group": grouped_split}[split]
+        docs = sides(spark, collection, train_share, seed)
     with kept(docs, already=given) as docs:
         if balance:
             # Counting and the cut read the kept documents; the sides stay a cheap plan over them.
