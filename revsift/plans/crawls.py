@@ -2,9 +2,13 @@
 
 A review is identified by its shop ``comment_id``; a document without one is its own
 review. The current table holds, per review, its copy with the latest ``crawled_at`` (ties
-to the larger ``_id``), the earliest crawl time and the number of distinct copies. A
-second table remembers every copy id seen, so a copy that arrives again (a repeated row or
-a re-run) changes nothing and an older copy never replaces a newer one.
+to the larger ``_id``), the earliest crawl time and the number of distinct copies.
+
+Merging is merge-on-read: each merge step appends the distinct copies it received to a
+copy log (:class:`~revsift.sources.tables.AppendLog`), which costs the step's rows, and the
+current table is derived from every logged copy with one deduplication by ``_id`` and one
+partial aggregate per review. A copy that arrives again (a repeated row or a re-run)
+therefore changes nothing, and an older copy never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.operators.documents import distinct_documents
-from revsift.sources.tables import VersionedTable
+from revsift.sources.tables import AppendLog
 
 PAYLOAD = ["_id", "comment_id", "sku_id", "words", "created_at", "crawled_at"]
 OUTPUT = PAYLOAD + ["first_crawled_at", "n_copies"]
@@ -38,45 +42,27 @@ def latest_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def merge_step(batch: DataFrame, current: DataFrame | None, copies: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of crawled rows into (current, copies); returns the new pair."""
-    docs = distinct_documents(batch, *PAYLOAD[1:]).withColumn("_review", review_key())
-    seen = docs.select("_review", "_id", "crawled_at")
-    if copies is not None:
-        seen = seen.join(copies.select("_id"), "_id", "left_anti")
-        all_copies = copies.unionByName(seen)
-    else:
-        all_copies = seen
-    stats = all_copies.groupBy("_review").agg(
-        F.max(F.struct("crawled_at", "_id")).alias("_win"),
-        F.min("crawled_at").alias("first_crawled_at"),
-        F.count(F.lit(1)).alias("n_copies"),
-    )
-    fresh = docs.select("_review", *PAYLOAD)
-    if current is not None:
-        old = current.select(review_key().alias("_review"), *PAYLOAD)
-        payload = old.unionByName(fresh.join(old.select("_id"), "_id", "left_anti"))
-    else:
-        payload = fresh
-    merged = payload.join(stats, (payload._review == stats._review) & (payload._id == stats._win["_id"]))
-    return merged.select(*OUTPUT), all_copies
+def copy_log(spark: SparkSession, table_dir: str, compact_after: int = 64) -> AppendLog:
+    return AppendLog(spark, f"{table_dir}/copies", keys=["_id"], compact_after=compact_after)
+
+
+def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current table: the latest copy of every review logged at ``table_dir``."""
+    copies = copy_log(spark, table_dir).read()
+    if copies is None:
+        return None
+    return latest_copies(distinct_documents(copies, *PAYLOAD[1:]))
 
 
 def merge_crawls(spark: SparkSession, batch: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
-    """Merge ``batch`` into the current table at ``table_dir`` and return the new table.
+    """Merge ``batch`` into the review table at ``table_dir`` and return the current table.
 
     ``version`` numbers the step (a stream uses its batch id); by default it follows the
-    latest committed one. The step reads the latest snapshot before ``version``, so running
-    it again gives the same table.
+    latest committed one. Running a step again rewrites the same step, so the table is the
+    same.
     """
-    current_t = VersionedTable(spark, f"{table_dir}/current")
-    copies_t = VersionedTable(spark, f"{table_dir}/copies")
+    log = copy_log(spark, table_dir)
     if version is None:
-        version = (current_t.latest() or 0) + 1
-    base = current_t.latest(below=version)
-    current = current_t.read(base) if base is not None else None
-    copies = copies_t.read(base) if base is not None else None
-    new_current, new_copies = merge_step(batch, current, copies)
-    copies_t.commit(new_copies, version)
-    current_t.commit(new_current, version)
-    return current_t.read(version)
+        version = (log.latest() or 0) + 1
+    log.append(distinct_documents(batch, *PAYLOAD[1:]), version)
+    return current_reviews(spark, table_dir)

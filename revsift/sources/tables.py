@@ -84,3 +84,66 @@ class VersionedTable:
         else:
             merged = self.read(base).join(updates.select(*keys), keys, "left_anti").unionByName(updates)
         self.commit(merged, version)
+
+
+class AppendLog:
+    """Rows added in numbered steps and read back as one table (merge on read).
+
+    Step ``n`` writes its rows to ``<path>/steps/v=<n>`` (overwriting a half-written
+    attempt of the same number) and then appends ``n`` to ``<path>/_log``; readers see
+    committed steps only, and repeating a step replaces its rows. Writing a step costs the
+    step's rows, not the table's. Once ``compact_after`` steps have accumulated since the
+    last base, the committed rows are rewritten, deduplicated by ``keys``, as a base
+    ``<path>/base/v=<n>``, so a read lists one base and the few steps after it however long
+    the log grows; that rewrite is the only work proportional to the table, once per
+    ``compact_after`` steps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_after: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.compact_after = compact_after
+
+    def _committed(self, log: str) -> list[int]:
+        try:
+            rows = self.spark.read.schema("version long").json(f"{self.path}/{log}").distinct().collect()
+        except Exception:
+            return []
+        return sorted(int(r[0]) for r in rows)
+
+    def _record(self, log: str, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(
+            f"{self.path}/{log}"
+        )
+
+    def _layout(self) -> tuple[int | None, list[int]]:
+        bases = self._committed("_base_log")
+        base = bases[-1] if bases else None
+        steps = [v for v in self._committed("_log") if base is None or v > base]
+        return base, steps
+
+    def latest(self) -> int | None:
+        base, steps = self._layout()
+        return steps[-1] if steps else base
+
+    def read(self) -> DataFrame | None:
+        base, steps = self._layout()
+        paths = [f"{self.path}/base/v={base:012d}"] if base is not None else []
+        paths += [f"{self.path}/steps/v={v:012d}" for v in steps]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/steps/v={version:012d}")
+        self._record("_log", version)
+        base, steps = self._layout()
+        if len(steps) >= self.compact_after:
+            self.compact(steps[-1])
+
+    def compact(self, version: int) -> None:
+        """Rewrite the committed rows up to ``version`` as one base, one row per key."""
+        rows = self.read()
+        if rows is None:
+            return
+        rows.dropDuplicates(self.keys).write.mode("overwrite").parquet(f"{self.path}/base/v={version:012d}")
+        self._record("_base_log", version)

@@ -113,7 +113,9 @@ def upsert_crawl_stream(
     repeat_delay: str = DEFAULT_REPEAT_DELAY,
     available_now: bool = True,
 ):
-    """Merge each batch of crawled copies into the current-review table at ``table_dir``."""
+    """Merge each batch of crawled copies into the review table at ``table_dir``: a batch
+    appends its copies as one step of the copy log (costing the batch, not the table), and
+    ``revsift.plans.crawls.current_reviews`` reads the latest copy of every review."""
     docs = distinct_arrivals(
         review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger), repeat_delay
     )

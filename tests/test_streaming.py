@@ -14,7 +14,8 @@ from revsift.jobs import vocabulary as V
 from revsift.plans import models as M
 from revsift.plans.training import binary_columns, scored
 from revsift.sources.collections import CORPUS_SCHEMA, REVIEW_SCHEMA, read_collection
-from revsift.sources.tables import VersionedTable, save_model
+from revsift.plans.crawls import current_reviews, merge_crawls
+from revsift.sources.tables import AppendLog, VersionedTable, save_model
 from revsift.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -73,7 +74,7 @@ def test_crawl_stream_keeps_the_newest_copy(spark, sf_small, scratch):
     landing, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
     _land(spark, parts, schema, landing)
     S.upsert_crawl_stream(spark, landing, table, ckpt, max_files_per_trigger=2)
-    current = VersionedTable(spark, f"{table}/current").read()
+    current = current_reviews(spark, table)
     newest = current.orderBy(F.col("crawled_at").desc()).first()
     stale = [tuple(newest[c] for c in schema.names)]
     stale = spark.createDataFrame(stale, schema).withColumn("_id", F.lit("000000000000000000000000")).withColumn(
@@ -81,17 +82,30 @@ def test_crawl_stream_keeps_the_newest_copy(spark, sf_small, scratch):
     )
     stale.coalesce(1).write.mode("append").parquet(landing)
     S.upsert_crawl_stream(spark, landing, table, ckpt, max_files_per_trigger=2)
-    after = VersionedTable(spark, f"{table}/current").read()
+    after = current_reviews(spark, table)
     row = after.where(F.col("comment_id") == newest["comment_id"]).first()
     assert row["_id"] == newest["_id"] and row["n_copies"] == newest["n_copies"] + 1
     assert after.count() == current.count()
 
 
-def test_batch_upsert_is_idempotent(spark, sf_small):
-    first = C.upsert_crawls(spark, sf_small)
+def test_batch_upsert_is_idempotent(spark, sf_small, scratch):
+    corpus = read_collection(spark, f"{sf_small}/review_corpus.parquet", CORPUS_SCHEMA)
+    first = merge_crawls(spark, corpus, f"{scratch}/reviews")
     want = [tuple(r) for r in first.collect()]
-    from revsift.plans.crawls import merge_crawls
-
-    folder = first.inputFiles()[0].rsplit("/current/", 1)[0].replace("file:", "")
-    again = merge_crawls(spark, read_collection(spark, f"{sf_small}/review_corpus.parquet", CORPUS_SCHEMA), folder)
+    assert_same_rows(C.upsert_crawls(spark, sf_small), want)
+    again = merge_crawls(spark, corpus, f"{scratch}/reviews")
     assert_same_rows(again, want)
+
+
+def test_append_log_compacts_and_replays(spark, scratch):
+    log = AppendLog(spark, f"{scratch}/log", keys=["k"], compact_after=2)
+    steps = {1: [("a", 1), ("b", 1)], 2: [("b", 1), ("c", 2)], 3: [("d", 3)]}
+    for version, rows in steps.items():
+        log.append(spark.createDataFrame(rows, "k string, v long"), version)
+    # Steps 1-2 were compacted into one base (b once); step 3 is read on top of it.
+    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
+    assert log.latest() == 3
+    # A replayed step replaces its own rows; a half-written step is never read.
+    log.append(spark.createDataFrame([("d", 3)], "k string, v long"), 3)
+    spark.createDataFrame([("z", 9)], "k string, v long").write.parquet(f"{scratch}/log/steps/v={4:012d}")
+    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
