@@ -117,14 +117,19 @@ def holdout_scores(spark: SparkSession, data_dir: str, model: PipelineModel | No
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior and log term probability per class and bucket of Naive Bayes fitted on every
+    labelled good/bad document."""
     return naive_bayes_parameters(spark, full_model(spark, data_dir))
 
 
 def predict_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout document scored by that model: per-class raw scores, log-odds score,
+    probability of the good class and predicted label."""
     return holdout_scores(spark, data_dir).select("_id", "label", "raw_0", "raw_1", "score", "p_1", "prediction")
 
 
 def select_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored holdout document's id, stored words and predicted label."""
     return prediction_columns(holdout_scores(spark, data_dir))
 
 
@@ -152,30 +157,38 @@ def save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout documents per (true label, predicted label)."""
     return MT.confusion_counts(holdout_scores(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled holdout documents predicted correctly, and its complement."""
     return MT.accuracy(holdout_scores(spark, data_dir))
 
 
 def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision of the holdout predictions, weighted by each class's share of
+    true labels."""
     return MT.weighted_precision(holdout_scores(spark, data_dir))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class support, predictions, correct predictions, precision and recall on the holdout."""
     return MT.class_report(holdout_scores(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the holdout log-odds scores (ties count half)."""
     return MT.roc_auc(holdout_scores(spark, data_dir))
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve from holdout scores grouped into at most 1,000 ordered bins."""
     return MT.roc_auc_binned(holdout_scores(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ROC point per distinct holdout score threshold: true and false positives and rates."""
     return MT.roc_curve(holdout_scores(spark, data_dir))
 
 

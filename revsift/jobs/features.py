@@ -121,6 +121,8 @@ def featurized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 
 def featurize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF feature rows of the labelled good/bad documents in long form (one row per
+    document and non-zero bucket), the input every classifier uses."""
     return featurized(spark, data_dir)[0]
 
 

@@ -73,10 +73,12 @@ def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled star-rated document, flagged when it is a five-star review."""
     return S.filter_by_label(_labelled(spark, data_dir, "rated_reviews"), 5.0).select("_id", "label", "five_star")
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled star-rated documents per rating, as needed to size an undersample."""
     return S.class_counts(_labelled(spark, data_dir, "rated_reviews"))
 
 
@@ -88,10 +90,14 @@ def cap_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-rated documents with five-star reviews undersampled, by hashed id, to the number
+    of all other labelled documents."""
     return S.balance_classes(_labelled(spark, data_dir, "rated_reviews"), 5.0).select("_id", "label")
 
 
 def sample_balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-rated documents with each five-star review kept at the rate that balances the
+    classes in expectation, decided by its hashed id (no exact counting or ordering)."""
     return S.sample_balance_classes(_labelled(spark, data_dir, "rated_reviews"), 5.0).select("_id", "label")
 
 

@@ -85,6 +85,7 @@ def validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved linear SVM, loaded and applied to the labelled holdout collection."""
     base = run_dir(spark, "validate_linear_svm")
     model_dir = trained_linear_svm(spark, data_dir, base)
     out = P.validate_model(spark, model_dir, collection_path(data_dir, "holdout_reviews"), f"{base}/holdout_scores")
@@ -93,12 +94,14 @@ def validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pending_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending reviews scored by the saved good/bad Naive Bayes model, written to a table."""
     base = run_dir(spark, "score_pending_naive_bayes")
     model_dir = trained_naive_bayes(spark, data_dir, base)
     return P.score_pending(spark, model_dir, collection_path(data_dir, "pending_reviews"), f"{base}/predictions")
 
 
 def score_pending_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending reviews scored by the saved linear SVM, written to a table."""
     base = run_dir(spark, "score_pending_linear_svm")
     model_dir = trained_linear_svm(spark, data_dir, base)
     return P.score_pending(spark, model_dir, collection_path(data_dir, "pending_reviews"), f"{base}/predictions")

@@ -159,6 +159,8 @@ def compare_naive_bayes_variants(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good/bad linear SVM: split, featurize, fit on the training side, save the model, write
+    test accuracy; every document with its side, margin and prediction."""
     model_dir, metrics_dir, predictions = _paths(spark, "train_linear_svm")
     out = T.train_linear_svm(
         spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, predictions_dir=predictions
@@ -167,6 +169,8 @@ def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of the linear SVM for several (iterations, penalty) settings on one
+    shared split and featurization."""
     return T.sweep_linear_svm(spark, collection_path(data_dir, "polar_reviews"))
 
 
@@ -185,6 +189,8 @@ def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good/bad two-bin Gini decision tree: split, featurize, fit, write test accuracy; every
+    document with its side and prediction."""
     _, metrics_dir, predictions = _paths(spark, "train_decision_tree")
     _, out = T.train_decision_tree(
         spark, collection_path(data_dir, "polar_reviews"), metrics_dir, predictions_dir=predictions
@@ -216,6 +222,8 @@ def tree_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_indexed_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-rating decision tree with indexed labels and categorical slots detected on the
+    training side; predictions decoded back to the original ratings."""
     _, metrics_dir, predictions = _paths(spark, "train_indexed_tree")
     out = T.train_indexed_tree(
         spark, collection_path(data_dir, "rated_reviews"), metrics_dir, predictions_dir=predictions

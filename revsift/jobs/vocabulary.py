@@ -59,14 +59,17 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every stored word over the distinct corpus documents."""
     return V.word_counts(_corpus(spark, data_dir))
 
 
 def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus word with its count and unique rank by descending count (ties by word)."""
     return V.sort_word_counts(_corpus(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent stored words of the whole corpus, ranked."""
     return V.top_words(_corpus(spark, data_dir), 100)
 
 
@@ -82,14 +85,19 @@ def top_words_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent corpus words estimated in bounded memory per task (heavy-hitter
+    summaries merged across partitions)."""
     return V.approx_top_words(_corpus(spark, data_dir), 100)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of the corpus's distinct stored words and distinct tokens."""
     return V.approx_vocabulary_size(_corpus(spark, data_dir))
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash buckets of the 10,000-wide feature space that several distinct tokens of the
+    good/bad collection share, to judge how much hashing merges unrelated words."""
     return V.bucket_collisions(read_named(spark, data_dir, "polar_reviews"))
 
 
