@@ -8,11 +8,13 @@ Each round moves a group one document further along a chain of linked documents,
 number of rounds is the longest such chain, which is short for copies and re-crawls.
 
 Both steps are hash aggregates with map-side partial minima, so a key shared by a third
-of all documents costs one row per partition in the shuffle. The join of links to the
-groups of their keys meets such a key as one skewed partition of the larger side, which
-adaptive execution splits (skew join); no step gathers a whole group in one task. The
-links and each round's groups are checkpointed to the shared folder, so a lost executor
-recomputes at most one round and the plan does not grow with the rounds.
+of all documents costs one row per partition in the shuffle. Handing each link the group
+of its key is a join on the key, where such a hot key would be one huge partition: keys
+with more than ``hot_links`` links are therefore found once, up front (there are at most
+links / ``hot_links`` of them, a bound checked before broadcasting), and their groups
+are broadcast to the links, while all other keys join by shuffle. The links and each
+round's groups are checkpointed to the shared folder, so a lost executor recomputes at
+most one round and the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -20,10 +22,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revsift.operators.joins import small_side
 from revsift.workspace import ensure_checkpoint_dir
 
+# Links above which a key counts as hot and its group is broadcast.
+HOT_KEY_LINKS = 1_000_000
 
-def linked_groups(links: DataFrame, node: str = "_id", key: str = "key") -> DataFrame:
+
+def linked_groups(
+    links: DataFrame, node: str = "_id", key: str = "key", hot_links: int = HOT_KEY_LINKS
+) -> DataFrame:
     """``node`` and ``group``: the smallest node of the connected set each node belongs to.
 
     ``links`` has one row per node and key; two nodes are connected when they share a key,
@@ -32,9 +40,22 @@ def linked_groups(links: DataFrame, node: str = "_id", key: str = "key") -> Data
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(node, key).where(F.col(key).isNotNull()).checkpoint(eager=True)
     groups = links.select(node).distinct().select(node, F.col(node).alias("group")).checkpoint(eager=True)
+    max_hot = edges.count() // (hot_links + 1)
+    hot = (
+        edges.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_links"))
+        .where(F.col("_links") > hot_links)
+        .select(key)
+        .checkpoint(eager=True)
+    )
+    hot_keys = small_side(hot, max_hot)
+    hot_edges = edges.join(hot_keys, key, "left_semi")
+    cold_edges = edges.join(hot_keys, key, "left_anti")
     while True:
         key_groups = edges.join(groups, node).groupBy(key).agg(F.min("group").alias("_key_group"))
-        via_keys = edges.join(key_groups, key).groupBy(node).agg(F.min("_key_group").alias("_via"))
+        hot_groups = small_side(key_groups.join(hot_keys, key, "left_semi"), max_hot)
+        linked = hot_edges.join(hot_groups, key).unionByName(cold_edges.join(key_groups, key))
+        via_keys = linked.groupBy(node).agg(F.min("_key_group").alias("_via"))
         step = groups.join(via_keys, node, "left").select(
             node,
             F.least(F.col("group"), F.coalesce(F.col("_via"), F.col("group"))).alias("group"),

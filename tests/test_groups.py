@@ -94,3 +94,10 @@ def test_group_split_report_matches_its_splits(spark, sf_mid):
     grouped_test = J.group_aware_split(spark, sf_mid).where("side = 'test'").count()
     assert report["group"]["n_test"] == grouped_test
     assert 0.0 <= report["group"]["accuracy"] <= 1.0 and 0.0 <= report["group"]["auc"] <= 1.0
+
+
+def test_hot_keys_take_the_broadcast_path(spark):
+    df = spark.createDataFrame(DOCS, "_id string, comment_id long, tokens array<string>")
+    # With a threshold of one link, every shared key is hot; the groups must not change.
+    got = {r["_id"]: r["group"] for r in linked_groups(sharing_keys(df), hot_links=1).collect()}
+    assert got == brute_force_groups(DOCS)
