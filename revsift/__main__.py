@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from revsift.plans import cleaning, crawls, scoring, training
 from revsift.sources.collections import CORPUS_SCHEMA, read_collection
+from revsift.sources.tables import write_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -59,7 +60,8 @@ def main(argv: list[str] | None = None) -> None:
 
     up = sub.add_parser("upsert-crawls", help="merge crawled copies into the current review table")
     up.add_argument("--collection", required=True)
-    up.add_argument("--table", required=True)
+    up.add_argument("--table", required=True, help="folder of the review table (its copy log)")
+    up.add_argument("--current", help="also write the current table (latest copy per review) here")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"revsift {args.command}").getOrCreate()
@@ -94,7 +96,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load-labelled":
         cleaning.load_labelled(spark, args.collection, args.clean, args.quarantine)
     elif args.command == "upsert-crawls":
-        crawls.merge_crawls(spark, read_collection(spark, args.collection, CORPUS_SCHEMA), args.table)
+        current = crawls.merge_crawls(spark, read_collection(spark, args.collection, CORPUS_SCHEMA), args.table)
+        if args.current:
+            write_table(current, args.current)
 
 
 if __name__ == "__main__":
