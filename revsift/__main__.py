@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m revsift <command> ...`` or ``python -m revsift ...``.
+"""Command line: ``spark-submit --py-files revsift.zip revsift/__main__.py <command> ...``
+on a cluster, or ``python -m revsift <command> ...``.
 
 Each command takes explicit paths, so the same job runs on a laptop or a cluster. On a
 cluster, set ``spark.checkpoint.dir`` to a shared folder.
