@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     svm.add_argument("--predictions")
     svm.add_argument("--max-iter", type=int, default=5)
     svm.add_argument("--reg-param", type=float, default=0.1)
+    svm.add_argument("--split", choices=["id", "group"], default="id", help="as for train-naive-bayes")
 
     score = sub.add_parser("score", help="score a collection with a saved model into a table")
     score.add_argument("--model", required=True)
@@ -87,6 +88,7 @@ def main(argv: list[str] | None = None) -> None:
             max_iter=args.max_iter,
             reg_param=args.reg_param,
             predictions_dir=args.predictions,
+            split=args.split,
         )
     elif args.command == "score":
         scoring.score_pending(spark, args.model, args.collection, args.output)

@@ -224,10 +224,13 @@ def train_linear_svm(
     train_share: float = 0.7,
     seed: int = 42,
     predictions_dir: str | None = None,
+    split: str = "id",
 ) -> DataFrame:
     """Fit a binary linear SVM (hinge loss, L2 penalty) on good/bad labels 0 and 1, save it,
-    write test accuracy and return every such document with ``margin`` and ``prediction``."""
-    docs = labelled_split(spark, collection, train_share, seed).where(F.col("label").isin(*BINARY_LABELS))
+    write test accuracy and return every such document with ``margin`` and ``prediction``.
+    ``split`` chooses the sides as in :func:`train_naive_bayes`."""
+    sides = {"id": labelled_split, "group": grouped_split}[split]
+    docs = sides(spark, collection, train_share, seed).where(F.col("label").isin(*BINARY_LABELS))
     with kept(docs) as docs:
         train = docs.where(F.col("side") == "train")
         model = M.fit_model(train, M.linear_svm(max_iter, reg_param), labels=BINARY_LABELS, num_features=num_features)

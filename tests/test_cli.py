@@ -30,3 +30,15 @@ def test_train_naive_bayes_on_group_sides(spark, sf_small, scratch):
     assert len(metrics) == 1
     assert metrics[0]["n"] == pred.where("side = 'test'").count()
     assert os.path.isdir(f"{scratch}/model/stages")
+
+
+def test_train_linear_svm_on_group_sides(spark, sf_small, scratch):
+    collection = os.path.join(sf_small, "polar_reviews.parquet")
+    main(["train-linear-svm", "--collection", collection, "--model", f"{scratch}/model",
+          "--predictions", f"{scratch}/pred", "--split", "group"])
+    pred = spark.read.parquet(f"{scratch}/pred")
+    from revsift.plans.training import grouped_split
+
+    sides = grouped_split(spark, collection).where("label IN (0, 1)").select("_id", "side")
+    assert pred.select("_id", "side").exceptAll(sides).count() == 0
+    assert pred.count() == sides.count()
