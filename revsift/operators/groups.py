@@ -2,12 +2,18 @@
 
 Documents and keys form a bipartite graph: a document is linked to each of its keys (a
 shop review id, a digest of its token sequence). Every document starts in a group named
-by its own id; in each round every key takes the smallest group among its documents and
-every document the smallest group among its keys, until no document's group changes.
-Each round moves a group one document further along a chain of linked documents, so the
-number of rounds is the longest such chain, which is short for copies and re-crawls.
+by its own id. A round has three steps:
 
-Both steps are hash aggregates with map-side partial minima, so a key shared by a third
+1. every key takes the smallest group among its documents, and every document the smallest
+   group among its keys;
+2. every group moves as a whole to the smallest group that any of its documents saw;
+3. where that group moves as well, it is followed one step further.
+
+Groups merge with their neighbours in every round and the third step halves chains of
+moves, so the number of rounds grows with the logarithm of the longest chain of linked
+documents, not with its length.
+
+The steps are hash aggregates with map-side partial minima, so a key shared by a third
 of all documents costs one row per partition in the shuffle. Handing each link the group
 of its key is a join on the key, where such a hot key would be one huge partition: keys
 with more than ``hot_links`` links are therefore found once, up front (there are at most
@@ -38,30 +44,39 @@ def linked_groups(
     directly or through other nodes. A node whose keys are all null is its own group.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select(node, key).where(F.col(key).isNotNull()).checkpoint(eager=True)
-    groups = links.select(node).distinct().select(node, F.col(node).alias("group")).checkpoint(eager=True)
+    links = links.select(node, key).distinct().checkpoint(eager=True)
+    edges = links.where(F.col(key).isNotNull())
+    groups = links.select(node).distinct().select(node, F.col(node).alias("group"))
     max_hot = edges.count() // (hot_links + 1)
-    hot = (
-        edges.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_links"))
-        .where(F.col("_links") > hot_links)
-        .select(key)
-        .checkpoint(eager=True)
-    )
-    hot_keys = small_side(hot, max_hot)
-    hot_edges = edges.join(hot_keys, key, "left_semi")
-    cold_edges = edges.join(hot_keys, key, "left_anti")
+    hot_keys = None
+    if max_hot:
+        hot_keys = small_side(
+            edges.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_links"))
+            .where(F.col("_links") > hot_links)
+            .select(key)
+            .checkpoint(eager=True),
+            max_hot,
+        )
     while True:
         key_groups = edges.join(groups, node).groupBy(key).agg(F.min("group").alias("_key_group"))
-        hot_groups = small_side(key_groups.join(hot_keys, key, "left_semi"), max_hot)
-        linked = hot_edges.join(hot_groups, key).unionByName(cold_edges.join(key_groups, key))
+        if hot_keys is None:
+            linked = edges.join(key_groups, key)
+        else:
+            hot_groups = small_side(key_groups.join(hot_keys, key, "left_semi"), max_hot)
+            cold_edges = edges.join(hot_keys, key, "left_anti")
+            linked = edges.join(hot_groups, key).unionByName(cold_edges.join(key_groups, key))
         via_keys = linked.groupBy(node).agg(F.min("_key_group").alias("_via"))
-        step = groups.join(via_keys, node, "left").select(
-            node,
-            F.least(F.col("group"), F.coalesce(F.col("_via"), F.col("group"))).alias("group"),
-            F.coalesce(F.col("_via") < F.col("group"), F.lit(False)).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = step.where(F.col("_moved")).count()
-        groups = step.drop("_moved")
-        if moved == 0:
+        seen = groups.join(via_keys, node, "left")
+        moves = (
+            seen.groupBy("group")
+            .agg(F.min(F.least("group", F.coalesce("_via", "group"))).alias("_to"))
+            .checkpoint(eager=True)
+        )
+        if moves.where("_to < group").isEmpty():
             return groups
+        onward = moves.select(F.col("group").alias("_to"), F.col("_to").alias("_further"))
+        targets = moves.join(onward, "_to", "left").select("group", F.coalesce("_further", "_to").alias("_target"))
+        groups = (
+            groups.join(targets, "group").select(node, F.col("_target").alias("group")).checkpoint(eager=True)
+        )
