@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from revsift.llm.shingles import shingle_sets
 from revsift.llm.staging import Staging
@@ -249,25 +250,35 @@ class _Join:
 
     def shared_keys(self, members: DataFrame) -> DataFrame:
         """(key, doc_id, n_shingles, hub, members) for keys that several members share, with
-        one key for each set of members; ``hub`` is the smallest member."""
-        entries = members.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
+        one key for each set of members; ``hub`` is the smallest member.
+
+        Most keys have one member, so all entries are shuffled once and only shared keys kept.
+        """
+        own = Window.partitionBy("key")
         hashed = F.xxhash64("doc_id")
-        by_key = entries.groupBy("key").agg(
-            F.count(F.lit(1)).alias("members"),
-            F.min("doc_id").alias("hub"),
-            F.bit_xor(hashed).alias("mixed"),
-            F.sum(F.shiftrightunsigned(hashed, 30)).alias("summed"),
-        )
-        chosen = (
-            by_key.where("members > 1")
-            .groupBy("members", "hub", "mixed", "summed")
-            .agg(F.min("key").alias("key"))
-            .select("key", "hub", "members")
+        shared = self.staging.keep(
+            members.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
+            .select(
+                "*",
+                F.count(F.lit(1)).over(own).alias("members"),
+                F.min("doc_id").over(own).alias("hub"),
+                F.bit_xor(hashed).over(own).alias("mixed"),
+                F.sum(F.shiftrightunsigned(hashed, 30)).over(own).alias("summed"),
+            )
+            .where("members > 1"),
+            "entries",
         )
-        return self.staging.keep(entries.join(chosen, "key"), "shared-keys")
+        same = ["members", "hub", "mixed", "summed"]
+        chosen = shared.select("key", *same).distinct().groupBy(*same).agg(F.min("key").alias("key")).select("key")
+        return self.staging.keep(shared.drop("mixed", "summed").join(chosen, "key", "left_semi"), "shared-keys")
 
     def tiles(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
-        """Members of keys that still span several groups, dealt out to tiles."""
+        """Members of keys that still span several groups, dealt out to tiles.
+
+        A key with up to ``TILE_ROWS`` members is one tile. The members of a larger one go to
+        the tiles of their own band of sizes and of the next, and there to one tile for each
+        pair of blocks, so that any two members of matching size meet in exactly one tile.
+        """
         grouped = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
         open_keys = (
             grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
@@ -277,10 +288,10 @@ class _Join:
         return (
             grouped.join(open_keys, "key", "left_semi")
             .join(self.profiles.select("doc_id", "signature"), "doc_id")
-            .withColumn("own_band", band)
+            .withColumn("own_band", F.when(F.col("members") > TILE_ROWS, band).otherwise(0))
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumn("band", F.explode(F.array(F.col("own_band"), F.col("own_band") + 1)))
+            .withColumn("band", F.explode(F.sequence("own_band", F.when(blocks > 1, F.col("own_band") + 1).otherwise(0))))
             .select(
                 "key", "band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
                 "doc_id", "n_shingles", "own_band", "block", "group", "signature",
@@ -310,7 +321,8 @@ def similar_groups(
     sizes = run.profiles.select("doc_id", "n_shingles", "digest")
     copies = sizes.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("member"))
     member_of = run.staging.keep(sizes.join(copies, "digest", "left").drop("digest"), "members")
-    members = run.profiles.join(member_of.where("doc_id = member").select("doc_id"), "doc_id", "left_semi")
+    repeats = member_of.where("doc_id != member").select("doc_id")
+    members = run.profiles.join(small_side(repeats, repeats.count()), "doc_id", "left_anti")
     shared = run.shared_keys(members)
 
     bitmaps = run.profiles.select("doc_id", "n_shingles", "signature")
