@@ -75,8 +75,10 @@ def common_shingles(docs: DataFrame, words: int = WORDS, size: int = COMMON_SHIN
 
 
 def signature(values: np.ndarray) -> bytes:
-    """Bitmap of hashed elements, with two to four bits for each element."""
-    width = 1 << max(6, (2 * len(values) - 1).bit_length())
+    """Bitmap of hashed elements: eight or more bits for each element of small sets, whose
+    bitmaps cost little, and two or more for large ones."""
+    least, most = 2 * len(values), 8 * len(values)
+    width = 1 << max(6, (max(least, min(most, 2048)) - 1).bit_length())
     bits = np.zeros(width, dtype=np.uint8)
     bits[(values >> np.uint64(20)) & np.uint64(width - 1)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
