@@ -9,7 +9,7 @@ from revsift.plans.crawls import merge_crawls
 from revsift.plans.training import scored
 from revsift.sources.collections import CORPUS_SCHEMA
 from revsift.sources.tables import VersionedTable, load_model
-from revsift.streaming.sources import DEFAULT_REPEAT_DELAY, distinct_arrivals, review_stream, run
+from revsift.streaming.sources import distinct_arrivals, review_stream, run
 
 
 def utc_day(ts: str) -> F.Column:
@@ -25,13 +25,12 @@ def score_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    repeat_delay: str = DEFAULT_REPEAT_DELAY,
     available_now: bool = True,
 ):
     """Score each newly arrived document once with the saved Naive Bayes model and append
     ``_id, comment_id, prediction, p_1`` to ``output_table`` (exactly-once file sink)."""
     model = load_model(model_dir)
-    docs = distinct_arrivals(review_stream(spark, source, max_files_per_trigger=max_files_per_trigger), repeat_delay)
+    docs = distinct_arrivals(review_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     out = scored(model, docs.select("_id", "comment_id", "words", "crawled_at")).select(
         "_id", "comment_id", "prediction", F.col("probability")[1].alias("p_1")
     )
@@ -46,14 +45,11 @@ def word_count_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    repeat_delay: str = DEFAULT_REPEAT_DELAY,
     available_now: bool = True,
 ):
     """Running occurrences of every stored word; each batch's changed counts replace their
     rows in the versioned table at ``table_dir``."""
-    docs = distinct_arrivals(
-        review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger), repeat_delay
-    )
+    docs = distinct_arrivals(review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger))
     counts = (
         docs.select(F.explode("words").alias("word"))
         .where(F.col("word").isNotNull())
@@ -77,13 +73,12 @@ def daily_sentiment_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    repeat_delay: str = DEFAULT_REPEAT_DELAY,
     available_now: bool = True,
 ):
     """Predicted good/bad counts per UTC posting day. The day state is one row per calendar
     day and is never expired, so a review arriving months late still updates its day."""
     model = load_model(model_dir)
-    docs = distinct_arrivals(review_stream(spark, source, max_files_per_trigger=max_files_per_trigger), repeat_delay)
+    docs = distinct_arrivals(review_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     preds = scored(model, docs.where(F.col("created_at").isNotNull()).select("_id", "words", "created_at", "crawled_at"))
     per_day = preds.groupBy(utc_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum((F.col("prediction") == 1.0).cast("long")).alias("n_good")
@@ -110,15 +105,13 @@ def upsert_crawl_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    repeat_delay: str = DEFAULT_REPEAT_DELAY,
     available_now: bool = True,
 ):
     """Merge each batch of crawled copies into the review table at ``table_dir``: a batch
     appends its copies as one step of the copy log (costing the batch, not the table), and
-    ``revsift.plans.crawls.current_reviews`` reads the latest copy of every review."""
-    docs = distinct_arrivals(
-        review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger), repeat_delay
-    )
+    ``revsift.plans.crawls.current_reviews`` reads the latest copy of every review. Repeated
+    rows need no state here, since the copy log counts each ``_id`` once."""
+    docs = review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_crawls(spark, batch, table_dir, version=batch_id + 1)

@@ -7,8 +7,6 @@ from pyspark.sql import types as T
 
 from revsift.sources.collections import REVIEW_SCHEMA
 
-DEFAULT_REPEAT_DELAY = "7 days"
-
 
 def review_stream(
     spark: SparkSession,
@@ -23,10 +21,13 @@ def review_stream(
     return reader.parquet(path)
 
 
-def distinct_arrivals(stream: DataFrame, repeat_delay: str = DEFAULT_REPEAT_DELAY) -> DataFrame:
-    """Drops rows whose ``_id`` already arrived, remembering ids for ``repeat_delay`` of
-    crawl time beyond the latest crawl seen."""
-    return stream.withWatermark("crawled_at", repeat_delay).dropDuplicatesWithinWatermark(["_id"])
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Drops rows whose ``_id`` already arrived, however long ago.
+
+    There is no watermark, so nothing is dropped for being late. The state holds one id for
+    each document ever seen; keep it in the RocksDB state store on large streams.
+    """
+    return stream.dropDuplicates(["_id"])
 
 
 def run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None):

@@ -109,3 +109,41 @@ def test_append_log_compacts_and_replays(spark, scratch):
     log.append(spark.createDataFrame([("d", 3)], "k string, v long"), 3)
     spark.createDataFrame([("z", 9)], "k string, v long").write.parquet(f"{scratch}/log/steps/v={4:012d}")
     assert sorted(tuple(r) for r in log.read().collect()) == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
+
+
+def _late_rows(spark, schema):
+    """A new review, an older copy of review 1 and a repeat of document ``a``, 30 days behind."""
+    import datetime as dt
+
+    t = dt.datetime(2025, 6, 1)
+    early = t - dt.timedelta(days=30)
+    first = [("a" * 24, 1, 5, ["good", "fine"], t, t), ("b" * 24, 2, 5, ["bad"], t, t)]
+    late = [("c" * 24, 3, 5, ["late"], early, early), ("d" * 24, 1, 5, ["good"], early, early), first[0]]
+    order = ["_id", "comment_id", "sku_id", "words", "created_at", "crawled_at"]
+    rows = lambda part: [tuple(dict(zip(order, r, strict=True)).get(c) for c in schema.names) for r in part]
+    return [spark.createDataFrame(rows(part), schema) for part in (first, late)]
+
+
+def test_rows_that_arrive_a_month_late_count(spark, sf_small, scratch):
+    first, late = _late_rows(spark, CORPUS_SCHEMA)
+    everything = first.unionByName(late)
+    for batch in (first, late):
+        batch.write.mode("append").parquet(f"{scratch}/in")
+        S.word_count_stream(spark, f"{scratch}/in", f"{scratch}/counts", f"{scratch}/ckpt-1")
+        S.upsert_crawl_stream(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt-2")
+    from revsift.operators.vocabulary import word_counts
+
+    assert_same_rows(VersionedTable(spark, f"{scratch}/counts").read(), [tuple(r) for r in word_counts(everything).collect()])
+    want = [tuple(r) for r in merge_crawls(spark, everything, f"{scratch}/batch").collect()]
+    assert_same_rows(current_reviews(spark, f"{scratch}/table"), want)
+
+    polar = read_collection(spark, f"{sf_small}/polar_reviews.parquet")
+    from revsift.operators.documents import labelled_documents
+
+    model_dir = save_model(M.fit_model(labelled_documents(polar, "words"), M.naive_bayes(1.0)), f"{scratch}/model")
+    for batch in _late_rows(spark, REVIEW_SCHEMA):
+        batch.write.mode("append").parquet(f"{scratch}/labelled")
+        S.score_stream(spark, f"{scratch}/labelled", model_dir, f"{scratch}/scores", f"{scratch}/ckpt-3")
+        S.daily_sentiment_stream(spark, f"{scratch}/labelled", model_dir, f"{scratch}/days", f"{scratch}/ckpt-4")
+    assert sorted(r["_id"][0] for r in spark.read.parquet(f"{scratch}/scores").collect()) == list("abcd")
+    assert sorted(r["n_docs"] for r in VersionedTable(spark, f"{scratch}/days").read().collect()) == [2, 2]
