@@ -37,7 +37,7 @@ def collection_path(data_dir: str, name: str) -> str:
 
 def read_collection(
     spark: SparkSession,
-    path: str,
+    path: str | DataFrame,
     schema: T.StructType = REVIEW_SCHEMA,
     format: str = "parquet",
     **options: str,
@@ -46,8 +46,12 @@ def read_collection(
 
     ``format`` is any Spark source name (``parquet``, ``json`` for JSON-lines exports, or a
     connector such as ``mongodb`` when its package is on the classpath); ``options`` are
-    passed to that source and override session defaults for this read only.
+    passed to that source and override session defaults for this read only. Instead of a
+    path, ``path`` may be rows already read from elsewhere, which only get their columns
+    and types checked against ``schema``.
     """
+    if isinstance(path, DataFrame):
+        return path.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.format(format).schema(schema).options(**options).load(path)
 
 
@@ -55,14 +59,16 @@ def read_collection(
 OBJECT_ID = r'^\{\s*"\$oid"\s*:\s*"([0-9a-fA-F]+)"\s*\}$'
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType = REVIEW_SCHEMA) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: T.StructType = REVIEW_SCHEMA, **options: str
+) -> DataFrame:
     """Read a JSON-lines export of a collection with a declared schema.
 
     Fields typed as strings keep whatever the store held as text (a numeric label becomes
     ``"5"`` or ``"5.0"``, a wrapped one its JSON text), and an ``_id`` exported as
     ``{"$oid": ...}`` is reduced to its hex digits.
     """
-    df = read_collection(spark, path, schema, format="json", mode="PERMISSIVE")
+    df = read_collection(spark, path, schema, format="json", **{"mode": "PERMISSIVE"} | options)
     oid = F.regexp_extract("_id", OBJECT_ID, 1)
     return df.withColumn("_id", F.when(F.col("_id").rlike(OBJECT_ID), oid).otherwise(F.col("_id")))
 

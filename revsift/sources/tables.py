@@ -6,6 +6,7 @@ so tokenizing, feature width, idf and classifier always travel together.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,20 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def committed_versions(spark: SparkSession, log: str) -> DataFrame | None:
+    """The numbers recorded in a commit log; None when nothing was ever committed.
+
+    Only a missing path means an empty table. Any other failure to read is raised, since a
+    table taken for empty would be written over.
+    """
+    try:
+        return spark.read.schema("version long").json(log)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class VersionedTable:
     """A table kept as numbered snapshots ``<path>/v=<n>`` plus a commit log.
 
@@ -54,9 +69,8 @@ class VersionedTable:
         return f"{self.path}/v={version:012d}"
 
     def latest(self, below: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.schema("version long").json(f"{self.path}/_log")
-        except Exception:
+        log = committed_versions(self.spark, f"{self.path}/_log")
+        if log is None:
             return None
         if below is not None:
             log = log.where(log.version < below)
@@ -106,11 +120,8 @@ class AppendLog:
         self.compact_after = compact_after
 
     def _committed(self, log: str) -> list[int]:
-        try:
-            rows = self.spark.read.schema("version long").json(f"{self.path}/{log}").distinct().collect()
-        except Exception:
-            return []
-        return sorted(int(r[0]) for r in rows)
+        versions = committed_versions(self.spark, f"{self.path}/{log}")
+        return [] if versions is None else sorted(int(r[0]) for r in versions.distinct().collect())
 
     def _record(self, log: str, version: int) -> None:
         self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(

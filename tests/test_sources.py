@@ -28,3 +28,27 @@ def test_parquet_read_keeps_every_stored_row(spark, sf_small):
     df = read_collection(spark, f"{sf_small}/rated_reviews.parquet")
     assert df.schema["classify"].dataType.simpleString() == "string"
     assert df.count() == spark.read.parquet(f"{sf_small}/rated_reviews.parquet").count()
+
+
+def test_failed_log_read_is_not_an_empty_table(spark, scratch, monkeypatch):
+    """A table must not be started afresh because its commit log could not be read."""
+    import pytest
+
+    from revsift.sources import tables
+
+    rows = spark.createDataFrame([("a", 1)], "k string, v long")
+    versioned, log = tables.VersionedTable(spark, f"{scratch}/v"), tables.AppendLog(spark, f"{scratch}/l", ["k"])
+    assert versioned.latest() is None and log.latest() is None
+    versioned.commit(rows, 1)
+    log.append(rows, 1)
+
+    def fails(*_):
+        raise OSError("connection reset (made up for the test)")
+
+    monkeypatch.setattr(tables, "committed_versions", fails)
+    with pytest.raises(OSError):
+        versioned.upsert(rows, ["k"], 2)
+    with pytest.raises(OSError):
+        log.append(rows, (log.latest() or 0) + 1)
+    monkeypatch.undo()
+    assert versioned.read().count() == 1 and log.read().count() == 1
