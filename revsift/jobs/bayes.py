@@ -133,8 +133,9 @@ def select_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` scored holdout documents in id order (a top-n, not a full sort)."""
-    return preview(holdout_scores(spark, data_dir).select("_id", "words", "label", "prediction"), n)
+    """The first ``n`` holdout documents in id order, scored; no other document is."""
+    first = preview(holdout_documents(spark, data_dir), n)
+    return scored(full_model(spark, data_dir), first).select("_id", "words", "label", "prediction").orderBy("_id")
 
 
 def save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,21 +92,22 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.term_frequencies(_docs(spark, data_dir, "rated_reviews"), ["_id"])
 
 
-def _idf_of(docs: DataFrame) -> tuple[DataFrame, int]:
-    tf = X.term_frequencies(docs, ["_id"])
-    m = docs.count()
+def _idf_of(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, int]:
+    """Idf over the documents of a collection, and their number (counted without the words)."""
+    tf = X.term_frequencies(_docs(spark, data_dir, name), ["_id"])
+    m = distinct_documents(read_named(spark, data_dir, name)).count()
     return X.fit_idf(tf, m), m
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and idf per bucket over all good/bad documents."""
-    idf, _ = _idf_of(_docs(spark, data_dir, "polar_reviews"))
+    idf, _ = _idf_of(spark, data_dir, "polar_reviews")
     return idf
 
 
 def apply_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout counts weighted by the idf of all good/bad documents."""
-    idf, m = _idf_of(_docs(spark, data_dir, "polar_reviews"))
+    idf, m = _idf_of(spark, data_dir, "polar_reviews")
     holdout = X.term_frequencies(_docs(spark, data_dir, "holdout_reviews"), ["_id"])
     return X.apply_idf(holdout, idf, m).select("_id", "bucket", "tf", "weight")
 
@@ -115,7 +116,7 @@ def featurized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Long-form TF-IDF rows of the labelled good/bad documents, and their number."""
     docs = _labelled(spark, data_dir, "polar_reviews")
     tf = X.term_frequencies(docs, ["_id", "label"])
-    m = docs.count()
+    m = labelled_documents(read_named(spark, data_dir, "polar_reviews")).count()
     idf = X.fit_idf(tf, m)
     return X.apply_idf(tf, idf, m).select("_id", "label", "bucket", "tf", "weight"), m
 
@@ -126,17 +127,19 @@ def featurize(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurized(spark, data_dir)[0]
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled good/bad documents with their sparse TF-IDF vector ``features``."""
+def feature_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    """Labelled good/bad documents with their sparse TF-IDF vector ``features``, and the
+    buckets that occur in them."""
     docs = _labelled(spark, data_dir, "polar_reviews")
     text = PipelineModel(text_stages())
     tf = text.transform(docs)
-    return IDF(inputCol="tf", outputCol="features").fit(tf).transform(tf)
+    idf = IDF(inputCol="tf", outputCol="features").fit(tf)
+    return idf.transform(tf), [bucket for bucket, n in enumerate(idf.docFreq) if n]
 
 
 def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and sparse feature vector (indices ascending, weights) of each document."""
-    return X.labeled_examples(feature_vectors(spark, data_dir))
+    return X.labeled_examples(feature_vectors(spark, data_dir)[0])
 
 
 def index_features(spark: SparkSession, data_dir: str, max_categories: int = 2) -> DataFrame:
@@ -148,8 +151,8 @@ def index_features(spark: SparkSession, data_dir: str, max_categories: int = 2)
 
 def chi_square_select(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Chi-square score of every used slot against the label; the k best are selected."""
-    vec = feature_vectors(spark, data_dir)
-    present = X.term_frequencies(_labelled(spark, data_dir, "polar_reviews"), ["_id"]).select("bucket").distinct()
+    vec, used = feature_vectors(spark, data_dir)
+    present = spark.createDataFrame([(bucket,) for bucket in used], "bucket int")
     scores = X.chi_square_scores(vec).join(small_side(present, X.NUM_FEATURES), "bucket")
     best = [F.col("p_value").asc(), F.col("statistic").desc(), F.col("bucket").asc()]
     return X.mark_best(scores, k, best).select("bucket", "statistic", "dof", "p_value", "selected")

@@ -231,9 +231,6 @@ def train_indexed_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("_id", "label", "side", "predicted_label")
 
 
-METRICS_SCHEMA = "n long, accuracy double, test_error double, weighted_precision double, auc double"
-
-
 def group_split_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good/bad Naive Bayes test metrics on the id-hash split and on the group-aware split,
     where no review or text occurs on both sides: the gap is the part of the test score
@@ -245,7 +242,7 @@ def group_split_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind, sides in splits.items():
         with T.kept(sides) as sides:
             T.train_naive_bayes(spark, collection, f"{base}/{kind}/model", f"{base}/{kind}/metrics", docs=sides)
-        reports.append(spark.read.schema(METRICS_SCHEMA).json(f"{base}/{kind}/metrics").select(F.lit(kind).alias("split"), "*"))
+        reports.append(spark.read.schema(T.METRICS_SCHEMA).json(f"{base}/{kind}/metrics").select(F.lit(kind).alias("split"), "*"))
     return reports[0].unionByName(reports[1]).select(
         "split", F.col("n").alias("n_test"), "accuracy", "weighted_precision", "auc"
     )

@@ -98,14 +98,6 @@ def _score_counts(pred: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _class_totals(pred: DataFrame, label: str) -> tuple[int, int]:
-    row = pred.agg(
-        F.sum((F.col(label) == 1.0).cast("long")).alias("p"),
-        F.sum((F.col(label) == 0.0).cast("long")).alias("n"),
-    ).first()
-    return int(row["p"] or 0), int(row["n"] or 0)
-
-
 def _auc_from_groups(groups: DataFrame, order_col: str) -> DataFrame:
     """Area under the ROC curve from tie groups (``pos``, ``neg``) in ascending score
     order: each positive beats the negatives of lower groups and ties half of its own."""
@@ -132,9 +124,10 @@ def roc_auc(pred: DataFrame, label: str = "label", score: str = "score") -> Data
 def roc_curve(pred: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One row per distinct score t: positives and negatives scoring at least t, and their
     rates."""
-    n_pos, n_neg = _class_totals(pred.where(F.col(score).isNotNull()), label)
     groups = _score_counts(pred, label, score)
     cum = running_totals(groups, [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
+    # The totals come from the ranges that running_totals has stored, not from new scores.
+    n_pos, n_neg = cum.agg(F.max("tp"), F.max("fp")).first()
     return cum.select(
         F.col("score").alias("threshold"),
         F.col("tp").cast("long"),

@@ -69,8 +69,8 @@ def _heavy_hitters(capacity: int):
 
     Each Arrow batch is counted with pandas and added to the summary (a pandas Series
     indexed by word, so every step is vectorised); when more than ``capacity`` words
-    remain, the (capacity+1)-th largest count is subtracted from all and non-positive
-    counters are dropped. Every count is then an underestimate by at most
+    remain, the (capacity+1)-th largest count is subtracted from the ``capacity`` largest
+    and the other counters are dropped. Every count is then an underestimate by at most
     (rows seen) / (capacity + 1).
     """
 
@@ -79,8 +79,8 @@ def _heavy_hitters(capacity: int):
         for batch in batches:
             summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
             if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                largest = summary.nlargest(capacity + 1)
+                summary = largest.iloc[:-1] - largest.iloc[-1]
         if len(summary):
             yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
 
@@ -105,6 +105,7 @@ def approx_vocabulary_size(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
     Each task keeps one sketch of 2^lg_config_k registers per count (relative standard
     error about 1.04 / 2^(lg_config_k / 2), 0.4% by default) and only sketches are merged.
     Repeated documents cannot change a distinct count, so no deduplication is needed.
+    Sketches pass over empty strings, so every value is counted with a character before it.
     """
     both = df.select(
         F.explode(
@@ -114,8 +115,8 @@ def approx_vocabulary_size(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
             )
         ).alias("e")
     )
-    words = F.hll_sketch_agg(F.when(F.col("e.kind") == "w", F.col("e.v")), lg_config_k)
-    toks = F.hll_sketch_agg(F.when(F.col("e.kind") == "t", F.col("e.v")), lg_config_k)
+    words = F.hll_sketch_agg(F.when(F.col("e.kind") == "w", F.concat(F.lit("="), F.col("e.v"))), lg_config_k)
+    toks = F.hll_sketch_agg(F.when(F.col("e.kind") == "t", F.concat(F.lit("="), F.col("e.v"))), lg_config_k)
     return both.agg(
         F.hll_sketch_estimate(words).cast("double").alias("n_words_est"),
         F.hll_sketch_estimate(toks).cast("double").alias("n_tokens_est"),

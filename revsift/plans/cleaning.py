@@ -16,7 +16,7 @@ CLEAN_COLUMNS = ["_id", "comment_id", "sku_id", "words", "label", "created_at",
 
 def load_labelled(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     clean_dir: str,
     quarantine_dir: str,
     labels: tuple[float, ...] = (0.0, 1.0),

@@ -141,27 +141,7 @@ class FeatureCache:
         self.tf.unpersist()
 
 
-# Input partitions up to which Naive Bayes is fitted by the estimator directly.
-DIRECT_FIT_PARTITIONS = 512
-
-
-def fit_naive_bayes(classifier: NaiveBayes, data: DataFrame, width: int, direct_partitions: int | None = None):
-    """Fit multinomial Naive Bayes on ``data``, choosing the plan by its partition count.
-
-    The estimator sums feature vectors per class with a partial sum per input partition,
-    and one task per class merges them: with ``width`` doubles per partial sum that task
-    reads partitions x width x 8 bytes, which is fine for a few hundred partitions. Beyond
-    ``direct_partitions`` (default :data:`DIRECT_FIT_PARTITIONS`) the sums are
-    pre-aggregated by (class, slot) first (:func:`fit_naive_bayes_on_class_means`). Both
-    give the same model.
-    """
-    limit = DIRECT_FIT_PARTITIONS if direct_partitions is None else direct_partitions
-    if data.rdd.getNumPartitions() <= limit:
-        return classifier.fit(data)
-    return fit_naive_bayes_on_class_means(classifier, data, width)
-
-
-def fit_naive_bayes_on_class_means(classifier: NaiveBayes, data: DataFrame, width: int):
+def fit_naive_bayes(classifier: NaiveBayes, data: DataFrame, width: int):
     """Fit multinomial Naive Bayes from one weighted row per class.
 
     The model depends on the rows only through each class's row count and summed feature

@@ -33,16 +33,16 @@ def model_columns(model, df: DataFrame) -> DataFrame:
 
 
 def validate_model(
-    spark: SparkSession, model_dir: str, holdout: str, predictions_dir: str | None = None
+    spark: SparkSession, model_dir: str, holdout: str | DataFrame, predictions_dir: str | None = None
 ) -> DataFrame:
     """Apply the saved model, unchanged, to the labelled documents of ``holdout``; with
     ``predictions_dir`` the scored rows are written there and read back."""
     model = load_model(model_dir)
     docs = labelled_documents(read_collection(spark, holdout), "words").select("_id", "words", "label")
-    return settle(spark, model_columns(model, scored(model, docs)), predictions_dir)
+    return settle(spark, model_columns(model, scored(model, docs)).drop("words"), predictions_dir)
 
 
-def pending_documents(spark: SparkSession, collection: str) -> DataFrame:
+def pending_documents(spark: SparkSession, collection: str | DataFrame) -> DataFrame:
     """Distinct documents to score; their stored label is ignored."""
     return distinct_documents(read_collection(spark, collection), "comment_id", "sku_id", "words", "created_at", "crawled_at")
 
@@ -52,7 +52,7 @@ def score_documents(model, docs: DataFrame) -> DataFrame:
 
 
 def score_pending(
-    spark: SparkSession, model_dir: str, collection: str, output_table: str
+    spark: SparkSession, model_dir: str, collection: str | DataFrame, output_table: str
 ) -> DataFrame:
     """Score every distinct document of ``collection`` with the saved model and store the
     predictions in ``output_table``, replacing the previous run. Returns the stored table."""
@@ -66,7 +66,7 @@ def score_pending(
     return spark.read.parquet(output_table)
 
 
-def score_batch_idf(spark: SparkSession, model_dir: str, collection: str) -> DataFrame:
+def score_batch_idf(spark: SparkSession, model_dir: str, collection: str | DataFrame) -> DataFrame:
     """Score with the saved classifier but an idf refitted on the scoring batch itself."""
     model = load_model(model_dir)
     docs = pending_documents(spark, collection)

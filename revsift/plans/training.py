@@ -29,7 +29,7 @@ BINARY_LABELS = [0.0, 1.0]
 
 
 def labelled_split(
-    spark: SparkSession, collection: str, train_share: float = 0.7, seed: int = 42
+    spark: SparkSession, collection: str | DataFrame, train_share: float = 0.7, seed: int = 42
 ) -> DataFrame:
     """Distinct labelled documents of ``collection`` with their ``side``."""
     docs = labelled_documents(read_collection(spark, collection), "words")
@@ -37,7 +37,7 @@ def labelled_split(
 
 
 def grouped_split(
-    spark: SparkSession, collection: str, train_share: float = 0.7, seed: int = 42
+    spark: SparkSession, collection: str | DataFrame, train_share: float = 0.7, seed: int = 42
 ) -> DataFrame:
     """Distinct labelled documents of ``collection`` with a ``side`` that every document
     linked to them by shop review id or token sequence shares (no text on both sides)."""
@@ -125,14 +125,20 @@ def settle(spark: SparkSession, out: DataFrame, path: str | None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+METRICS_SCHEMA = "n long, accuracy double, test_error double, weighted_precision double, auc double"
+
+
 def write_metrics(spark: SparkSession, metrics: dict, path: str | None) -> None:
+    """Write one JSON row; a metric that the test side leaves undefined (no rows, or a
+    single class for the area under the curve) is null."""
     if path:
-        spark.createDataFrame([metrics]).coalesce(1).write.mode("overwrite").json(path)
+        row = spark.createDataFrame([metrics], METRICS_SCHEMA).select(*metrics)
+        row.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def train_naive_bayes(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     model_dir: str,
     metrics_dir: str | None = None,
     *,
@@ -166,7 +172,7 @@ def train_naive_bayes(
         train = docs.where(F.col("side") == "train")
         model = M.fit_model(train, M.naive_bayes(smoothing), select_k=select_k, num_features=num_features)
         save_model(model, model_dir)
-        out = settle(spark, scored(model, docs), predictions_dir)
+        out = settle(spark, scored(model, docs).drop("words"), predictions_dir)
         test = binary_columns(out.where(F.col("side") == "test"))
         binary = set(M.decoded_labels(model)) <= set(BINARY_LABELS)
         metrics = evaluation(test, with_auc=binary)
@@ -176,7 +182,7 @@ def train_naive_bayes(
 
 def save_naive_bayes(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     model_dir: str,
     *,
     smoothing: float = 1.0,
@@ -195,7 +201,7 @@ def save_naive_bayes(
 
 def save_linear_svm(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     model_dir: str,
     *,
     max_iter: int = 5,
@@ -214,7 +220,7 @@ def save_linear_svm(
 
 def train_linear_svm(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     model_dir: str | None,
     metrics_dir: str | None = None,
     *,
@@ -236,7 +242,7 @@ def train_linear_svm(
         model = M.fit_model(train, M.linear_svm(max_iter, reg_param), labels=BINARY_LABELS, num_features=num_features)
         if model_dir:
             save_model(model, model_dir)
-        out = settle(spark, svm_columns(scored(model, docs)), predictions_dir)
+        out = settle(spark, svm_columns(scored(model, docs)).drop("words"), predictions_dir)
         metrics = evaluation(out.where(F.col("side") == "test"), with_auc=False)
     write_metrics(spark, metrics, metrics_dir)
     return out
@@ -252,7 +258,7 @@ def svm_columns(df: DataFrame) -> DataFrame:
 
 def sweep_linear_svm(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     settings: list[tuple[int, float]] = ((5, 0.1), (10, 0.1), (10, 0.01)),
     *,
     num_features: int = M.NUM_FEATURES,
@@ -278,7 +284,7 @@ def sweep_linear_svm(
 
 def sweep_naive_bayes_smoothing(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     smoothings: tuple[float, ...] = (0.1, 0.5, 1.0, 2.0, 5.0),
     *,
     num_features: int = M.NUM_FEATURES,
@@ -305,7 +311,7 @@ def sweep_naive_bayes_smoothing(
 
 def train_decision_tree(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     metrics_dir: str | None = None,
     *,
     max_bins: int = 2,
@@ -321,7 +327,7 @@ def train_decision_tree(
     with kept(docs) as docs:
         train = docs.where(F.col("side") == "train")
         model = M.fit_model(train, M.decision_tree(max_bins, max_depth, seed), num_features=num_features)
-        out = settle(spark, scored(model, docs), predictions_dir)
+        out = settle(spark, scored(model, docs).drop("words"), predictions_dir)
         metrics = evaluation(out.where(F.col("side") == "test"), with_auc=False)
     write_metrics(spark, metrics, metrics_dir)
     return model, out
@@ -329,7 +335,7 @@ def train_decision_tree(
 
 def train_indexed_tree(
     spark: SparkSession,
-    collection: str,
+    collection: str | DataFrame,
     metrics_dir: str | None = None,
     *,
     max_categories: int = 2,
@@ -343,28 +349,28 @@ def train_indexed_tree(
     """A tree over indexed labels (most frequent first) and categorical slots: slots with
     at most ``max_categories`` training values become categories, values unseen in training
     are kept as an extra category, and predictions are decoded to the original labels."""
-    docs = labelled_split(spark, collection, train_share, 42).persist(StorageLevel.MEMORY_AND_DISK)
-    train = docs.where(F.col("side") == "train")
-    text = PipelineModel(M.text_stages(num_features))
-    tf = text.transform(train).persist()
-    try:
-        idf = IDF(inputCol="tf", outputCol="features").fit(tf)
-        feats = idf.transform(tf)
-        indexer = StringIndexer(
-            inputCol="label", outputCol=M.LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="keep"
-        ).fit(feats)
-        feats = indexer.transform(feats)
-        slots = VectorIndexer(
-            inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
-        ).fit(feats)
-        tree = M.decision_tree(max_bins, max_depth, seed).setFeaturesCol("indexed").fit(slots.transform(feats))
-    finally:
-        tf.unpersist()
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=indexer.labelsArray[0])
-    cast = SQLTransformer(statement="SELECT *, CAST(predicted_text AS DOUBLE) AS predicted_label FROM __THIS__")
-    model = PipelineModel(list(text.stages) + [idf, slots, tree, decode, cast])
-    out = settle(spark, model.transform(docs).select(*docs.columns, F.col("predicted_label")), predictions_dir)
-    metrics = evaluation(out.withColumnRenamed("predicted_label", "prediction").where(F.col("side") == "test"), with_auc=False)
-    docs.unpersist()
+    with kept(labelled_split(spark, collection, train_share, 42)) as docs:
+        train = docs.where(F.col("side") == "train")
+        text = PipelineModel(M.text_stages(num_features))
+        tf = text.transform(train).persist()
+        try:
+            idf = IDF(inputCol="tf", outputCol="features").fit(tf)
+            feats = idf.transform(tf)
+            indexer = StringIndexer(
+                inputCol="label", outputCol=M.LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="keep"
+            ).fit(feats)
+            feats = indexer.transform(feats)
+            slots = VectorIndexer(
+                inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
+            ).fit(feats)
+            tree = M.decision_tree(max_bins, max_depth, seed).setFeaturesCol("indexed").fit(slots.transform(feats))
+        finally:
+            tf.unpersist()
+        decode = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=indexer.labelsArray[0])
+        cast = SQLTransformer(statement="SELECT *, CAST(predicted_text AS DOUBLE) AS predicted_label FROM __THIS__")
+        model = PipelineModel(list(text.stages) + [idf, slots, tree, decode, cast])
+        columns = [c for c in docs.columns if c != "words"]
+        out = settle(spark, model.transform(docs).select(*columns, F.col("predicted_label")), predictions_dir)
+        metrics = evaluation(out.withColumnRenamed("predicted_label", "prediction").where(F.col("side") == "test"), with_auc=False)
     write_metrics(spark, metrics, metrics_dir)
     return out

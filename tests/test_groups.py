@@ -101,3 +101,21 @@ def test_hot_keys_take_the_broadcast_path(spark):
     # With a threshold of one link, every shared key is hot; the groups must not change.
     got = {r["_id"]: r["group"] for r in linked_groups(sharing_keys(df), hot_links=1).collect()}
     assert got == brute_force_groups(DOCS)
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    """A chain of 1,000 documents in shuffled order, each linked to the next by a shared key."""
+    import random
+
+    from revsift.operators.groups import linked_groups
+
+    names = [f"{i:04d}" for i in range(1000)]
+    random.Random(1).shuffle(names)
+    links = [(name, key) for i, name in enumerate(names) for key in (i, i + 1)]
+    rounds = []
+    kind = type(spark.range(1))
+    original = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **k: rounds.append(1) or original(self, *a, **k))
+    got = linked_groups(spark.createDataFrame(links, "_id string, key long")).collect()
+    assert {r["group"] for r in got} == {"0000"} and len(got) == 1000
+    assert len(rounds) < 2 * 25

@@ -39,11 +39,3 @@ CASES = [
 def test_matches_reference_sql(spark, sf_mid, duck_mid, job, sql):
     assert_same_rows(job(spark, sf_mid), duck_mid.sql(sql).fetchall(), digits=6)
 
-
-@pytest.mark.parametrize("job,sql", CASES[:2] + [CASES[13]], ids=lambda c: getattr(c, "__name__", "sql"))
-def test_pooled_fit_matches_reference_sql(spark, sf_mid, duck_mid, job, sql, monkeypatch):
-    """The same reports with Naive Bayes fitted from per-class sums, as on many partitions."""
-    from revsift.plans import models as M
-
-    monkeypatch.setattr(M, "DIRECT_FIT_PARTITIONS", 0)
-    assert_same_rows(job(spark, sf_mid), duck_mid.sql(sql).fetchall(), digits=6)
