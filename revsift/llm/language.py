@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsift.llm.shingles import text_bytes
+from revsift.operators.joins import small_side
 from revsift.operators.ranking import top_k_per_group
 
 WINDOW = 256
@@ -145,7 +146,12 @@ def train_network(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork | No
     place = F.pmod(spread, F.greatest(F.length(text) - WINDOW // 2, F.lit(1))).cast("int") + 1
     rows = labelled.where(F.col("lang").isNotNull() & F.rlike(text, F.lit(r"\p{L}")))
     rows = rows.select(F.col("lang").cast("string").alias("lang"), spread.alias("spread"), F.substring(text, place, F.lit(WINDOW)).alias("text"))
-    chosen = top_k_per_group(rows, ["lang"], [F.col("spread"), F.col("text")], sample).orderBy("lang", "rank").toPandas()
+    # Of a language with many documents, only those with low hashes are worth shuffling.
+    counts = labelled.groupBy(F.col("lang").cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("documents"))
+    low = F.pmod(F.col("spread"), F.lit(1 << 30)) * F.col("documents") < 4 * sample * (1 << 30)
+    order = F.pmod(F.col("spread"), F.lit(1 << 30))
+    rows = rows.join(small_side(counts, counts.count()), "lang").where(low)
+    chosen = top_k_per_group(rows, ["lang"], [order, F.col("spread"), F.col("text")], sample).orderBy("lang", "rank").toPandas()
     if chosen.empty:
         return None
     languages = sorted(chosen["lang"].unique())
