@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsift.llm.shingles import slices
+
 # How byte-level tokenizers cut texts into words. Words of letters, the most frequent, are
 # tried first; no other alternative starts like them.
 WORDS = (
@@ -26,7 +28,7 @@ WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 
 
 def byte_letters() -> list[str]:
@@ -154,7 +156,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str) -> D
     tokenizer = _shared(spark, vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = pa.array((tokenizer.value.encode(t.as_py()) for t in batch.column("text")), pa.list_(pa.int32()))
             yield pa.record_batch([batch.column("doc_id"), ids], names=["doc_id", "token_ids"])
 
@@ -182,7 +184,7 @@ def round_trip_report(spark: SparkSession, docs: DataFrame, vocabulary: str) ->
 
     def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = tokenizer.value
-        for batch in batches:
+        for batch in slices(batches):
             counts, ids_digests, text_digests = [], [], []
             for text in batch.column("text"):
                 ids = pairs.encode(text.as_py())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revsift.llm.shingles import text_bytes
+from revsift.llm.shingles import slices, text_bytes
 from revsift.operators.joins import small_side
 from revsift.operators.ranking import top_k_per_group
 
@@ -175,7 +175,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             document, starts, lengths = cut_windows(data, offsets)
             totals = np.zeros((batch.num_rows, len(shared.value.languages)))

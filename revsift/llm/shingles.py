@@ -3,19 +3,22 @@
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased. All words of an
 Arrow batch are hashed together with numpy: a running sum of byte codes times powers of an
 odd base gives the hash of any byte span by one subtraction and one multiplication
-(arithmetic modulo 2**64). Batches are worked through in blocks of about a megabyte, so
-memory does not depend on the length of a text.
+(arithmetic modulo 2**64). Batches are worked through in small blocks, so that temporary
+arrays do not depend on the length of a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+# Text that Python workers turn into results at a time.
+SLICE_BYTES = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -29,20 +32,27 @@ def _byte_codes() -> np.ndarray:
 
 _CODES = _byte_codes()
 _WEIGHTS = np.random.default_rng(21).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+@lru_cache(maxsize=1)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, for ``length`` positions."""
-    size = 1 << max(12, int(length - 1).bit_length())
-    if size not in _POWERS:
-        inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        up, down = np.full(size, _BASE), np.full(size, inverse)
-        up[0] = down[0] = 1
-        if len(_POWERS) > 4:
-            _POWERS.clear()
-        _POWERS[size] = (np.multiply.accumulate(up), np.multiply.accumulate(down))
-    return _POWERS[size]
+    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
+    up, down = np.full(length, _BASE), np.full(length, inverse)
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` holds about ``SLICE_BYTES`` or is one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+        done = 0
+        while done < len(ends):
+            before = int(ends[done - 1]) if done else 0
+            stop = max(done + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(done, stop - done)
+            done = stop
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,7 +75,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    up, down = _powers(len(data))
+    up, down = _powers(max(len(data), BLOCK_BYTES))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])

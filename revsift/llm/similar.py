@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revsift.llm.shingles import shingle_sets
+from revsift.llm.shingles import shingle_sets, slices
 from revsift.llm.staging import Staging
 from revsift.operators.groups import linked_groups
 from revsift.operators.joins import small_side
@@ -46,17 +46,21 @@ TILE_ROWS = 1024
 _PROFILE = "doc_id long, n_shingles long, digest binary, signature binary, keys array<long>"
 
 
+def _digest(values: np.ndarray) -> bytes:
+    return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
+
+
 def _count_common(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        distinct = {s.tobytes(): s for s in shingle_sets(batch.column("text"), words) if len(s)}
+        distinct = {_digest(s): s for s in shingle_sets(batch.column("text"), words) if len(s)}
         if not distinct:
             continue
-        values, seen = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
-        often = seen >= 4
-        yield pa.record_batch(
-            [pa.array(values[often].view(np.int64)), pa.array(seen[often].astype(np.int64))],
-            names=["shingle", "seen"],
-        )
+        every = np.concatenate(list(distinct.values()))
+        distinct.clear()
+        every.sort()
+        often = np.unique(every[3:][every[3:] == every[:-3]])
+        seen = np.searchsorted(every, often, "right") - np.searchsorted(every, often)
+        yield pa.record_batch([pa.array(often.view(np.int64)), pa.array(seen)], names=["shingle", "seen"])
 
 
 def common_shingles(docs: DataFrame, words: int = WORDS, size: int = COMMON_SHINGLES) -> np.ndarray:
@@ -108,12 +112,12 @@ def _profiles(
     batches: Iterator[pa.RecordBatch], common: Broadcast, words: int, percent: int
 ) -> Iterator[pa.RecordBatch]:
     last = common.value
-    for batch in batches:
+    for batch in slices(batches):
         sizes, digests, signatures, keys = [], [], [], []
         for values in shingle_sets(batch.column("text"), words):
             n = len(values)
             sizes.append(n)
-            digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
+            digests.append(_digest(values))
             signatures.append(signature(values) if n else b"")
             if len(last) and n:
                 at = np.minimum(np.searchsorted(last, values), len(last) - 1)
@@ -144,7 +148,7 @@ def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
         yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
