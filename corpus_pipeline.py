@@ -1,7 +1,8 @@
 """From raw documents to training tokens.
 
 Each stage takes the documents that the one before it kept, and its result is stored before
-the next one reads it:
+the next one reads it. Decisions go by ``doc_id``: rows without one pass through all stages
+once, and rows that share one stay or go together.
 
 1. language: documents in no known language go
 2. exact copies: one of each group of equal texts stays
@@ -25,34 +26,39 @@ from revsift.llm.staging import Staging
 from revsift.operators.joins import small_side
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``; few ids are broadcast, so that texts stay put."""
-    kept = Staging(docs.sparkSession, "kept-documents").keep(kept.select("doc_id"), "ids")
-    return docs.join(small_side(kept, kept.count()), "doc_id", "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the ids in ``dropped``. Stages drop far fewer documents than they
+    keep, so these ids are the side to move, and texts stay put."""
+    dropped = Staging(docs.sparkSession, "dropped-documents").keep(dropped.select("doc_id"), "ids")
+    return docs.join(small_side(dropped, dropped.count()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents are in."""
     predicted = predict_language(docs, train_network(docs.where(~held_out())))
-    return _only(docs, predicted.where(F.col("lang_pred") != UNKNOWN))
+    return _without(docs, predicted.where(F.col("lang_pred") == UNKNOWN))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the longest as written."""
-    return _only(docs, exact_copies(spark, docs).where("kept"))
+    return _without(docs, exact_copies(spark, docs).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    return _only(docs, similar_groups(spark, docs).where("doc_id = component_id"))
+    return _without(docs, similar_groups(spark, docs).where("doc_id != component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; repeats are rows of their own."""
-    mix = mix_sources(spark, docs).where("copies > 0").select("doc_id", "copies")
-    mix = Staging(spark, "copies-taken").keep(mix, "copies")
-    repeated = docs.join(small_side(mix, mix.count()), "doc_id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Documents as often as the mix of sources takes them; repeats are rows of their own.
+
+    Rows that share an id are all taken as often as the one that the mix takes most.
+    """
+    mix = mix_sources(spark, docs).groupBy("doc_id").agg(F.max("copies").alias("times")).where("times != 1")
+    mix = Staging(spark, "copies-taken").keep(mix.withColumnRenamed("doc_id", "mixed_id"), "copies")
+    taken = docs.join(small_side(mix, mix.count()), F.col("doc_id") == F.col("mixed_id"), "left")
+    times = F.coalesce("times", F.lit(1))
+    return taken.where(times > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

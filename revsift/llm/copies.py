@@ -45,9 +45,10 @@ def exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """For every document the copy that stays: ``doc_id``, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256`` of the text without white space.
 
-    ``docs`` has a unique, non-null ``doc_id`` and ``text``; other columns are ignored. Of
-    equal texts, the one with most characters (white space included) stays, then the one
-    with the smallest id. Null, empty and blank texts are all equal to each other. An empty
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Of equal texts, the one
+    with most characters (white space included) stays, then the one with the smallest id; a
+    row without an id comes after all others. Rows that are repeated with their id are
+    returned each. Null, empty and blank texts are all equal to each other. An empty
     table gives an empty result.
     """
     staging = Staging(spark, "exact-copies")
@@ -73,7 +74,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("group_size"), (-best["id"]).alias("keep_id")
     )
     return named.join(groups, ["recipe", "places"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 

@@ -76,7 +76,8 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
 def find_secrets(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``doc_id``, ``certain`` and ``linked`` findings (kind, start, end) of every document.
 
-    ``docs`` has a unique, non-null ``doc_id`` and ``text``; other columns are ignored.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Rows without an id get
+    no ``linked`` findings, and rows that share an id are taken for one text there.
     Positions count code points and the end is exclusive. ``certain`` holds assignments of
     at least 12 characters, access identifiers and hexadecimal runs; ``linked`` holds weak
     candidates whose complementary parts stand within ``scope`` characters. A null or empty

@@ -131,8 +131,8 @@ def mix_sources(
     """How often to take each document: ``doc_id``, ``size`` in words, ``source_size``,
     ``target`` of its source, ``copies`` and ``taken`` words (copies times size).
 
-    ``docs`` has a unique, non-null ``doc_id``, ``text`` and ``source``; other columns are
-    ignored. Sources in order of their code points, null last, weigh ``weights`` in turn and
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored; rows that
+    repeat an id or have none are documents of their own. Sources in order of their code points, null last, weigh ``weights`` in turn and
     divide ``share`` of all words; no document is taken more than ``cap`` times. Documents
     without words (null, empty or blank texts) are taken once. Which documents of equal size
     get an extra copy depends on a hash of their ids, so reruns agree.

@@ -148,26 +148,28 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
 
 def _in_order(docs: DataFrame) -> DataFrame:
     """``docs`` in partitions of consecutive ids, each followed by the first document of the
-    next (``ahead``), so that every document stands right before its successor."""
+    next (``ahead``), so that every document stands right before its successor. Rows
+    without an id come first; rows with equal ids are in order of their texts."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = docs.withColumn("place", F.col("doc_id").cast("double"))
     cuts = keyed.approxQuantile("place", [k / n for k in range(1, n)], 1 / (4 * n)) if n > 1 else []
     splits = [-float("inf"), *sorted({0.0, *(cuts or [])}), float("inf")]
+    keyed = keyed.withColumn("place", F.coalesce("place", F.lit(-float("inf"))))
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(keyed)
     ranged = ranged.withColumn("range", F.col("range").cast("int")).drop("place")
-    firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id")).orderBy("range").collect()
-    before = [(row["doc_id"], firsts[k - 1]["range"]) for k, row in enumerate(firsts)]
-    lookahead = docs.sparkSession.createDataFrame(before, "doc_id long, before int")
+    firsts = ranged.groupBy("range").agg(F.min(F.struct("doc_id")).alias("first")).orderBy("range").collect()
+    before = [(row["first"]["doc_id"], firsts[k - 1]["range"]) for k, row in enumerate(firsts)]
+    lookahead = docs.sparkSession.createDataFrame(before, "first long, before int")
     targets = F.array(
         F.struct(F.col("range"), F.lit(False).alias("ahead")),
         F.struct(F.col("before").alias("range"), F.lit(True).alias("ahead")),
     )
     return (
-        ranged.join(small_side(lookahead, len(splits)), "doc_id", "left")
+        ranged.join(small_side(lookahead, len(splits)), F.col("doc_id").eqNullSafe(F.col("first")), "left")
         .select("doc_id", "text", F.inline(targets))
         .where(F.col("range").isNotNull())
         .repartitionById(len(splits) - 1, "range")
-        .sortWithinPartitions("ahead", "doc_id")
+        .sortWithinPartitions("ahead", "doc_id", "text")
     )
 
 
@@ -182,7 +184,8 @@ def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     previous = None
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        columns = batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("ahead").to_pylist()
+        for doc_id, text, ahead in zip(*columns, strict=True):
             text = text.as_py() or ""
             hashes = PrefixHashes(text)
             own = fingerprint(hashes)
@@ -196,6 +199,10 @@ def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     last_id, last.length, digest, str(last), str(edited), likeness(last, edited),
                     likeness(last, own), common_extension(last_hashes, 0, hashes, 0),
                 ))
+            if ahead:
+                # Rows ahead only complete the last row before them.
+                previous = None
+                break
             previous = (doc_id, text, hashes, own)
         columns = zip(*rows, strict=True) if rows else [[] for _ in names]
         kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int64()]
@@ -205,8 +212,9 @@ def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fingerprint_report(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and an edited version of it, and compare.
 
-    ``docs`` has a unique, non-null ``doc_id`` (whole number) and ``text``; other columns are
-    ignored; a null text counts as empty. The edited text has its last quarter replaced by
+    ``docs`` has ``doc_id`` (whole number) and ``text``; other columns are ignored; a null
+    text counts as empty. Rows without an id come first, and rows that share an id follow
+    each other in order of their texts. The edited text has its last quarter replaced by
     as many characters from the start of the document with the next id (after the last, the
     first). ``near_edited`` and ``near_next`` compare the fingerprint with that of the edited
     text and of the next document, from 0 to 1; two empty texts are alike.
@@ -214,4 +222,4 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     their start. Equal texts have equal fingerprints. An empty table gives an empty result.
     """
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return _in_order(plain).select("doc_id", "text").mapInArrow(_reports, _REPORT)
+    return _in_order(plain).select("doc_id", "text", "ahead").mapInArrow(_reports, _REPORT)

@@ -316,8 +316,9 @@ def similar_groups(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
-    ``docs`` has a unique, non-null ``doc_id`` (whole number) and ``text``; other columns
-    are ignored. Two documents link when their sets of ``words``-word shingles overlap by at
+    ``docs`` has ``doc_id`` (whole number) and ``text``; other columns are ignored. Rows
+    that are repeated with their id are returned each; a row without an id can join a group
+    of equal texts but has no other links. Two documents link when their sets of ``words``-word shingles overlap by at
     least ``percent`` of their union; ``component_id`` is the smallest id that links lead to.
     A null, empty or blank text has no shingles and links with nothing; a text shorter than
     ``words`` words has its whole word sequence as its one shingle. Repeated texts share a
