@@ -1,8 +1,8 @@
 """From raw documents to training tokens.
 
 Each stage takes the documents that the one before it kept, and its result is stored before
-the next one reads it. Decisions go by ``doc_id``: rows without one pass through all stages
-once, and rows that share one stay or go together.
+the next one reads it. Every row is a document of its own, also when it has no ``doc_id`` or
+shares one with others: it is judged by its text alone.
 
 1. language: documents in no known language go
 2. exact copies: one of each group of equal texts stays
@@ -26,39 +26,65 @@ from revsift.llm.staging import Staging
 from revsift.operators.joins import small_side
 
 
+# Tells rows apart within a stage.
+ROW = "_row"
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, in order of ``doc_id``, nulls last.
+
+    Ids that are unique whole numbers serve as they are. Otherwise the rows are stored with
+    new numbers, so that every later read sees the same ones.
+    """
+    number = F.col("doc_id").cast("long")
+    rows = docs.groupBy(number.alias(ROW)).agg(F.count(F.lit(1)).alias("rows"))
+    if rows.where(F.col(ROW).isNull() | (F.col("rows") > 1)).isEmpty():
+        return docs.withColumn(ROW, number)
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), ROW)
+    return Staging(docs.sparkSession, "numbered-rows").keep(ordered.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` as operators take them, with the row's number for an id."""
+    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``. Stages drop far fewer documents than they
-    keep, so these ids are the side to move, and texts stay put."""
-    dropped = Staging(docs.sparkSession, "dropped-documents").keep(dropped.select("doc_id"), "ids")
-    return docs.join(small_side(dropped, dropped.count()), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but for the rows whose numbers are in ``dropped``. Stages drop far fewer
+    documents than they keep, so these numbers are the side to move, and texts stay put."""
+    dropped = Staging(docs.sparkSession, "dropped-documents").keep(dropped.select(F.col("doc_id").alias(ROW)), "rows")
+    return docs.join(small_side(dropped, dropped.count()), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents are in."""
-    predicted = predict_language(docs, train_network(docs.where(~held_out())))
+    docs = _with_row(docs)
+    rows = _by_row(docs)
+    predicted = predict_language(rows, train_network(rows.where(~held_out())))
     return _without(docs, predicted.where(F.col("lang_pred") == UNKNOWN))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the longest as written."""
-    return _without(docs, exact_copies(spark, docs).where("not kept"))
+    docs = _with_row(docs)
+    return _without(docs, exact_copies(spark, _by_row(docs)).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    return _without(docs, similar_groups(spark, docs).where("doc_id != component_id"))
+    docs = _with_row(docs)
+    return _without(docs, similar_groups(spark, _by_row(docs)).where("doc_id != component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; repeats are rows of their own.
-
-    Rows that share an id are all taken as often as the one that the mix takes most.
-    """
-    mix = mix_sources(spark, docs).groupBy("doc_id").agg(F.max("copies").alias("times")).where("times != 1")
-    mix = Staging(spark, "copies-taken").keep(mix.withColumnRenamed("doc_id", "mixed_id"), "copies")
-    taken = docs.join(small_side(mix, mix.count()), F.col("doc_id") == F.col("mixed_id"), "left")
+    """Documents as often as the mix of sources takes them; repeats are rows of their own."""
+    columns, docs = docs.columns, _with_row(docs)
+    mix = mix_sources(spark, _by_row(docs)).where("copies != 1").select(F.col("doc_id").alias("mixed_row"), F.col("copies").alias("times"))
+    mix = Staging(spark, "copies-taken").keep(mix, "copies")
+    taken = docs.join(small_side(mix, mix.count()), F.col(ROW) == F.col("mixed_row"), "left")
     times = F.coalesce("times", F.lit(1))
-    return taken.where(times > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    return taken.where(times > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(*columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

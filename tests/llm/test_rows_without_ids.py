@@ -51,12 +51,32 @@ def test_pipeline_stages(spark):
     plain = [" ".join(words(rng, 60)) for _ in range(12)]
     near = plain[0] + " one more"
     docs = documents(spark, [*plain, plain[1] + "  ", near, None, "123"]).withColumn("lang", F.lit("en"))
-    docs = docs.union(docs.where("doc_id = 14").withColumn("doc_id", F.lit(None).cast("long")))
+    nameless = documents(spark, [plain[2], " ".join(words(rng, 60))]).withColumn("lang", F.lit("en"))
+    docs = docs.union(nameless.withColumn("doc_id", F.lit(None).cast("long")))
     folder = spark.conf.get("spark.checkpoint.dir")
-    for (_, stage), rows in zip(corpus_pipeline.STAGES, [15, 14, 13], strict=False):
+    for (_, stage), rows in zip(corpus_pipeline.STAGES, [16, 14, 13], strict=False):
         docs = stage(spark, docs, folder).cache()
         assert docs.count() == rows
     mixed = corpus_pipeline.mixed_sources(spark, docs, folder)
     assert mixed.columns == docs.columns and mixed.where("doc_id is null").count() == 1
     tokens = corpus_pipeline.token_ids(spark, mixed, folder)
     assert tokens.count() == mixed.count() and tokens.where("size(token_ids) = 0").isEmpty()
+
+
+def test_pipeline_judges_every_row_by_its_text(spark):
+    """Rows stored twice, clean texts that share an id with dropped ones, and rows without an id."""
+    import corpus_pipeline
+
+    rng = random.Random(14)
+    plain = [" ".join(words(rng, 60)) for _ in range(6)]
+    near = plain[0] + " one more"
+    docs = documents(spark, [*plain, near, "123"]).withColumn("lang", F.lit("en"))
+    shared = docs.withColumn("doc_id", F.lit(7).cast("long"))
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    folder = spark.conf.get("spark.checkpoint.dir")
+    rows = docs.union(docs).union(shared).union(nameless)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        rows = stage(spark, rows, folder).cache()
+    texts = [r["text"] for r in rows.collect()]
+    assert len(texts) == 6 and set(plain[1:]) < set(texts) and {plain[0], near} & set(texts)
+    assert rows.columns == docs.columns
