@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revsift.llm.byte_pairs import encode_documents
 from revsift.llm.copies import exact_copies
-from revsift.llm.language import UNKNOWN, held_out, predict_language, train_network
+from revsift.llm.language import UNKNOWN, has_letter, held_out, predict_language, train_network
 from revsift.llm.mixing import mix_sources
 from revsift.llm.queries import vocabulary_path
 from revsift.llm.similar import similar_groups
@@ -58,11 +58,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents are in."""
-    docs = _with_row(docs)
-    rows = _by_row(docs)
-    predicted = predict_language(rows, train_network(rows.where(~held_out())))
-    return _without(docs, predicted.where(F.col("lang_pred") == UNKNOWN))
+    """Documents in one of the languages that the labelled documents are in; when there are
+    none to learn from, all documents with a letter."""
+    numbered = _with_row(docs)
+    rows = _by_row(numbered)
+    network = train_network(rows.where(~held_out()))
+    if network is None:
+        return docs.where(has_letter(F.col("text")))
+    predicted = predict_language(rows, network)
+    return _without(numbered, predicted.where(F.col("lang_pred") == UNKNOWN))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

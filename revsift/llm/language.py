@@ -135,6 +135,10 @@ def window_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return np.where(places < lengths[:, None], _LOWER[rows], 0)
 
 
+def has_letter(text: Column) -> Column:
+    return F.rlike(text, F.lit(r"\p{L}"))
+
+
 def train_network(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
     """Train on rows of (doc_id, text, lang), or return None when there are none.
 
@@ -144,7 +148,7 @@ def train_network(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork | No
     text = F.col("text").cast("string")
     spread = F.xxhash64("doc_id")
     place = F.pmod(spread, F.greatest(F.length(text) - WINDOW // 2, F.lit(1))).cast("int") + 1
-    rows = labelled.where(F.col("lang").isNotNull() & F.rlike(text, F.lit(r"\p{L}")))
+    rows = labelled.where(F.col("lang").isNotNull() & has_letter(text))
     rows = rows.select(F.col("lang").cast("string").alias("lang"), spread.alias("spread"), F.substring(text, place, F.lit(WINDOW)).alias("text"))
     # Of a language with many documents, only those with low hashes are worth shuffling.
     counts = labelled.groupBy(F.col("lang").cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("documents"))
@@ -169,7 +173,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     ``und`` with score 0, as is everything when there was nothing to learn from.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.rlike(text, F.lit(r"\p{L}")).alias("letters"))
+    rows = docs.select("doc_id", text.alias("text"), has_letter(text).alias("letters"))
     if network is None:
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(network)

@@ -80,3 +80,11 @@ def test_pipeline_judges_every_row_by_its_text(spark):
     texts = [r["text"] for r in rows.collect()]
     assert len(texts) == 6 and set(plain[1:]) < set(texts) and {plain[0], near} & set(texts)
     assert rows.columns == docs.columns
+
+
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, ["one two", "été", None, "123", ""])
+    kept = corpus_pipeline.known_language(spark, docs, spark.conf.get("spark.checkpoint.dir"))
+    assert sorted(r["text"] for r in kept.collect()) == ["one two", "été"]
