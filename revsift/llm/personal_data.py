@@ -21,13 +21,35 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# Account numbers have a fixed length in each country; the words or numbers that follow one
+# are not part of it.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
+_ANY_ACCOUNT = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+IBAN = (
+    r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:"
+    + "|".join([*(_account(*item) for item in _IBAN_LENGTHS.items()), _ANY_ACCOUNT])
+    + r")(?![A-Za-z0-9])"
+)
 SHORT_CARD = r"(?<![0-9]|[0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,14}(?![\x20-]?[0-9])"
 LOCAL_PHONE = r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 SOCIAL_NUMBER = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 REPORT_FROM = 0.6
+# "call <number> but not <number>": what is said of the first does not hold for the second.
+_CONTRAST = r"(?i)[0-9]\P{L}*(?:but|aber|mais|pero)\P{L}+(?:not|nicht|pas|no)\P{L}*$"
 
 
 def passes_luhn(number: Column) -> Column:
@@ -62,8 +84,8 @@ def _octets_fit(address: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern, the share of certainty its form and checksum give, and words that, right
-    before a match, raise it by 0.3."""
+    """A pattern, the share of certainty its form and checksum give, and words that, within
+    40 characters of a match, raise it by 0.3."""
 
     name: str
     pattern: str
@@ -72,7 +94,8 @@ class Kind:
 
     def found(self, text: Column) -> Column:
         confirmed = F.filter(matches(text, self.name, self.pattern), lambda m: self.confirmed(m["value"]))
-        near = lambda m: F.rlike(m["before"], F.lit(rf"(?i)(?<!\pL)(?:{self.words})(?!\pL)"))
+        named = lambda context: F.rlike(context, F.lit(rf"(?i)(?<!\pL)(?:{self.words})(?!\pL)"))
+        near = lambda m: named(m["after"]) | (named(m["before"]) & ~F.rlike(m["before"], F.lit(_CONTRAST)))
         return F.transform(
             confirmed,
             lambda m: F.struct(
@@ -118,7 +141,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     is exclusive, and findings are ordered by kind as listed in ``KINDS``, then by start.
     Email addresses, IPv4 addresses, Luhn-valid card numbers and international phone numbers
     are always reported. The other kinds are reported when their score reaches 0.6 (which
-    takes a checksum over the whole number or a fitting word before it) and when they touch
+    takes a checksum over the whole number or a fitting word near it) and when they touch
     no finding of those four. A null or empty text has no findings; repeated rows are
     reported each.
     """

@@ -14,13 +14,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CONTEXT = 40
-_MATCH = "struct<kind:string,start:int,end:int,value:string,before:string>"
+_MATCH = "struct<kind:string,start:int,end:int,value:string,before:string,gap:string>"
+_FOUND = "struct<kind:string,start:int,end:int,value:string,before:string,after:string>"
+
+
+def _first(text: Column) -> Column:
+    return F.substring(text, 1, _CONTEXT)
+
+
+def _last(text: Column) -> Column:
+    return F.substring(text, -_CONTEXT, _CONTEXT)
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """All leftmost, non-overlapping matches of ``pattern``, in order: kind, start, end
-    (exclusive), the matched ``value`` and the up to 40 characters ``before`` it that no
-    other match covers."""
+    (exclusive), the matched ``value`` and the up to 40 characters of the text ``before``
+    and ``after`` it, other matches included."""
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
@@ -29,21 +38,38 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["value"])
+        before = _last(F.concat(state["before"], _last(part["gap"])))
         found = F.struct(
             F.lit(kind).alias("kind"),
             start.alias("start"),
             end.alias("end"),
             part["value"].alias("value"),
-            F.substring(part["gap"], -_CONTEXT, _CONTEXT).alias("before"),
+            before.alias("before"),
+            _first(part["gap"]).alias("gap"),
         ).cast(_MATCH)
         return F.struct(
             F.coalesce(end, start).alias("at"),
+            _last(F.concat(before, F.coalesce(_last(part["value"]), F.lit("")))).alias("before"),
+            _first(part["gap"]).alias("rest"),
             F.when(part["value"].isNull(), state["found"]).otherwise(F.array_append(state["found"], found)).alias("found"),
         )
 
-    empty = F.array().cast(f"array<{_MATCH}>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    located = F.aggregate(parts, start, step, lambda state: state["found"])
+    def step_back(state: Column, match: Column) -> Column:
+        found = F.struct(*[match[name].alias(name) for name in ("kind", "start", "end", "value", "before")], state["after"].alias("after"))
+        return F.struct(
+            _first(F.concat(match["gap"], _first(match["value"]), state["after"])).alias("after"),
+            F.array_append(state["found"], found.cast(_FOUND)).alias("found"),
+        )
+
+    empty = F.array().cast(f"array<{_FOUND}>")
+
+    def with_after(state: Column) -> Column:
+        start = F.struct(state["rest"].alias("after"), empty.alias("found"))
+        return F.aggregate(F.reverse(state["found"]), start, step_back, lambda back: F.reverse(back["found"]))
+
+    nothing = F.array().cast(f"array<{_MATCH}>")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit("").alias("rest"), nothing.alias("found"))
+    located = F.aggregate(parts, start, step, with_after)
     return F.when(F.rlike(text, F.lit(pattern)), located).otherwise(empty)
 
 
