@@ -28,7 +28,10 @@ _VALUE = "[A-Za-z0-9+/_.=-]"
 ASSIGN = rf"{_NAMES}{_SET}{_VALUE}++"
 ACCESS = "AKIA[A-Z0-9]{14,}+"
 HEX = "[0-9a-f]{16,}+"
-KEY = r"(?<![A-Za-z0-9+/_=-])(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])(?=[^0-9]{0,39}[0-9])[A-Za-z0-9+/]{32,64}+(?![A-Za-z0-9+/_-])"
+KEY = (
+    r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
+    r"[A-Za-z0-9+/]{32,}+(?![A-Za-z0-9+/_-])"
+)
 ACCOUNT = rf"(?<![A-Za-z0-9])(?i:user(?:_?name)?|login|client_?id|account_?id){_SET}{_VALUE}{{3,}}+"
 ENDPOINT = r"(?<![A-Za-z0-9])(?:https?|jdbc:[a-z]++|postgres|mysql|mongodb|redis|s3|amqp)://[A-Za-z0-9.:/_-]++"
 
