@@ -8,7 +8,8 @@ segments.
 
 The reader parses whole files on the executors; the writer bounds their size. Records cut
 into segments are put together again by the identifier of their first record, in order of
-their segment numbers, and checked against the total length that the last one states.
+their segment numbers, and checked against the total length that the last one states. An
+identifier names the page, its content and, for rows that repeat both, a number.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = b"\r\n"
@@ -28,9 +29,10 @@ CHUNK_BYTES = 8192
 SEGMENT_BYTES = 1 << 16
 RECORDS_PER_FILE = 2000
 _NAME = "urn:page:"
+_NO_ID = "none"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ = (
-    "page_id long, url string, record_type string, refers_to long, stated_digest string, "
+    "record_id string, page_id long, url string, record_type string, refers_to long, stated_digest string, "
     "segment int, total_length long, block binary"
 )
 
@@ -71,20 +73,28 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
+def _record_id(page_id: int | None, digest: str, number: int = 1) -> str:
+    return f"{_NAME}{_NO_ID if page_id is None else page_id}:{digest}" + (f":{number}" if number > 1 else "")
+
+
 def page_records(
-    page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str, segment_bytes: int = SEGMENT_BYTES
+    page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str,
+    segment_bytes: int = SEGMENT_BYTES, number: int = 1,
 ) -> Iterator[bytes]:
-    """The records of one page, without the line breaks that end them."""
+    """The records of one page, without the line breaks that end them. ``number`` counts the
+    pages that share both id and content."""
+    digest = payload_digest(payload)
+    name = _record_id(page_id, digest, number)
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{_NAME}{page_id}>",
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()) or None,
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http;msgtype=response",
     }
     if refers_to is not None:
-        headers |= {"WARC-Refers-To": f"<{_NAME}{refers_to}>", "WARC-Profile": _SAME_PAYLOAD}
+        headers |= {"WARC-Refers-To": f"<{_record_id(refers_to, digest)}>", "WARC-Profile": _SAME_PAYLOAD}
         yield _record(headers, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))
         return
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
@@ -92,22 +102,23 @@ def page_records(
         yield _record(headers, block)
         return
     cuts = range(0, len(block), segment_bytes)
-    for number, start in enumerate(cuts, 1):
-        if number > 1:
+    for segment, start in enumerate(cuts, 1):
+        if segment > 1:
             headers = {
                 "WARC-Type": "continuation",
-                "WARC-Record-ID": f"<{_NAME}{page_id}:{number}>",
-                "WARC-Segment-Origin-ID": f"<{_NAME}{page_id}>",
+                "WARC-Record-ID": f"<{name}:segment-{segment}>",
+                "WARC-Segment-Origin-ID": f"<{name}>",
                 "WARC-Date": date,
-                "WARC-Segment-Total-Length": len(block) if number == len(cuts) else None,
+                "WARC-Segment-Total-Length": len(block) if segment == len(cuts) else None,
             }
-        yield _record(headers | {"WARC-Segment-Number": number}, block[start : start + segment_bytes])
+        yield _record(headers | {"WARC-Segment-Number": segment}, block[start : start + segment_bytes])
 
 
 def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None:
     """Write one record for each row of ``pages`` (``page_id``, ``url``, ``html``) below ``path``.
 
-    Of pages with equal content, the one with the largest ``page_id`` is the response. Null
+    Of pages with equal content, the one with the largest ``page_id`` is the response; rows
+    that repeat its id as well are responses too. A page may have no id. Null
     content counts as empty; a null or blank address is left out. ``date`` is the time of the
     crawl (default: now). Other columns are ignored.
     """
@@ -115,15 +126,20 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
     digest = F.sha1(F.col("html").cast("binary"))
-    kept = rows.select("page_id", digest.alias("digest")).groupBy("digest").agg(F.max("page_id").alias("kept"))
-    refers_to = F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to")
-    planned = rows.withColumn("digest", digest).join(kept, "digest").select("page_id", "url", "html", refers_to)
+    rows = rows.withColumn("digest", digest)
+    pages_by_content = rows.groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("rows"))
+    kept = pages_by_content.groupBy("digest").agg(F.max("page_id").alias("kept"))
+    number = F.lit(1)
+    if not pages_by_content.where("rows > 1").isEmpty():
+        number = F.row_number().over(Window.partitionBy("digest", "page_id").orderBy("url"))
+    refers_to = F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).alias("refers_to")
+    planned = rows.withColumn("number", number).join(kept, "digest").select("page_id", "url", "html", refers_to, "number")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*[column for column in batch.columns], strict=True):
-                page_id, url, text, other = (value.as_py() for value in row)
-                found = list(page_records(page_id, url, text.encode(), other, date))
+                page_id, url, text, other, number = (value.as_py() for value in row)
+                found = list(page_records(page_id, url, text.encode(), other, date, number=number))
                 yield pa.record_batch([pa.array(found, pa.binary())], names=["record"])
 
     (
@@ -151,12 +167,13 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page(name: str | None) -> int | None:
-    return int(name.strip("<>").removeprefix(_NAME).split(":")[0]) if name else None
+    page_id = name.strip("<>").removeprefix(_NAME).split(":")[0] if name else _NO_ID
+    return None if page_id == _NO_ID else int(page_id)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in _READ.split(", ")]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
     for batch in batches:
         for content in batch.column("content"):
             data = content.as_py()
@@ -165,8 +182,10 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if headers.get("warc-type") not in ("response", "revisit", "continuation"):
                     continue
                 number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
+                record_id = headers.get("warc-segment-origin-id") or headers["warc-record-id"]
                 rows.append((
-                    _page(headers.get("warc-segment-origin-id") or headers["warc-record-id"]),
+                    record_id,
+                    _page(record_id),
                     headers.get("warc-target-uri"),
                     headers["warc-type"],
                     _page(headers.get("warc-refers-to")),
@@ -219,13 +238,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     returned with ``complete`` false. Records of other types are skipped.
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parsed, _READ)
-    single = records.where("segment is null").withColumn("whole", F.lit(True)).drop("segment", "total_length")
+    single = records.where("segment is null").withColumn("whole", F.lit(True)).drop("record_id", "segment", "total_length")
     pieces = F.sort_array(F.collect_list(F.struct("segment", "block")))
     cut = (
         records.where("segment is not null")
-        .groupBy("page_id")
+        .groupBy("record_id")
         .agg(
-            F.max("url").alias("url"), F.lit("response").alias("record_type"), F.max("refers_to").alias("refers_to"),
+            F.max("page_id").alias("page_id"), F.max("url").alias("url"), F.lit("response").alias("record_type"), F.max("refers_to").alias("refers_to"),
             F.max("stated_digest").alias("stated_digest"), F.max("total_length").alias("total_length"),
             pieces.alias("pieces"),
         )
