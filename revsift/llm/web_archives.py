@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 END = b"\r\n"
 CHUNK_BYTES = 8192
-SEGMENT_BYTES = 1 << 16
+SEGMENT_BYTES = 1 << 14
 RECORDS_PER_FILE = 2000
 _NAME = "urn:page:"
 _NO_ID = "none"
