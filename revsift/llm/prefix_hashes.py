@@ -3,14 +3,15 @@
 The hash of the first ``i`` characters is the sum of each character code times a power of a
 base, modulo two 31-bit primes. Differences of prefix hashes give the hash of any span, so
 any two spans compare in constant time, and a binary search finds how far two texts agree
-from given positions. A fingerprint keeps the prefix hashes at 16 to 32 evenly spaced
-positions, from which the shared spans of two texts can be told without the texts.
+from given positions. A fingerprint keeps the hashes of spans whose borders the content
+decides, so texts share the spans around an insertion or deletion wherever these now stand.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,11 @@ from revsift.operators.joins import small_side
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_103_515_245, 1_566_083_941)
-SPANS = 32
+# A text is cut into spans of at most a twentieth of its length, and again into spans twice as
+# long and so on, so that texts of different lengths have spans of one size to compare.
+SPANS = 20
+SCALES = 5
+SHORTEST = 8
 # Products of a code (21 bits) and a power (31 bits), summed over a block, fit 64 bits.
 _BLOCK = 1024
 
@@ -36,6 +41,7 @@ def _powers(base: int, prime: int, count: int) -> np.ndarray:
 
 
 _POWERS = np.stack([_powers(b, p, _BLOCK) for b, p in zip(BASES, PRIMES, strict=True)])
+_INVERSE = np.stack([_powers(pow(b, -1, p), p, _BLOCK) for b, p in zip(BASES, PRIMES, strict=True)])
 
 
 class PrefixHashes:
@@ -68,6 +74,20 @@ class PrefixHashes:
             out.append(value % prime)
         return out[0], out[1]
 
+    def at_all(self, positions: np.ndarray) -> np.ndarray:
+        """Hashes of the prefixes that end at ``positions``, one row for each prime."""
+        out = np.zeros((len(PRIMES), len(positions)), dtype=np.uint64)
+        blocks, rests = np.divmod(positions, _BLOCK)
+        for block in np.unique(blocks).tolist():
+            inside = blocks == block
+            codes = self.codes[block * _BLOCK : (block + 1) * _BLOCK]
+            for k, (base, prime) in enumerate(zip(BASES, PRIMES, strict=True)):
+                sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+                np.cumsum(codes * _POWERS[k, : len(codes)], dtype=np.uint64, out=sums[1:])
+                shift = np.uint64(pow(base, block * _BLOCK, prime))
+                out[k, inside] = (sums[rests[inside]] % np.uint64(prime) * shift + np.uint64(self.sums[k][block])) % np.uint64(prime)
+        return out
+
 
 def spans_equal(a: PrefixHashes, i: int, b: PrefixHashes, j: int, length: int) -> bool:
     """Whether ``length`` characters from ``i`` in one text equal those from ``j`` in another."""
@@ -91,59 +111,120 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
 
 
 class Fingerprint(NamedTuple):
-    """Text length, distance between kept positions, prefix hashes there and at the end."""
+    """Text length, greatest length of the shortest kind of spans, and for each kind (every
+    one twice as long as that before) the length and hash of all spans in order."""
 
     length: int
-    step: int
-    hashes: tuple[tuple[int, int], ...]
+    longest: int
+    spans: tuple[tuple[tuple[int, int], ...], ...]
 
     def __str__(self) -> str:
-        return f"{self.length}:{self.step}:" + "".join(f"{a:08x}{b:08x}" for a, b in self.hashes)
-
-
-def _step(length: int) -> int:
-    return 1 << max(0, -(-length // SPANS) - 1).bit_length()
+        kinds = (",".join(f"{size:x}.{value:x}" for size, value in kind) for kind in self.spans)
+        return f"{self.length}:{self.longest}:" + ";".join(kinds)
+
+
+def _limit(longest: int) -> int:
+    """Hashes below this mark about eight places in ``longest`` characters."""
+    return (1 << 35) // longest
+
+
+def _marks(codes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places where spans may end, and a hash of the four characters before each."""
+    places, values = [], []
+    for at in range(0, len(codes) - 3, 1 << 20):
+        part = codes[at : at + (1 << 20) + 3]
+        mixed = part[:-3] * np.uint32(0x9E3779B1) + part[1:-2] * np.uint32(0x85EBCA77)
+        mixed += part[2:-1] * np.uint32(0xC2B2AE3D) + part[3:] * np.uint32(0x27D4EB2F)
+        mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+        found = np.flatnonzero(mixed < _limit(longest))
+        places.append(found + at + 4)
+        values.append(mixed[found])
+    return (np.concatenate(places), np.concatenate(values)) if places else (np.zeros(0, int), np.zeros(0, np.uint32))
+
+
+def _lowest(places: np.ndarray, values: np.ndarray, reach: int) -> np.ndarray:
+    """Which marks have the one lowest value within ``reach``. An edit changes only those near it."""
+    order = np.lexsort((places, values))
+    tied = np.zeros(len(places), dtype=bool)
+    same = (np.diff(values[order]) == 0) & (np.diff(places[order]) < reach)
+    tied[order[1:][same]] = tied[order[:-1][same]] = True
+    kept = np.flatnonzero(~tied)
+    places, values, lowest = places[kept], values[kept], np.ones(len(kept), dtype=bool)
+    for step in range(1, len(kept)):
+        near = places[step:] - places[:-step] < reach
+        if not near.any():
+            break
+        falls = values[step:] < values[:-step]
+        lowest[step:] &= ~near | falls
+        lowest[:-step] &= ~near | ~falls
+    return kept[lowest]
+
+
+def _borders(marks: list[int], length: int, longest: int) -> list[int]:
+    """The marks, and between distant ones a border every ``longest`` characters."""
+    ends = [0, *marks, length]
+    return [border for start, end in zip(ends, ends[1:], strict=False) for border in range(start, end, longest)] + [length]
+
+
+def _fingerprint(codes: np.ndarray, hashes: Callable[[np.ndarray], np.ndarray]) -> Fingerprint:
+    length = len(codes)
+    finest = max(SHORTEST, 1 << max(0, (length // SPANS).bit_length() - 1))
+    places, values = _marks(codes, finest)
+    kinds = []
+    for longest in (finest << k for k in range(SCALES)):
+        low = np.flatnonzero(values < _limit(longest))
+        low = low[_lowest(places[low], values[low], longest // 4)]
+        places, values = places[low], values[low]
+        kinds.append(_borders(places.tolist(), length, longest))
+    borders = np.array([border for kind in kinds for border in kind], dtype=np.int64)
+    prefixes = hashes(borders)
+    blocks, rests = np.divmod(borders[:-1], _BLOCK)
+    own, back = np.unique(blocks, return_inverse=True)
+    whole = np.zeros(len(blocks), dtype=np.uint64)
+    for k, (base, prime) in enumerate(zip(BASES, PRIMES, strict=True)):
+        # Divided by the power of its start, a span has the same hash wherever it stands.
+        shift = np.array([pow(base, -block * _BLOCK, prime) for block in own.tolist()], dtype=np.uint64)[back]
+        shift = shift * _INVERSE[k, rests] % np.uint64(prime)
+        difference = (prefixes[k, 1:] + np.uint64(prime) - prefixes[k, :-1]) % np.uint64(prime)
+        whole = (whole << np.uint64(31)) | (difference * shift % np.uint64(prime))
+    sizes, whole, at, spans = np.diff(borders).tolist(), whole.tolist(), 0, []
+    for kind in kinds:
+        end = at + len(kind) - 1
+        spans.append(tuple(zip(sizes[at:end], whole[at:end], strict=True)))
+        at = end + 1
+    return Fingerprint(length, finest, tuple(spans))
 
 
 def fingerprint(text: PrefixHashes) -> Fingerprint:
-    step = _step(text.length)
-    places = [*range(step, text.length, step), text.length] if text.length else []
-    return Fingerprint(text.length, step, tuple(text.at(i) for i in places))
+    return _fingerprint(text.codes, text.at_all)
 
 
 def edited_fingerprint(text: PrefixHashes, kept: int, other: PrefixHashes, taken: int) -> Fingerprint:
-    """Fingerprint of ``text[:kept] + other[:taken]``, from the hashes of both alone."""
-    length = kept + taken
-    step = _step(length)
-    places = [*range(step, length, step), length] if length else []
-    start = text.at(kept)
-    shift = [pow(base, kept, p) for base, p in zip(BASES, PRIMES, strict=True)]
-    hashes = []
-    for i in places:
-        if i <= kept:
-            hashes.append(text.at(i))
-        else:
-            more = other.at(i - kept)
-            hashes.append(tuple((s + m * x) % p for s, m, x, p in zip(start, more, shift, PRIMES, strict=True)))
-    return Fingerprint(length, step, tuple(hashes))
+    """Fingerprint of ``text[:kept] + other[:taken]``, from the prefix hashes of both."""
+
+    def hashes(positions: np.ndarray) -> np.ndarray:
+        out = text.at_all(np.minimum(positions, kept))
+        more = other.at_all(np.maximum(positions - kept, 0))
+        for k, (base, prime) in enumerate(zip(BASES, PRIMES, strict=True)):
+            out[k] = (out[k] + more[k] * np.uint64(pow(base, kept, prime))) % np.uint64(prime)
+        return out
+
+    return _fingerprint(np.concatenate([text.codes[:kept], other.codes[:taken]]), hashes)
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
-    """Share of the longer text that lies in spans equal in both texts at the same place."""
+    """Share of the longer text that lies in spans which both texts have, wherever they stand.
+
+    Texts of which one is more than 16 times as long as the other may have no spans of one
+    size; they are not alike."""
     if not a.length or not b.length:
         return float(a.length == b.length)
-    step = max(a.step, b.step)
-    equal, last_a, last_b = 0, (0, 0), (0, 0)
-    places = [*range(step, min(a.length, b.length), step)]
-    if a.length == b.length or min(a.length, b.length) % step == 0:
-        places.append(min(a.length, b.length))
-    before = 0
-    for i in places:
-        now_a, now_b = (f.hashes[-1] if i == f.length else f.hashes[i // f.step - 1] for f in (a, b))
-        if all((x - y) % p == (u - v) % p for x, y, u, v, p in zip(now_a, last_a, now_b, last_b, PRIMES, strict=True)):
-            equal += i - before
-        before, last_a, last_b = i, now_a, now_b
-    return equal / max(a.length, b.length)
+    longest = max(a.longest, b.longest)
+    kinds = [(longest // f.longest).bit_length() - 1 for f in (a, b)]
+    if max(kinds) >= SCALES:
+        return 0.0
+    shared = Counter(a.spans[kinds[0]]) & Counter(b.spans[kinds[1]])
+    return sum(size * count for (size, _), count in shared.items()) / max(a.length, b.length)
 
 
 def _in_order(docs: DataFrame) -> DataFrame:

@@ -51,6 +51,17 @@ def test_span_equality_and_common_extensions():
         assert P.edited_fingerprint(left, cut, right, 2) == P.fingerprint(P.PrefixHashes(a[:cut] + b[:2]))
 
 
+def test_likeness_of_shifted_texts():
+    rng = random.Random(5)
+    near = lambda a, b: P.likeness(P.fingerprint(P.PrefixHashes(a)), P.fingerprint(P.PrefixHashes(b)))
+    for count in (100, 400, 5000):
+        for _ in range(10):
+            text, other = (" ".join(words(rng, count)) for _ in range(2))
+            assert near(text, text) == 1 and near(text, other) < 0.2
+            assert near(text, "new " + text) > 0.7 and near(text, text[7:]) > 0.7
+            assert near(text, text + other) > 0.3
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = odd_texts() + [" ".join(words(random.Random(4), n)) for n in (30, 3000, 3000, 7)]
     got = P.fingerprint_report(documents(spark, texts)).orderBy("doc_id").collect()
