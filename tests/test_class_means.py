@@ -33,18 +33,13 @@ def test_class_means_sum_back_to_class_sums(spark):
         assert np.allclose(got[c][0], np.sum(vectors, axis=0), rtol=0, atol=1e-12)
 
 
-def test_weighted_class_fit_equals_row_fit(spark):
+def test_fit_equals_the_stock_estimator(spark):
+    """However the rows are dealt out, and also with dense rows and empty documents."""
     df = _frame(spark)
     for smoothing in (1.0, 0.5):
-        direct = NaiveBayes(labelCol="label_index", smoothing=smoothing, modelType="multinomial").fit(df)
-        pooled = M.fit_naive_bayes_on_class_means(M.naive_bayes(smoothing).setLabelCol("label_index"), df, WIDTH)
-        assert np.allclose(direct.pi.toArray(), pooled.pi.toArray(), rtol=0, atol=1e-12)
-        assert np.allclose(direct.theta.toArray(), pooled.theta.toArray(), rtol=0, atol=1e-12)
-
-
-def test_fit_plan_depends_only_on_partition_count(spark):
-    df = _frame(spark).repartition(3)
-    direct = M.fit_naive_bayes(M.naive_bayes(1.0).setLabelCol("label_index"), df, WIDTH)
-    pooled = M.fit_naive_bayes(M.naive_bayes(1.0).setLabelCol("label_index"), df, WIDTH, direct_partitions=2)
-    assert np.allclose(direct.theta.toArray(), pooled.theta.toArray(), rtol=0, atol=1e-12)
-    assert np.allclose(direct.pi.toArray(), pooled.pi.toArray(), rtol=0, atol=1e-12)
+        classifier = M.naive_bayes(smoothing)
+        direct = NaiveBayes(labelCol=M.LABEL_INDEX, smoothing=smoothing, modelType="multinomial").fit(df)
+        for rows in (df, df.repartition(3)):
+            pooled = M.fit_naive_bayes(classifier, rows, WIDTH)
+            assert np.allclose(direct.pi.toArray(), pooled.pi.toArray(), rtol=0, atol=1e-12)
+            assert np.allclose(direct.theta.toArray(), pooled.theta.toArray(), rtol=0, atol=1e-12)
