@@ -12,8 +12,10 @@ from revsift.llm import (
     credentials,
     language,
     mixing,
+    neighbours,
     personal_data,
     perspectives,
+    phrases,
     prefix_hashes,
     similar,
     web_archives,
@@ -84,3 +86,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return byte_pairs.round_trip_report(spark, _documents(spark, data_dir), vocabulary_path())
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(spark, _documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighbours of every hundredth embedding among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(spark, vectors, vectors.where("vec_id % 100 = 0"))
