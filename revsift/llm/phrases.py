@@ -222,6 +222,8 @@ def _merged(rows: np.ndarray, n: np.ndarray, first: np.ndarray | None = None) ->
 def _dealt(batches: Iterator[pa.RecordBatch], seed: int, longest: int, hot: Broadcast, groups: int) -> Iterator[pa.RecordBatch]:
     """One row for each block of text and group: its sorted suffixes and their counts."""
     for rows in _suffixes(batches, seed, longest):
+        if not rows.shape[1]:
+            continue
         group = (_prefix_keys(rows, hot.value) % np.uint64(groups)).astype(np.int32)
         rows, n, order = _merged(rows, np.ones(rows.shape[1], dtype=np.int64), group)
         group = group[order]

@@ -60,8 +60,10 @@ def test_matches_all_sequences(spark, longest, budget, top):
     assert len(got) == len(set(got)) and set(got) == _expected(rows, longest, 10, top)
 
 
-def test_empty_table(spark):
-    assert phrases.collocations(spark, spark.createDataFrame([], COLUMNS)).collect() == []
+def test_tables_without_phrases(spark):
+    single = [(i, text, "en", "s", 1, "k", 2, "x") for i, text in enumerate(["one", None, "a. b", ""])]
+    for rows in ([], single):
+        assert phrases.collocations(spark, spark.createDataFrame(rows, COLUMNS)).collect() == []
 
 
 def test_long_texts_are_worked_through_in_blocks(monkeypatch):
