@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsift.functions.dates import utc_day
 from revsift.plans.crawls import merge_crawls
 from revsift.plans.training import scored
 from revsift.sources.collections import CORPUS_SCHEMA
@@ -12,11 +13,6 @@ from revsift.sources.tables import VersionedTable, load_model
 from revsift.streaming.sources import distinct_arrivals, review_stream, run
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
-
-
 def score_stream(
     spark: SparkSession,
     source: str,
