@@ -84,7 +84,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -> Da
     Positions count code points and the end is exclusive. ``certain`` holds assignments of
     at least 12 characters, access identifiers and hexadecimal runs; ``linked`` holds weak
     candidates whose complementary parts stand within ``scope`` characters. A null or empty
-    text has neither.
+    text has neither, and an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     span = lambda found: F.transform(

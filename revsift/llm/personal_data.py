@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revsift.llm.spans import digits, listed, matches
+from revsift.llm.spans import digits, listed, matches, running, with_value
 
 _LOCAL = "A-Za-z0-9._%+-"
 
@@ -48,8 +48,6 @@ SOCIAL_NUMBER = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 REPORT_FROM = 0.6
-# "call <number> but not <number>": what is said of the first does not hold for the second.
-_CONTRAST = r"(?i)[0-9]\P{L}*(?:but|aber|mais|pero)\P{L}+(?:not|nicht|pas|no)\P{L}*$"
 
 
 def passes_luhn(number: Column) -> Column:
@@ -93,9 +91,9 @@ class Kind:
     words: str
 
     def found(self, text: Column) -> Column:
-        confirmed = F.filter(matches(text, self.name, self.pattern), lambda m: self.confirmed(m["value"]))
+        confirmed = F.filter(matches(text, self.name, self.pattern, context=True), lambda m: self.confirmed(m["value"]))
         named = lambda context: F.rlike(context, F.lit(rf"(?i)(?<!\pL)(?:{self.words})(?!\pL)"))
-        near = lambda m: named(m["after"]) | (named(m["before"]) & ~F.rlike(m["before"], F.lit(_CONTRAST)))
+        near = lambda m: named(m["before"]) | named(m["after"])
         return F.transform(
             confirmed,
             lambda m: F.struct(
@@ -134,6 +132,26 @@ KINDS = (
 )
 
 
+def _apart(likely: Column, certain: Column) -> Column:
+    """The ``likely`` matches that touch no ``certain`` one, in their present order. Both are looked
+    at in order of their starts, with the end of the certain ones before and the start of the next."""
+    tagged = lambda found, sure: F.transform(
+        found, lambda m, i: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(sure).alias("sure"), i.alias("place"), m.alias("match"))
+    )
+    together = F.array_sort(F.concat(tagged(certain, True), tagged(likely, False)))
+    beyond = 2**31 - 1
+
+    def marked(rows: Column) -> Column:
+        before = running(rows, F.lit(0), lambda at, m: F.when(m["sure"], F.greatest(at, m["end"])).otherwise(at), "int")
+        after = running(F.reverse(rows), F.lit(beyond), lambda at, m: F.when(m["sure"], m["start"]).otherwise(at), "int")
+        free = lambda row: ~row["m"]["sure"] & (row["before"] <= row["m"]["start"]) & (row["after"] >= row["m"]["end"])
+        sides = F.arrays_zip(rows.alias("m"), before.alias("before"), F.reverse(after).alias("after"))
+        placed = F.transform(F.filter(sides, free), lambda row: F.struct(row["m"]["place"].alias("place"), row["m"]["match"].alias("match")))
+        return F.transform(F.array_sort(placed), lambda row: row["match"])
+
+    return F.when((F.size(certain) > 0) & (F.size(likely) > 0), with_value(together, marked)).otherwise(likely)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``findings`` (kind, start, end, score) of every document.
 
@@ -143,14 +161,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     are always reported. The other kinds are reported when their score reaches 0.6 (which
     takes a checksum over the whole number or a fitting word near it) and when they touch
     no finding of those four. A null or empty text has no findings; repeated rows are
-    reported each.
+    reported each, and an empty table has none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     certain = F.concat(*[k.found(text) for k in KINDS if k.name in BASE_KINDS])
     likely = F.concat(*[k.found(text) for k in KINDS if k.name not in BASE_KINDS])
     found = docs.select("doc_id", certain.alias("certain"), likely.alias("likely"))
-    apart = lambda m: ~F.exists("certain", lambda c: (c["start"] < m["end"]) & (m["start"] < c["end"]))
-    added = F.filter("likely", lambda m: (m["score"] >= REPORT_FROM) & apart(m))
+    added = _apart(F.filter("likely", lambda m: m["score"] >= REPORT_FROM), F.col("certain"))
     return found.select("doc_id", F.concat("certain", added).alias("findings"))
 
 
