@@ -88,3 +88,23 @@ def test_pipeline_keeps_texts_when_no_language_is_known(spark):
     docs = documents(spark, ["one two", "été", None, "123", ""])
     kept = corpus_pipeline.known_language(spark, docs, spark.conf.get("spark.checkpoint.dir"))
     assert sorted(r["text"] for r in kept.collect()) == ["one two", "été"]
+
+
+def test_pipeline_stages_keep_all_columns(spark):
+    """Also those with names that the stages might use themselves."""
+    import corpus_pipeline
+
+    rng = random.Random(15)
+    docs = documents(spark, [" ".join(words(rng, n)) for n in (5, 60, 60, 200)], ["a", "a", "b", "b"]).withColumn("lang", F.lit("en"))
+    names = ["copy", "times", "_row", "row_number", "times_taken", "rows", "number", "group", "a.b"]
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(f"{name} of "), "doc_id"))
+    folder = spark.conf.get("spark.checkpoint.dir")
+    for rows in (docs, docs.union(docs), docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:4]:
+            found = stage(spark, rows, folder)
+            assert found.columns == docs.columns
+            assert all(r[name] == f"{name} of {r['doc_id']}" for r in found.collect() for name in names)
+            assert found.isEmpty() == rows.isEmpty()
+    if "TOKENIZER_DIR" in os.environ:
+        assert corpus_pipeline.token_ids(spark, docs.limit(0), folder).collect() == []
