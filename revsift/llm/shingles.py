@@ -9,6 +9,7 @@ arrays do not depend on the length of a text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,16 +44,28 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` holds about ``SLICE_BYTES`` or is one row."""
+def _return_memory() -> None:
+    """Hand unused memory back to the system. Python workers wait for later tasks, beside those
+    that work now, and would hold on to all they ever needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` holds about ``size`` bytes or is one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
         done = 0
         while done < len(ends):
             before = int(ends[done - 1]) if done else 0
-            stop = max(done + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(done + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(done, stop - done)
             done = stop
+    _return_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -40,6 +40,8 @@ WORDS = 5
 PERCENT = 80
 # Entries of the list of common shingles (8 bytes each), which every task receives.
 COMMON_SHINGLES = 1 << 17
+# Text whose shingles are held at once to find common ones.
+COUNTED_BYTES = 1 << 24
 # Members of a key that one tile compares at once.
 TILE_ROWS = 1024
 
@@ -51,7 +53,7 @@ def _digest(values: np.ndarray) -> bytes:
 
 
 def _count_common(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, size=COUNTED_BYTES):
         distinct = {_digest(s): s for s in shingle_sets(batch.column("text"), words) if len(s)}
         if not distinct:
             continue
@@ -65,7 +67,7 @@ def _count_common(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 
 def common_shingles(docs: DataFrame, words: int = WORDS, size: int = COMMON_SHINGLES) -> np.ndarray:
     """The ``size`` shingles that most documents share, sorted by value; only shingles that
-    several documents of one Arrow batch share are counted."""
+    several documents within ``COUNTED_BYTES`` of text share are counted."""
     counted = (
         docs.select("text")
         .mapInArrow(lambda batches: _count_common(batches, words), "shingle long, seen long")
