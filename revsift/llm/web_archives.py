@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -32,7 +33,7 @@ _NAME = "urn:page:"
 _NO_ID = "none"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ = (
-    "record_id string, page_id long, url string, record_type string, refers_to long, stated_digest string, "
+    "record_id string, page_id long, url string, record_type string, refers_to long, refers_to_record string, stated_digest string, "
     "segment int, total_length long, block binary"
 )
 
@@ -167,13 +168,14 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page(name: str | None) -> int | None:
-    page_id = name.strip("<>").removeprefix(_NAME).split(":")[0] if name else _NO_ID
-    return None if page_id == _NO_ID else int(page_id)
+    """The page that a record name of this module stands for; None for names of other kinds."""
+    found = re.fullmatch(rf"<?{_NAME}(-?[0-9]+)(:.*)?", name or "")
+    return int(found[1]) if found else None
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in _READ.split(", ")]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
     for batch in batches:
         for content in batch.column("content"):
             data = content.as_py()
@@ -182,13 +184,14 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if headers.get("warc-type") not in ("response", "revisit", "continuation"):
                     continue
                 number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
-                record_id = headers.get("warc-segment-origin-id") or headers["warc-record-id"]
+                record_id = (headers.get("warc-segment-origin-id") or headers.get("warc-record-id", "")).strip("<>")
                 rows.append((
                     record_id,
                     _page(record_id),
                     headers.get("warc-target-uri"),
                     headers["warc-type"],
                     _page(headers.get("warc-refers-to")),
+                    (headers.get("warc-refers-to") or "").strip("<>") or None,
                     headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                     int(number) if number else None,
                     int(total) if total else None,
@@ -198,6 +201,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+_CARRIED = ["page_id", "url", "record_type", "refers_to", "record_id", "refers_to_record"]
+
+
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the HTTP message apart: body, its length and digest, and whether all is there."""
     for batch in batches:
@@ -220,31 +226,34 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             complete.append(whole and payload is not None and stated in (None, digest))
         yield pa.record_batch(
             [
-                *[batch.column(c) for c in ("page_id", "url", "record_type", "refers_to")],
+                *[batch.column(c) for c in _CARRIED],
                 pa.array(payloads, pa.binary()), pa.array(lengths, pa.int64()),
                 pa.array(digests, pa.string()), pa.array(complete, pa.bool_()),
             ],
-            names=["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest", "complete"],
+            names=[*_CARRIED, "payload", "payload_bytes", "payload_digest", "complete"],
         )
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Pages of all archives below ``path``: ``page_id``, ``url``, ``record_type``
-    (response or revisit), ``refers_to``, ``payload``, ``payload_bytes``,
+    (response or revisit), ``refers_to``, ``record_id``, ``refers_to_record``, ``payload``, ``payload_bytes``,
     ``payload_digest`` and ``complete``.
 
     A revisit has no payload of its own; length and digest are those of the page it refers
     to. A page with missing segments, broken framing or another digest than stated is
-    returned with ``complete`` false. Records of other types are skipped.
+    returned with ``complete`` false. Records of other types are skipped. Archives written by
+    others name their records in other ways; ``page_id`` and ``refers_to`` are null for these, and
+    the names stand in ``record_id`` and ``refers_to_record``. An empty archive has no pages.
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parsed, _READ)
-    single = records.where("segment is null").withColumn("whole", F.lit(True)).drop("record_id", "segment", "total_length")
+    single = records.where("segment is null").withColumn("whole", F.lit(True)).drop("segment", "total_length")
     pieces = F.sort_array(F.collect_list(F.struct("segment", "block")))
     cut = (
         records.where("segment is not null")
         .groupBy("record_id")
         .agg(
             F.max("page_id").alias("page_id"), F.max("url").alias("url"), F.lit("response").alias("record_type"), F.max("refers_to").alias("refers_to"),
+            F.max("refers_to_record").alias("refers_to_record"),
             F.max("stated_digest").alias("stated_digest"), F.max("total_length").alias("total_length"),
             pieces.alias("pieces"),
         )
@@ -253,6 +262,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     return single.unionByName(cut.select(*single.columns)).mapInArrow(
         _payloads,
-        "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, "
+        "page_id long, url string, record_type string, refers_to long, record_id string, refers_to_record string, payload binary, payload_bytes long, "
         "payload_digest string, complete boolean",
     )
