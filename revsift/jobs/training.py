@@ -177,10 +177,7 @@ def sweep_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of a linear SVM fitted on the training side: one row per non-zero bucket
     weight, and the intercept as the row whose bucket is null."""
-    model_dir, metrics_dir, predictions = _paths(spark, "fit_linear_svm")
-    T.train_linear_svm(
-        spark, collection_path(data_dir, "polar_reviews"), model_dir, metrics_dir, predictions_dir=predictions
-    )
+    model_dir = T.save_linear_svm(spark, collection_path(data_dir, "polar_reviews"), f"{run_dir(spark, 'fit_linear_svm')}/model")
     svm = M.stage_of(load_model(model_dir), LinearSVCModel)
     w = svm.coefficients.toArray()
     nz = np.flatnonzero(w)
@@ -200,22 +197,16 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes of a two-bin, depth-5 Gini tree fitted on the training side."""
-    base, metrics_dir, predictions = _paths(spark, "fit_decision_tree")
-    model, _ = T.train_decision_tree(
-        spark, collection_path(data_dir, "polar_reviews"), metrics_dir, predictions_dir=predictions
-    )
+    model = T.fit_decision_tree(spark, collection_path(data_dir, "polar_reviews"))
     tree = M.stage_of(model, DecisionTreeClassificationModel)
-    return tree_nodes(spark, tree, f"{base}/tree", M.decoded_labels(model))
+    return tree_nodes(spark, tree, f"{run_dir(spark, 'fit_decision_tree')}/tree", M.decoded_labels(model))
 
 
 def tree_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per leaf of the two-bin tree: path, predicted class, and test rows and accuracy."""
-    base, metrics_dir, predictions = _paths(spark, "tree_leaf_report")
-    model, _ = T.train_decision_tree(
-        spark, collection_path(data_dir, "polar_reviews"), metrics_dir, predictions_dir=predictions
-    )
+    model = T.fit_decision_tree(spark, collection_path(data_dir, "polar_reviews"))
     tree = M.stage_of(model, DecisionTreeClassificationModel).setLeafCol("leaf")
-    nodes = tree_nodes(spark, tree, f"{base}/tree", M.decoded_labels(model))
+    nodes = tree_nodes(spark, tree, f"{run_dir(spark, 'tree_leaf_report')}/tree", M.decoded_labels(model))
     docs = T.labelled_split(spark, collection_path(data_dir, "polar_reviews")).where(F.col("side") == "test")
     leaves = model.transform(docs).select("leaf", "label", F.col("predicted_label").alias("prediction"))
     return leaf_report(nodes, leaves, tree.getMaxDepth())

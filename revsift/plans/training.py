@@ -309,6 +309,22 @@ def sweep_naive_bayes_smoothing(
     return spark.createDataFrame(rows, "smoothing double, n_test bigint, accuracy double, weighted_precision double")
 
 
+def fit_decision_tree(
+    spark: SparkSession,
+    collection: str | DataFrame,
+    *,
+    max_bins: int = 2,
+    max_depth: int = 5,
+    seed: int = 42,
+    num_features: int = M.NUM_FEATURES,
+    train_share: float = 0.7,
+) -> PipelineModel:
+    """Fit the tree that :func:`train_decision_tree` fits, without scoring any document."""
+    docs = labelled_split(spark, collection, train_share, 42)
+    with kept(docs.where(F.col("side") == "train")) as train:
+        return M.fit_model(train, M.decision_tree(max_bins, max_depth, seed), num_features=num_features)
+
+
 def train_decision_tree(
     spark: SparkSession,
     collection: str | DataFrame,
@@ -352,7 +368,7 @@ def train_indexed_tree(
     with kept(labelled_split(spark, collection, train_share, 42)) as docs:
         train = docs.where(F.col("side") == "train")
         text = PipelineModel(M.text_stages(num_features))
-        tf = text.transform(train).persist()
+        tf = text.transform(train).select("_id", "label", "tf").persist()
         try:
             idf = IDF(inputCol="tf", outputCol="features").fit(tf)
             feats = idf.transform(tf)
