@@ -14,3 +14,8 @@ def utc_day(ts: str) -> Column:
 def utc_quarter(ts: str) -> Column:
     """The first day of a timestamp's UTC calendar quarter."""
     return F.trunc(utc_day(ts), "quarter")
+
+
+def utc_month(ts: str) -> Column:
+    """The first day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_day(ts), "month")

@@ -29,8 +29,9 @@ def review_key() -> Column:
     )
 
 
-def latest_copies(docs: DataFrame) -> DataFrame:
-    """One row per review of ``docs`` (distinct documents): its latest copy."""
+def latest_copies(docs: DataFrame, *more: str) -> DataFrame:
+    """One row per review of ``docs`` (distinct documents): its latest copy, with the columns
+    ``more`` of that copy."""
     keyed = docs.withColumn("_review", review_key())
     best = keyed.groupBy("_review").agg(
         F.max(F.struct("crawled_at", "_id")).alias("_win"),
@@ -38,7 +39,7 @@ def latest_copies(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_copies"),
     )
     return keyed.join(best, (keyed._review == best._review) & (keyed._id == best._win["_id"])).select(
-        *PAYLOAD, "first_crawled_at", "n_copies"
+        *PAYLOAD, *more, "first_crawled_at", "n_copies"
     )
 
 
