@@ -4,11 +4,10 @@ A review is identified by its shop ``comment_id``; a document without one is its
 review. The current table holds, per review, its copy with the latest ``crawled_at`` (ties
 to the larger ``_id``), the earliest crawl time and the number of distinct copies.
 
-Merging is merge-on-read: each merge step appends the distinct copies it received to a
-copy log (:class:`~revsift.sources.tables.AppendLog`), which costs the step's rows, and the
-current table is derived from every logged copy with one deduplication by ``_id`` and one
-partial aggregate per review. A copy that arrives again (a repeated row or a re-run)
-therefore changes nothing, and an older copy never replaces a newer one.
+The table is kept merged, in hash buckets of reviews. A batch rewrites only the buckets for
+which it has copies not seen before, so a copy that arrives again (a repeated row or a re-run)
+changes nothing, and an older copy never replaces a newer one. Of replaced copies the table
+keeps the ids and times, without the words: they tell which copies were counted.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsift.operators.documents import distinct_documents
-from revsift.sources.tables import AppendLog
+from revsift.plans.training import kept
+from revsift.sources.tables import BucketedTable
 
 PAYLOAD = ["_id", "comment_id", "sku_id", "words", "created_at", "crawled_at"]
 OUTPUT = PAYLOAD + ["first_crawled_at", "n_copies"]
@@ -43,27 +43,44 @@ def latest_copies(docs: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def copy_log(spark: SparkSession, table_dir: str, compact_after: int = 64) -> AppendLog:
-    return AppendLog(spark, f"{table_dir}/copies", keys=["_id"], compact_after=compact_after)
+def _merged(copies: DataFrame) -> DataFrame:
+    """All ``copies`` (one row for each ``_id``) with the review's totals at its latest one; the
+    others lose their words. A replaced copy never becomes the latest again."""
+    keyed = copies.select(*PAYLOAD, review_key().alias("_review"))
+    totals = keyed.groupBy("_review").agg(
+        F.max(F.struct("crawled_at", "_id"))["_id"].alias("_latest"),
+        F.min("crawled_at").alias("first_crawled_at"),
+        F.count(F.lit(1)).alias("n_copies"),
+    )
+    at_latest = lambda column: F.when(F.col("_id") == F.col("_latest"), F.col(column)).alias(column)
+    return keyed.join(totals, "_review").select(
+        "_review", *[at_latest(c) if c == "words" else F.col(c) for c in PAYLOAD], at_latest("first_crawled_at"), at_latest("n_copies")
+    )
 
 
 def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current table: the latest copy of every review logged at ``table_dir``."""
-    copies = copy_log(spark, table_dir).read()
-    if copies is None:
-        return None
-    return latest_copies(distinct_documents(copies, *PAYLOAD[1:]))
+    """The latest copy of every review merged into the table at ``table_dir``."""
+    rows = BucketedTable(spark, table_dir).read()
+    return None if rows is None else rows.where("n_copies is not null").select(*OUTPUT)
 
 
-def merge_crawls(spark: SparkSession, batch: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
-    """Merge ``batch`` into the review table at ``table_dir`` and return the current table.
+def merge_crawls(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 32) -> DataFrame | None:
+    """Merge ``batch`` into the review table at ``table_dir`` and return the current table (None if
+    there was never a review).
 
-    ``version`` numbers the step (a stream uses its batch id); by default it follows the
-    latest committed one. Running a step again rewrites the same step, so the table is the
-    same.
+    ``buckets`` holds for a new table. Merging a batch again, whole or in part, changes nothing.
     """
-    log = copy_log(spark, table_dir)
-    if version is None:
-        version = (log.latest() or 0) + 1
-    log.append(distinct_documents(batch, *PAYLOAD[1:]), version)
+    table = BucketedTable(spark, table_dir, buckets)
+    bucket = table.bucket_of(review_key())
+    touched = lambda rows: [row["bucket"] for row in rows.select("bucket").distinct().collect()]
+    with kept(distinct_documents(batch, *PAYLOAD[1:]).withColumn("bucket", bucket)) as arrived:
+        fresh, changed = arrived, touched(arrived)
+        stored = table.read(changed)
+        if stored is not None:
+            fresh = arrived.join(stored.select("_id"), "_id", "left_anti")
+            changed = touched(fresh)
+        if changed:
+            old, copies = table.read(changed), fresh.select(*PAYLOAD)
+            merged = _merged(copies if old is None else old.select(*PAYLOAD).unionByName(copies))
+            table.replace(merged.withColumn("bucket", table.bucket_of(F.col("_review"))).drop("_review"), changed)
     return current_reviews(spark, table_dir)

@@ -6,9 +6,13 @@ so tokenizing, feature width, idf and classifier always travel together.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -37,14 +41,14 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def committed_versions(spark: SparkSession, log: str) -> DataFrame | None:
-    """The numbers recorded in a commit log; None when nothing was ever committed.
+def committed_versions(spark: SparkSession, log: str, schema: str = "version long") -> DataFrame | None:
+    """The rows recorded in a commit log; None when nothing was ever committed.
 
     Only a missing path means an empty table. Any other failure to read is raised, since a
     table taken for empty would be written over.
     """
     try:
-        return spark.read.schema("version long").json(log)
+        return spark.read.schema(schema).json(log)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -107,16 +111,18 @@ class AppendLog:
     attempt of the same number) and then appends ``n`` to ``<path>/_log``; readers see
     committed steps only, and repeating a step replaces its rows. Writing a step costs the
     step's rows, not the table's. Once ``compact_after`` steps have accumulated since the
-    last base, the committed rows are rewritten, deduplicated by ``keys``, as a base
+    last base, the committed rows are rewritten, with ``compacted`` applied, as a base
     ``<path>/base/v=<n>``, so a read lists one base and the few steps after it however long
     the log grows; that rewrite is the only work proportional to the table, once per
     ``compact_after`` steps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_after: int = 64):
+    def __init__(
+        self, spark: SparkSession, path: str, compacted: Callable[[DataFrame], DataFrame], compact_after: int = 64
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = keys
+        self.compacted = compacted
         self.compact_after = compact_after
 
     def _committed(self, log: str) -> list[int]:
@@ -152,9 +158,69 @@ class AppendLog:
             self.compact(steps[-1])
 
     def compact(self, version: int) -> None:
-        """Rewrite the committed rows up to ``version`` as one base, one row per key."""
+        """Rewrite the committed rows up to ``version`` as one base."""
         rows = self.read()
         if rows is None:
             return
-        rows.dropDuplicates(self.keys).write.mode("overwrite").parquet(f"{self.path}/base/v={version:012d}")
+        self.compacted(rows).write.mode("overwrite").parquet(f"{self.path}/base/v={version:012d}")
         self._record("_base_log", version)
+
+
+class BucketedTable:
+    """A table in hash buckets, of which an update rewrites only those that it changes.
+
+    Every update writes its buckets to a folder of its own and then records them in
+    ``<path>/_log``, in one small file. Readers take the latest recorded folder of each bucket, so
+    they see all of an update or nothing, and an update that stops midway changes nothing. The
+    number of buckets is chosen when a table is first written and recorded with it; a few
+    hundred MB for each is a good size.
+
+    Folders that were replaced are kept, since someone may still be reading them;
+    :meth:`replaced` lists them for whoever cleans up.
+    """
+
+    _LOG = "version long, bucket int, buckets int, folder string"
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+        self.spark, self.path = spark, path.rstrip("/")
+        recorded = self._recorded()
+        stored = None if recorded is None else recorded.agg(F.max("buckets")).first()[0]
+        self.buckets = stored or buckets
+
+    def _recorded(self) -> DataFrame | None:
+        return committed_versions(self.spark, f"{self.path}/_log", self._LOG)
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The rows of ``buckets`` (default: all); None where nothing was written yet."""
+        recorded = self._recorded()
+        if recorded is None:
+            return None
+        if buckets is not None:
+            recorded = recorded.where(F.col("bucket").isin(buckets))
+        # One row for each bucket.
+        latest = recorded.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder")).collect()
+        paths = [f"{self.path}/{row['folder']}/bucket={row['bucket']}" for row in latest]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def replace(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Put ``rows``, which have a column ``bucket``, in the place of all rows of ``buckets``.
+        Each of these must have a row."""
+        recorded = self._recorded()
+        version = 1 if recorded is None else recorded.agg(F.max("version")).first()[0] + 1
+        folder = f"update-{version}-{uuid.uuid4().hex[:12]}"
+        # Small buckets share a task and large ones are split.
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        entries = [(version, bucket, self.buckets, folder) for bucket in buckets]
+        self.spark.createDataFrame(entries, self._LOG).coalesce(1).write.mode("append").json(f"{self.path}/_log")
+
+    def replaced(self) -> DataFrame | None:
+        """``path`` of every bucket folder that a later update has replaced."""
+        recorded = self._recorded()
+        if recorded is None:
+            return None
+        latest = recorded.groupBy("bucket").agg(F.max("version").alias("version"))
+        path = F.concat(F.lit(f"{self.path}/"), "folder", F.lit("/bucket="), F.col("bucket").cast("string"))
+        return recorded.join(latest, ["bucket", "version"], "left_anti").select(path.alias("path"))

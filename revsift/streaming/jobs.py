@@ -9,7 +9,7 @@ from revsift.functions.dates import utc_day
 from revsift.plans.crawls import merge_crawls
 from revsift.plans.training import scored
 from revsift.sources.collections import CORPUS_SCHEMA
-from revsift.sources.tables import VersionedTable, load_model
+from revsift.sources.tables import AppendLog, VersionedTable, load_model
 from revsift.streaming.sources import distinct_arrivals, review_stream, run
 
 
@@ -34,6 +34,21 @@ def score_stream(
     return run(writer, checkpoint, available_now)
 
 
+def _newest_counts(changes: DataFrame) -> DataFrame:
+    """Running counts only grow, so a word's newest count is its largest."""
+    return changes.groupBy("word").agg(F.max("n").alias("n"))
+
+
+def _word_log(spark: SparkSession, table_dir: str) -> AppendLog:
+    return AppendLog(spark, table_dir, _newest_counts)
+
+
+def running_word_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """``word`` and ``n`` as counted so far by :func:`word_count_stream`."""
+    changes = _word_log(spark, table_dir).read()
+    return None if changes is None else _newest_counts(changes)
+
+
 def word_count_stream(
     spark: SparkSession,
     source: str,
@@ -43,8 +58,8 @@ def word_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Running occurrences of every stored word; each batch's changed counts replace their
-    rows in the versioned table at ``table_dir``."""
+    """Running occurrences of every stored word. Each batch adds its changed counts to the log at
+    ``table_dir``, at the cost of the words it has; :func:`running_word_counts` reads the table."""
     docs = distinct_arrivals(review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger))
     counts = (
         docs.select(F.explode("words").alias("word"))
@@ -52,10 +67,10 @@ def word_count_stream(
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    table = VersionedTable(spark, table_dir)
+    log = _word_log(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("word", F.col("n").cast("long")), ["word"], batch_id + 1)
+        log.append(batch.select("word", F.col("n").cast("long")), batch_id + 1)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge)
     return run(writer, checkpoint, available_now)
@@ -103,14 +118,13 @@ def upsert_crawl_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Merge each batch of crawled copies into the review table at ``table_dir``: a batch
-    appends its copies as one step of the copy log (costing the batch, not the table), and
-    ``revsift.plans.crawls.current_reviews`` reads the latest copy of every review. Repeated
-    rows need no state here, since the copy log counts each ``_id`` once."""
+    """Merge each batch of crawled copies into the review table at ``table_dir``, which
+    ``revsift.plans.crawls.current_reviews`` reads. Repeated rows and repeated batches need no
+    state here, since the table knows the ``_id`` of every copy it has counted."""
     docs = review_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_crawls(spark, batch, table_dir, version=batch_id + 1)
+        merge_crawls(spark, batch, table_dir)
 
     writer = docs.writeStream.foreachBatch(merge)
     return run(writer, checkpoint, available_now)

@@ -37,7 +37,7 @@ def test_failed_log_read_is_not_an_empty_table(spark, scratch, monkeypatch):
     from revsift.sources import tables
 
     rows = spark.createDataFrame([("a", 1)], "k string, v long")
-    versioned, log = tables.VersionedTable(spark, f"{scratch}/v"), tables.AppendLog(spark, f"{scratch}/l", ["k"])
+    versioned, log = tables.VersionedTable(spark, f"{scratch}/v"), tables.AppendLog(spark, f"{scratch}/l", lambda rows: rows.distinct())
     assert versioned.latest() is None and log.latest() is None
     versioned.commit(rows, 1)
     log.append(rows, 1)

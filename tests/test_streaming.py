@@ -6,6 +6,8 @@ time; a repeated row is put in a later file than its twin.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from revsift.plans import models as M
 from revsift.plans.training import binary_columns, scored
 from revsift.sources.collections import CORPUS_SCHEMA, REVIEW_SCHEMA, read_collection
 from revsift.plans.crawls import current_reviews, merge_crawls
-from revsift.sources.tables import AppendLog, VersionedTable, save_model
+from revsift.sources.tables import AppendLog, BucketedTable, VersionedTable, save_model
 from revsift.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -46,7 +48,7 @@ def test_word_counts_stream_restarts_exactly(spark, sf_small, scratch):
     S.word_count_stream(spark, landing, table, ckpt, max_files_per_trigger=1)
     S.word_count_stream(spark, landing, table, ckpt, max_files_per_trigger=1)
     want = [tuple(r) for r in V.word_counts(spark, sf_small).collect()]
-    assert_same_rows(VersionedTable(spark, table).read(), want)
+    assert_same_rows(S.running_word_counts(spark, table), want)
 
 
 def test_score_stream_appends_each_document_once(spark, sf_small, scratch):
@@ -93,12 +95,30 @@ def test_batch_upsert_is_idempotent(spark, sf_small, scratch):
     first = merge_crawls(spark, corpus, f"{scratch}/reviews")
     want = [tuple(r) for r in first.collect()]
     assert_same_rows(C.upsert_crawls(spark, sf_small), want)
+    files = sorted(os.walk(f"{scratch}/reviews"))
     again = merge_crawls(spark, corpus, f"{scratch}/reviews")
     assert_same_rows(again, want)
+    assert sorted(os.walk(f"{scratch}/reviews")) == files
+
+
+def test_a_merge_rewrites_only_what_it_changes(spark, scratch):
+    first, late = _late_rows(spark, CORPUS_SCHEMA)
+    table = f"{scratch}/reviews"
+    assert merge_crawls(spark, first.limit(0), table) is None
+    merge_crawls(spark, first, table, buckets=1000)
+    old = set(os.listdir(table))
+    # What an update has written when it stops before it is recorded.
+    first.write.parquet(f"{table}/update-2-stopped/bucket=1")
+    got = merge_crawls(spark, late.where("comment_id = 1"), table).collect()
+    new = set(os.listdir(table)) - old - {"update-2-stopped"}
+    assert [d for name in new for d in os.listdir(f"{table}/{name}") if d.startswith("bucket=")] == [
+        os.path.basename(r["path"]) for r in BucketedTable(spark, table).replaced().collect()
+    ]
+    assert {(r["_id"][0], r["comment_id"], len(r["words"]), r["n_copies"]) for r in got} == {("a", 1, 2, 2), ("b", 2, 1, 1)}
 
 
 def test_append_log_compacts_and_replays(spark, scratch):
-    log = AppendLog(spark, f"{scratch}/log", keys=["k"], compact_after=2)
+    log = AppendLog(spark, f"{scratch}/log", lambda rows: rows.dropDuplicates(["k"]), compact_after=2)
     steps = {1: [("a", 1), ("b", 1)], 2: [("b", 1), ("c", 2)], 3: [("d", 3)]}
     for version, rows in steps.items():
         log.append(spark.createDataFrame(rows, "k string, v long"), version)
@@ -133,7 +153,7 @@ def test_rows_that_arrive_a_month_late_count(spark, sf_small, scratch):
         S.upsert_crawl_stream(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt-2")
     from revsift.operators.vocabulary import word_counts
 
-    assert_same_rows(VersionedTable(spark, f"{scratch}/counts").read(), [tuple(r) for r in word_counts(everything).collect()])
+    assert_same_rows(S.running_word_counts(spark, f"{scratch}/counts"), [tuple(r) for r in word_counts(everything).collect()])
     want = [tuple(r) for r in merge_crawls(spark, everything, f"{scratch}/batch").collect()]
     assert_same_rows(current_reviews(spark, f"{scratch}/table"), want)
 
