@@ -29,3 +29,9 @@ def side_of(doc_id: Column | str, train_share: float = 0.7, seed: int = 42) -> C
     cut = int(round(train_share * SPLIT_RESOLUTION))
     unit = hash_unit(doc_id, seed) % SPLIT_RESOLUTION
     return F.when(unit < cut, F.lit("train")).otherwise(F.lit("test"))
+
+
+def sequence_digest(tokens: Column | str) -> Column:
+    """A digest that stands for a whole token sequence when texts are grouped or joined; null for
+    an empty one."""
+    return F.when(F.size(tokens) > 0, F.sha2(F.to_json(tokens), 256))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsift.functions.keys import hash_unit, side_of, sort_key
+from revsift.functions.keys import hash_unit, sequence_digest, side_of, sort_key
 from revsift.operators.groups import linked_groups
 
 CAP_SEED = "cap"
@@ -150,15 +150,16 @@ def split_leakage(docs: DataFrame) -> DataFrame:
     (at most one entry per label is carried), and per label. A sequence shared by a third
     of all documents therefore never gathers its rows in one task.
     """
-    per_label = docs.groupBy("tokens", "label").agg(
+    texts = docs.select(sequence_digest("tokens").alias("digest"), "label", "side")
+    per_label = texts.groupBy("digest", "label").agg(
         F.sum((F.col("side") == "test").cast("long")).alias("n_test"),
         F.sum((F.col("side") == "train").cast("long")).alias("n_train"),
     )
-    per_seq = per_label.groupBy("tokens").agg(
+    per_seq = per_label.groupBy("digest").agg(
         (F.sum("n_train") > 0).alias("in_train"),
         F.collect_list(F.struct("label", "n_test")).alias("tests"),
     )
-    leaked = (F.col("in_train") & (F.size("tokens") > 0)).cast("long")
+    leaked = (F.col("in_train") & F.col("digest").isNotNull()).cast("long")
     return (
         per_seq.select(leaked.alias("leaked"), F.explode("tests").alias("t"))
         .where(F.col("t.n_test") > 0)
@@ -176,7 +177,7 @@ def sharing_keys(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     A review's shop id (``comment_id``) links its re-crawls; a digest of its non-empty
     token sequence links every document with the same text. An absent key is null."""
     review = F.when(F.col("comment_id").isNotNull(), F.concat(F.lit("c:"), F.col("comment_id").cast("string")))
-    text = F.when(F.size(tokens_col) > 0, F.concat(F.lit("t:"), F.sha2(F.to_json(F.col(tokens_col)), 256)))
+    text = F.concat(F.lit("t:"), sequence_digest(tokens_col))
     return docs.select("_id", F.explode(F.array(review, text)).alias("key"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from revsift.operators.documents import distinct_documents
 from revsift.operators.features import NUM_FEATURES, token_buckets
 from revsift.operators.ranking import global_rank, top_k_per_group
+from revsift.functions.keys import sequence_digest
 from revsift.functions.text import tokens
 
 
@@ -146,9 +147,10 @@ def bucket_collisions(df: DataFrame, num_features: int = NUM_FEATURES) -> DataFr
 def repeated_texts(docs: DataFrame) -> DataFrame:
     """Token sequences shared by two or more documents (``docs`` has one row per ``_id``
     with ``words``, ``comment_id`` and ``label``): a source of leakage between split sides."""
-    seqs = docs.withColumn("tokens", tokens("words")).where(F.size("tokens") > 0)
-    return (
-        seqs.groupBy("tokens")
+    texts = docs.select("comment_id", "label", tokens("words").alias("tokens")).withColumn("digest", sequence_digest("tokens"))
+    repeated = (
+        texts.where(F.col("digest").isNotNull())
+        .groupBy("digest")
         .agg(
             F.count(F.lit(1)).alias("n_docs"),
             F.countDistinct("comment_id").alias("n_comment_ids"),
@@ -156,3 +158,6 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
         )
         .where(F.col("n_docs") >= 2)
     )
+    # Only texts that do occur twice are shuffled themselves, once for each partition that has them.
+    shared = texts.join(repeated.select("digest"), "digest", "left_semi").select("digest", "tokens").distinct()
+    return shared.join(repeated, "digest").drop("digest")
