@@ -104,19 +104,15 @@ def test_every_participant_becomes_the_assistant(spark):
     assert perspectives.rotate_perspectives(chats.limit(0)).collect() == []
 
 
-def _sections_by_hand(turns, size):
-    """The same from plain lists: who speaks in a section, what it shows and what is learned."""
+def _perspectives_by_hand(turns):
+    """The same from plain lists: the whole dialogue as each participant sees it, and what is learned."""
     want = {}
     for conv in {t[0] for t in turns}:
-        own = sorted((t[1:] for t in turns if t[0] == conv))
-        for at in range(0, len(own), size):
-            start = max(0, at - size)
-            head = [t for t in own[:start] if t[1] == "system"][-1:]
-            shown = head + own[start : at + size]
-            for speaker in {role for _, role, _ in own[at : at + size]} - {"system"}:
-                name = lambda role: "system" if role == "system" else "assistant" if role == speaker else f"user {role}"
-                text = "".join(f"<|{name(role)}|>\n{words}\n" for _, role, words in shown)
-                want[conv, speaker, at // size] = (text, [words for _, role, words in own[at : at + size] if role == speaker])
+        own = sorted(t[1:] for t in turns if t[0] == conv)
+        for speaker in {role for _, role, _ in own} - {"system"}:
+            name = lambda role: "system" if role == "system" else "assistant" if role == speaker else f"user {role}"
+            text = "".join(f"<|{name(role)}|>\n{words}\n" for _, role, words in own)
+            want[conv, speaker] = (text, [words for _, role, words in own if role == speaker], len(own))
     return want
 
 
@@ -125,10 +121,11 @@ def test_long_dialogues_keep_their_context_and_learn_every_message_once(spark):
     # Invented chat turns with gaps between their numbers, as time stamps have.
     turns = [
         (conv, 60 * n, "system" if rng.random() < 0.15 else rng.choice(["ann", "bob", "cy"]), f"message {n}")
-        for conv, length in ((1, 41), (2, 4), (3, 5), (4, 23)) for n in range(length)
+        for conv, length in ((1, 41), (2, 4), (3, 5), (4, 300)) for n in range(length)
     ]
+    turns.append((4, 60 * 300, "dee", "Only now"))
     chats = spark.createDataFrame(rng.sample(turns, len(turns)), "conv_id long, turn long, role string, text string").repartition(5)
-    rows = perspectives.rotate_perspectives(chats, section_turns=4).collect()
-    got = {(r["conv_id"], r["speaker"], r["section"]): (r["text"], [r["text"][a:b] for a, b in r["learned"]]) for r in rows}
-    assert len(got) == len(rows) and got == _sections_by_hand(turns, 4)
-    assert sorted(w for _, learned in got.values() for w in learned) == sorted(t[3] for t in turns if t[2] != "system")
+    rows = perspectives.rotate_perspectives(chats).collect()
+    got = {(r["conv_id"], r["speaker"]): (r["text"], [r["text"][a:b] for a, b in r["learned"]], r["n_turns"]) for r in rows}
+    assert len(got) == len(rows) and got == _perspectives_by_hand(turns)
+    assert sorted(w for _, learned, _ in got.values() for w in learned) == sorted(t[3] for t in turns if t[2] != "system")
