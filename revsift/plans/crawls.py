@@ -6,12 +6,19 @@ to the larger ``_id``), the earliest crawl time and the number of distinct copie
 
 The table is kept merged, in hash buckets of reviews. A batch rewrites only the buckets for
 which it has copies not seen before, so a copy that arrives again (a repeated row or a re-run)
-changes nothing, and an older copy never replaces a newer one. Of replaced copies the table
-keeps the ids and times, without the words: they tell which copies were counted.
+changes nothing, and an older copy never replaces a newer one. Replaced copies stay in the
+table: they tell which copies were counted.
+
+Words are most of a review's size, so they are not in the buckets and no merge moves them again.
+The merge that brings a copy writes the words of its batch to ``<table>/words/merge=<name>``, and
+the copy's row states that name. Readers join the two; words that no row refers to, as of repeated
+copies or of a merge that stopped midway, are never seen.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +28,8 @@ from revsift.sources.tables import BucketedTable
 
 PAYLOAD = ["_id", "comment_id", "sku_id", "words", "created_at", "crawled_at"]
 OUTPUT = PAYLOAD + ["first_crawled_at", "n_copies"]
+DETAILS = [c for c in PAYLOAD if c != "words"]
+STORED = DETAILS + ["merge"]
 
 
 def review_key() -> Column:
@@ -44,24 +53,32 @@ def latest_copies(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def _merged(copies: DataFrame) -> DataFrame:
-    """All ``copies`` (one row for each ``_id``) with the review's totals at its latest one; the
-    others lose their words. A replaced copy never becomes the latest again."""
-    keyed = copies.select(*PAYLOAD, review_key().alias("_review"))
+    """All ``copies`` (one row for each ``_id``) with the review's totals at its latest one."""
+    keyed = copies.select(*STORED, review_key().alias("_review"))
     totals = keyed.groupBy("_review").agg(
         F.max(F.struct("crawled_at", "_id"))["_id"].alias("_latest"),
         F.min("crawled_at").alias("first_crawled_at"),
         F.count(F.lit(1)).alias("n_copies"),
     )
     at_latest = lambda column: F.when(F.col("_id") == F.col("_latest"), F.col(column)).alias(column)
-    return keyed.join(totals, "_review").select(
-        "_review", *[at_latest(c) if c == "words" else F.col(c) for c in PAYLOAD], at_latest("first_crawled_at"), at_latest("n_copies")
-    )
+    return keyed.join(totals, "_review").select("_review", *STORED, at_latest("first_crawled_at"), at_latest("n_copies"))
 
 
 def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest copy of every review merged into the table at ``table_dir``."""
     rows = BucketedTable(spark, table_dir).read()
-    return None if rows is None else rows.where("n_copies is not null").select(*OUTPUT)
+    if rows is None:
+        return None
+    words = spark.read.schema("_id string, words array<string>, merge string").parquet(_words_dir(table_dir))
+    # A batch may repeat rows. Words are shuffled once for both steps, and not sorted, since the
+    # rows without words are the small side.
+    words = words.repartition("_id", "merge").distinct()
+    latest = rows.where("n_copies is not null").hint("shuffle_hash")
+    return words.join(latest, ["_id", "merge"]).select(*OUTPUT)
+
+
+def _words_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/words"
 
 
 def merge_crawls(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 32) -> DataFrame | None:
@@ -73,14 +90,17 @@ def merge_crawls(spark: SparkSession, batch: DataFrame, table_dir: str, buckets:
     table = BucketedTable(spark, table_dir, buckets)
     bucket = table.bucket_of(review_key())
     touched = lambda rows: [row["bucket"] for row in rows.select("bucket").distinct().collect()]
-    with kept(distinct_documents(batch, *PAYLOAD[1:]).withColumn("bucket", bucket)) as arrived:
+    with kept(distinct_documents(batch, *DETAILS).withColumn("bucket", bucket)) as arrived:
         fresh, changed = arrived, touched(arrived)
         stored = table.read(changed)
         if stored is not None:
             fresh = arrived.join(stored.select("_id"), "_id", "left_anti")
             changed = touched(fresh)
         if changed:
-            old, copies = table.read(changed), fresh.select(*PAYLOAD)
-            merged = _merged(copies if old is None else old.select(*PAYLOAD).unionByName(copies))
+            name = f"m-{uuid.uuid4().hex[:12]}"
+            batch.select("_id", "words").write.parquet(f"{_words_dir(table_dir)}/merge={name}")
+            copies = fresh.select(*DETAILS, F.lit(name).alias("merge"))
+            old = table.read(changed)
+            merged = _merged(copies if old is None else old.select(*STORED).unionByName(copies))
             table.replace(merged.withColumn("bucket", table.bucket_of(F.col("_review"))).drop("_review"), changed)
     return current_reviews(spark, table_dir)

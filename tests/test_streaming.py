@@ -117,6 +117,21 @@ def test_a_merge_rewrites_only_what_it_changes(spark, scratch):
     assert {(r["_id"][0], r["comment_id"], len(r["words"]), r["n_copies"]) for r in got} == {("a", 1, 2, 2), ("b", 2, 1, 1)}
 
 
+def test_a_merge_writes_no_words_but_those_of_its_batch(spark, scratch):
+    first, late = _late_rows(spark, CORPUS_SCHEMA)
+    table = f"{scratch}/reviews"
+    for batch in (first, late.unionByName(late), late):
+        merge_crawls(spark, batch, table, buckets=1)
+    assert "words" not in BucketedTable(spark, table).read().columns
+    written = spark.read.parquet(f"{table}/words").groupBy("merge").agg(F.sort_array(F.collect_list(F.substring("_id", 1, 1))))
+    assert sorted(r[1] for r in written.collect()) == [["a", "a", "c", "c", "d", "d"], ["a", "b"]]
+    # What a merge has written when it stops before it is recorded.
+    late.select("_id", "words").write.parquet(f"{table}/words/merge=stopped")
+    assert sorted((r["_id"][0], r["words"]) for r in current_reviews(spark, table).collect()) == [
+        ("a", ["good", "fine"]), ("b", ["bad"]), ("c", ["late"])
+    ]
+
+
 def test_append_log_compacts_and_replays(spark, scratch):
     log = AppendLog(spark, f"{scratch}/log", lambda rows: rows.dropDuplicates(["k"]), compact_after=2)
     steps = {1: [("a", 1), ("b", 1)], 2: [("b", 1), ("c", 2)], 3: [("d", 3)]}
