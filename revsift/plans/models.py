@@ -14,6 +14,8 @@ prediction back into the original label, ``predicted_label``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, NaiveBayes
@@ -97,6 +99,20 @@ def decision_tree(max_bins: int = 2, max_depth: int = 5, seed: int = 42) -> Deci
     )
 
 
+TREE_TASK_BYTES = 256 << 20
+
+
+def in_tree_parts(data: DataFrame, rows: int, width: int) -> DataFrame:
+    """``data`` (with ``_id``) in as many parts as fitting a tree needs.
+
+    The estimator keeps a four-byte bin for every slot of every row, empty slots included, and
+    reads them again at each level. Parts follow that size, so that what a task reads does not grow
+    with the collection.
+    """
+    parts = math.ceil(rows * width * 4 / TREE_TASK_BYTES)
+    return data if parts <= data.rdd.getNumPartitions() else data.repartition(parts, "_id")
+
+
 class FeatureCache:
     """Training rows hashed once and kept (memory, spilling to disk) while the idf, the
     selector and the classifier make their passes; released afterwards."""
@@ -133,6 +149,8 @@ class FeatureCache:
             width = len(selector.selectedFeatures)
         if isinstance(classifier, NaiveBayes):
             fitted = fit_naive_bayes(classifier, data, width)
+        elif isinstance(classifier, DecisionTreeClassifier):
+            fitted = classifier.fit(in_tree_parts(data, self.idf.numDocs, width))
         else:
             fitted = classifier.fit(data)
         return PipelineModel(stages + [fitted] + decoder_stages(self.labels))

@@ -118,3 +118,15 @@ def test_tree_predicts_training_labels_and_equal_rows_alike(spark, sf_small):
         by_words.setdefault(tuple(r["words"] or []), set()).add(r["predicted_label"])
     assert all(len(v) == 1 for v in by_words.values())
     assert M.stage_of(model, DecisionTreeClassificationModel).depth <= 5
+
+
+def test_tree_parts_follow_the_number_of_rows(spark, monkeypatch):
+    parts, fit = [], M.DecisionTreeClassifier.fit
+    monkeypatch.setattr(M, "TREE_TASK_BYTES", 100_000)
+    monkeypatch.setattr(M.DecisionTreeClassifier, "fit", lambda tree, data: parts.append(data.rdd.getNumPartitions()) or fit(tree, data))
+    for copies in (1, 40, 200):
+        rows = [(f"{i}-{_id}", words, label) for i in range(copies) for _id, words, label in CORPUS]
+        train = spark.createDataFrame(rows, "_id string, words array<string>, label double").coalesce(1)
+        model = M.fit_model(train, M.decision_tree(), num_features=1000)
+        assert all(r["prediction"] == r["label"] for r in scored(model, train).collect())
+    assert parts == [1, 8, 40]
