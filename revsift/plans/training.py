@@ -8,11 +8,12 @@ as a one-row table next to the model.
 
 from __future__ import annotations
 
+import math
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, IndexToString, SQLTransformer, StringIndexer, VectorIndexer
+from pyspark.ml.feature import IDF, IndexToString, SQLTransformer, StringIndexer, VectorIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from revsift.functions.text import tokens
 from revsift.operators.documents import labelled_documents
 from revsift.operators.metrics import accuracy, class_report, roc_auc
 from revsift.operators.sampling import flag_balanced, group_aware_split, train_test_split
+from revsift.operators.trees import splitting_slots
 from revsift.plans import models as M
 from revsift.sources.collections import read_collection
 from revsift.sources.tables import save_model, write_table
@@ -364,7 +366,12 @@ def train_indexed_tree(
 ) -> DataFrame:
     """A tree over indexed labels (most frequent first) and categorical slots: slots with
     at most ``max_categories`` training values become categories, values unseen in training
-    are kept as an extra category, and predictions are decoded to the original labels."""
+    are kept as an extra category, and predictions are decoded to the original labels.
+
+    The slots the tree splits on are found first, from the filled slots of each document; the
+    indexer and the tree are then fitted on those alone, which gives the tree of all slots.
+    Categories of more than two values can be grouped in many ways, so with a larger
+    ``max_categories`` both are fitted on every slot."""
     with kept(labelled_split(spark, collection, train_share, 42)) as docs:
         train = docs.where(F.col("side") == "train")
         text = PipelineModel(M.text_stages(num_features))
@@ -376,15 +383,27 @@ def train_indexed_tree(
                 inputCol="label", outputCol=M.LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="keep"
             ).fit(feats)
             feats = indexer.transform(feats)
+            used, bins = dict.fromkeys(range(num_features)), max_bins
+            if max_categories == 2:
+                used = splitting_slots(
+                    feats, M.LABEL_INDEX, len(indexer.labelsArray[0]), num_features,
+                    max_bins=max_bins, max_depth=max_depth, categories=True,
+                ) or {0: 1}
+                if max(used.values()) <= max_bins:
+                    # Each value has its own bin. The estimator looks for values in as many rows
+                    # as the square of its bins, so more bins let it see the rare ones too.
+                    bins = max(max_bins, math.isqrt(idf.numDocs) + 1)
+            slicer = VectorSlicer(inputCol="features", outputCol="used", indices=list(used))
+            feats = M.in_tree_parts(slicer.transform(feats), idf.numDocs, len(used))
             slots = VectorIndexer(
-                inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
+                inputCol="used", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
             ).fit(feats)
-            tree = M.decision_tree(max_bins, max_depth, seed).setFeaturesCol("indexed").fit(slots.transform(feats))
+            tree = M.decision_tree(bins, max_depth, seed).setFeaturesCol("indexed").fit(slots.transform(feats))
         finally:
             tf.unpersist()
         decode = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=indexer.labelsArray[0])
         cast = SQLTransformer(statement="SELECT *, CAST(predicted_text AS DOUBLE) AS predicted_label FROM __THIS__")
-        model = PipelineModel(list(text.stages) + [idf, slots, tree, decode, cast])
+        model = PipelineModel(list(text.stages) + [idf, slicer, slots, tree, decode, cast])
         columns = [c for c in docs.columns if c != "words"]
         out = settle(spark, model.transform(docs).select(*columns, F.col("predicted_label")), predictions_dir)
         metrics = evaluation(out.withColumnRenamed("predicted_label", "prediction").where(F.col("side") == "test"), with_auc=False)

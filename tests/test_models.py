@@ -4,14 +4,19 @@ load, SVM margins from the saved weights, and tree laws."""
 from __future__ import annotations
 
 import math
+import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel, LinearSVCModel, NaiveBayesModel
-from pyspark.ml.feature import UnivariateFeatureSelectorModel
+from pyspark.ml.feature import UnivariateFeatureSelectorModel, VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from revsift.operators.trees import splitting_slots
 from revsift.plans import models as M
+from revsift.plans import training as T
 from revsift.plans.training import binary_columns, scored
 from revsift.sources.tables import load_model, save_model
 
@@ -130,3 +135,43 @@ def test_tree_parts_follow_the_number_of_rows(spark, monkeypatch):
         model = M.fit_model(train, M.decision_tree(), num_features=1000)
         assert all(r["prediction"] == r["label"] for r in scored(model, train).collect())
     assert parts == [1, 8, 40]
+
+
+def made_up_reviews(spark, n=400):
+    """Rows made up for the test: common and rare words, some repeated, that hint at the label."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(n):
+        label = float(rng.choice([1, 3, 5]))
+        words = [f"w{min(int(rng.paretovariate(0.7)), 60)}" for _ in range(rng.randint(1, 12))]
+        words += [f"l{int(label) if rng.random() < 0.6 else 1}"] * rng.randint(0, 3)
+        rows.append((f"{i:04d}", words, label))
+    return spark.createDataFrame(rows, "_id string, words array<string>, label double")
+
+
+@pytest.mark.parametrize("max_bins", [2, 3, 32])
+def test_the_splitting_slots_give_the_tree_of_all_slots(spark, max_bins):
+    cache = M.FeatureCache(made_up_reviews(spark), [1.0, 3.0, 5.0], 500)
+    whole = M.decision_tree(max_bins).fit(cache.features).toDebugString
+    slots = list(splitting_slots(cache.features, M.LABEL_INDEX, 3, 500, max_bins=max_bins))
+    assert 3 < len(slots) < 32
+    few = VectorSlicer(inputCol="features", outputCol="used", indices=slots).transform(cache.features)
+    tree = M.decision_tree(max_bins).setFeaturesCol("used").fit(few).toDebugString
+    cache.release()
+    named = re.sub(r"feature (\d+)", lambda m: f"feature {slots[int(m[1])]}", tree)
+    assert named.splitlines()[1:] == whole.splitlines()[1:]
+
+
+def test_indexed_tree_is_fitted_on_the_slots_it_splits_on(spark, monkeypatch):
+    widths, fit = [], M.DecisionTreeClassifier.fit
+    width = lambda data: data.select(F.size(vector_to_array("indexed"))).first()[0]
+    monkeypatch.setattr(M.DecisionTreeClassifier, "fit", lambda tree, data: widths.append(width(data)) or fit(tree, data))
+    docs = made_up_reviews(spark).select(
+        "_id", F.lit(1).alias("comment_id"), F.lit(1).alias("sku_id"), "words",
+        F.col("label").cast("string").alias("classify"), F.lit(None).alias("created_at"), F.lit(None).alias("crawled_at"),
+    )
+    few = {r["_id"]: r["predicted_label"] for r in T.train_indexed_tree(spark, docs).collect()}
+    monkeypatch.setattr(T, "splitting_slots", lambda *_, **__: dict.fromkeys(range(M.NUM_FEATURES), 2))
+    every = {r["_id"]: r["predicted_label"] for r in T.train_indexed_tree(spark, docs).collect()}
+    assert few == every and len(set(few.values())) > 1
+    assert widths[0] < 32 and widths[1] == M.NUM_FEATURES
