@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel, LinearSVCModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,14 +200,14 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes of a two-bin, depth-5 Gini tree fitted on the training side."""
     model = T.fit_decision_tree(spark, collection_path(data_dir, "polar_reviews"))
     tree = M.stage_of(model, DecisionTreeClassificationModel)
-    return tree_nodes(spark, tree, f"{run_dir(spark, 'fit_decision_tree')}/tree", M.decoded_labels(model))
+    return tree_nodes(spark, tree, f"{run_dir(spark, 'fit_decision_tree')}/tree", M.decoded_labels(model), M.stage_of(model, VectorSlicer).getIndices())
 
 
 def tree_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per leaf of the two-bin tree: path, predicted class, and test rows and accuracy."""
     model = T.fit_decision_tree(spark, collection_path(data_dir, "polar_reviews"))
     tree = M.stage_of(model, DecisionTreeClassificationModel).setLeafCol("leaf")
-    nodes = tree_nodes(spark, tree, f"{run_dir(spark, 'tree_leaf_report')}/tree", M.decoded_labels(model))
+    nodes = tree_nodes(spark, tree, f"{run_dir(spark, 'tree_leaf_report')}/tree", M.decoded_labels(model), M.stage_of(model, VectorSlicer).getIndices())
     docs = T.labelled_split(spark, collection_path(data_dir, "polar_reviews")).where(F.col("side") == "test")
     leaves = model.transform(docs).select("leaf", "label", F.col("predicted_label").alias("prediction"))
     return leaf_report(nodes, leaves, tree.getMaxDepth())

@@ -15,7 +15,7 @@ from operator import add
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsift.operators.features import vector_entries
@@ -56,9 +56,9 @@ def splitting_slots(
     max_bins: int = 2,
     max_depth: int = 5,
     categories: bool = False,
-) -> dict[int, int]:
-    """The slots of ``vector`` that a Gini tree over ``rows`` splits on, each with its number of
-    distinct values. ``label`` holds class indices below ``n_labels``; no value is negative.
+) -> dict[int, Row]:
+    """The slots of ``vector`` that a Gini tree over ``rows`` splits on, each with ``n_values``, its
+    number of distinct values, and ``cuts``, the thresholds between its bins. ``label`` holds class indices below ``n_labels``; no value is negative.
 
     The tree estimator visits every slot of every row at each level, however few are filled.
     Here each level counts only the filled ones, by node, slot, value and class; the other rows
@@ -109,7 +109,7 @@ def splitting_slots(
             for node, best in best_splits(counts, small_side(by_slot, width), sizes, n_labels, categories).collect():
                 if best["gain"] > 0:
                     splits[node] = best["slot"], best["cut"]
-                    found[best["slot"]] = best["n_values"]
+                    found[best["slot"]] = best
                     right = [best[f"r{k}"] for k in range(n_labels)]
                     totals[2 * node + 1] = right
                     totals[2 * node] = [t - r for t, r in zip(totals[node], right)]
@@ -140,22 +140,26 @@ def best_splits(counts: DataFrame, slots: DataFrame, sizes: DataFrame, n_labels:
         # The same rows, but rounding can make one order the larger.
         gain = F.when(F.col("n_values") <= 2, F.greatest(gain, impurity - of_right - of_left)).otherwise(gain)
     splits = above.where(n_left > 0).withColumn("gain", gain).withColumn("cut", F.col("cuts")[F.col("below")])
-    best = F.struct("slot", "cut", "gain", "n_values", *[f"r{k}" for k in range(n_labels)])
+    best = F.struct("slot", "cut", "gain", "n_values", "cuts", *[f"r{k}" for k in range(n_labels)])
     return splits.groupBy("node").agg(F.max_by(best, F.struct("gain", -F.col("slot"), -F.col("below"))).alias("best"))
 
 
-def tree_nodes(spark: SparkSession, tree: DecisionTreeClassificationModel, folder: str, labels: list[float]) -> DataFrame:
+def tree_nodes(
+    spark: SparkSession, tree: DecisionTreeClassificationModel, folder: str, labels: list[float], slots: list[int]
+) -> DataFrame:
     """One row per node: ``node_id``, ``is_leaf``, ``bucket`` and ``threshold`` of its split
     (rows with value <= threshold go left), children, ``prediction`` (original label),
-    ``impurity``, ``gain`` and ``n_rows`` (training rows reaching it)."""
+    ``impurity``, ``gain`` and ``n_rows`` (training rows reaching it). ``slots`` are the buckets that
+    the tree was fitted on."""
     tree.write().overwrite().save(folder)
     data = spark.read.parquet(f"{folder}/data")
     label_of = F.element_at(F.array(*[F.lit(float(v)) for v in labels]), F.col("prediction").cast("int") + 1)
     leaf = F.col("leftChild") < 0
+    bucket = F.get(F.array(*[F.lit(slot) for slot in slots]), F.col("split.featureIndex"))
     return data.select(
         F.col("id").cast("int").alias("node_id"),
         leaf.alias("is_leaf"),
-        F.when(~leaf, F.col("split.featureIndex")).cast("int").alias("bucket"),
+        F.when(~leaf, bucket).cast("int").alias("bucket"),
         F.when(~leaf & (F.col("split.numCategories") < 0), F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
         F.when(~leaf & (F.col("split.numCategories") >= 0), F.col("split.leftCategoriesOrThreshold")).alias("left_categories"),
         F.when(~leaf, F.col("leftChild")).cast("int").alias("left_child"),

@@ -2,7 +2,7 @@
 
 A fitted model is one ``PipelineModel``:
 
-``tokens (SQL) -> HashingTF -> IDF -> [chi-square selector] -> classifier -> label decoder``
+``tokens (SQL) -> HashingTF -> IDF -> [slot selector] -> classifier -> label decoder``
 
 so a saved model carries its tokenizing, feature width, idf weights, selected slots and
 label set, and ``PipelineModel.load`` needs no code from this package.
@@ -26,13 +26,15 @@ from pyspark.ml.feature import (
     IndexToString,
     SQLTransformer,
     UnivariateFeatureSelector,
+    VectorSlicer,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsift.functions.text import tokens_sql
 from revsift.operators.features import NUM_FEATURES, class_means
+from revsift.operators.trees import splitting_slots
 
 LABEL_INDEX = "label_index"
 
@@ -150,7 +152,8 @@ class FeatureCache:
         if isinstance(classifier, NaiveBayes):
             fitted = fit_naive_bayes(classifier, data, width)
         elif isinstance(classifier, DecisionTreeClassifier):
-            fitted = classifier.fit(in_tree_parts(data, self.idf.numDocs, width))
+            slicer, fitted = fit_tree(classifier, data, len(self.labels), self.idf.numDocs, width)
+            stages.append(slicer)
         else:
             fitted = classifier.fit(data)
         return PipelineModel(stages + [fitted] + decoder_stages(self.labels))
@@ -159,6 +162,28 @@ class FeatureCache:
         self.tf.unpersist()
 
 
+def fit_tree(tree: DecisionTreeClassifier, data: DataFrame, n_labels: int, rows: int, width: int):
+    """The slots that ``tree`` splits on, as a stage, and the tree fitted on those alone.
+
+    It is the tree of all ``width`` slots (see :func:`~revsift.operators.trees.splitting_slots`),
+    without a visit to each slot of every row at every level.
+    """
+    vector, bins = tree.getFeaturesCol(), tree.getMaxBins()
+    used = splitting_slots(data, LABEL_INDEX, n_labels, width, vector=vector, max_bins=bins, max_depth=tree.getMaxDepth())
+    slicer = VectorSlicer(inputCol=vector, outputCol="used", indices=list(used) or [0])
+    data = slicer.transform(in_tree_parts(data, rows, width))
+    tree = tree.copy().setFeaturesCol("used")
+    if used and bins == 2:
+        # One value for each bin, with the cut midway. The estimator looks for values in as many
+        # rows as the square of its bins, so more bins let it see the rare ones too.
+        values = vector_to_array("used")
+        cuts = [slot["cuts"][0] for slot in used.values()]
+        binned = F.array(*[F.when(values[i] > cut, 2 * cut).otherwise(0.0) for i, cut in enumerate(cuts)])
+        data = data.withColumn("used", array_to_vector(binned))
+        tree = tree.setMaxBins(max(bins, math.isqrt(rows) + 1))
+    return slicer, tree.fit(data)
+
+
 def fit_naive_bayes(classifier: NaiveBayes, data: DataFrame, width: int):
     """Fit multinomial Naive Bayes from one weighted row per class.
 

@@ -383,17 +383,17 @@ def train_indexed_tree(
                 inputCol="label", outputCol=M.LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="keep"
             ).fit(feats)
             feats = indexer.transform(feats)
-            used, bins = dict.fromkeys(range(num_features)), max_bins
+            used, bins = range(num_features), max_bins
             if max_categories == 2:
                 used = splitting_slots(
                     feats, M.LABEL_INDEX, len(indexer.labelsArray[0]), num_features,
                     max_bins=max_bins, max_depth=max_depth, categories=True,
-                ) or {0: 1}
-                if max(used.values()) <= max_bins:
+                )
+                if all(slot["n_values"] <= max_bins for slot in used.values()):
                     # Each value has its own bin. The estimator looks for values in as many rows
                     # as the square of its bins, so more bins let it see the rare ones too.
                     bins = max(max_bins, math.isqrt(idf.numDocs) + 1)
-            slicer = VectorSlicer(inputCol="features", outputCol="used", indices=list(used))
+            slicer = VectorSlicer(inputCol="features", outputCol="used", indices=list(used) or [0])
             feats = M.in_tree_parts(slicer.transform(feats), idf.numDocs, len(used))
             slots = VectorIndexer(
                 inputCol="used", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"

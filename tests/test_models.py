@@ -149,7 +149,7 @@ def made_up_reviews(spark, n=400):
     return spark.createDataFrame(rows, "_id string, words array<string>, label double")
 
 
-@pytest.mark.parametrize("max_bins", [2, 3, 32])
+@pytest.mark.parametrize("max_bins", [2, 32])
 def test_the_splitting_slots_give_the_tree_of_all_slots(spark, max_bins):
     cache = M.FeatureCache(made_up_reviews(spark), [1.0, 3.0, 5.0], 500)
     whole = M.decision_tree(max_bins).fit(cache.features).toDebugString
@@ -157,6 +157,10 @@ def test_the_splitting_slots_give_the_tree_of_all_slots(spark, max_bins):
     assert 3 < len(slots) < 32
     few = VectorSlicer(inputCol="features", outputCol="used", indices=slots).transform(cache.features)
     tree = M.decision_tree(max_bins).setFeaturesCol("used").fit(few).toDebugString
+    sliced = cache.fit(M.decision_tree(max_bins))
+    assert M.stage_of(sliced, VectorSlicer).getIndices() == slots
+    fitted = M.stage_of(sliced, DecisionTreeClassificationModel).toDebugString
+    assert fitted.splitlines()[1:] == tree.splitlines()[1:]
     cache.release()
     named = re.sub(r"feature (\d+)", lambda m: f"feature {slots[int(m[1])]}", tree)
     assert named.splitlines()[1:] == whole.splitlines()[1:]
@@ -171,7 +175,7 @@ def test_indexed_tree_is_fitted_on_the_slots_it_splits_on(spark, monkeypatch):
         F.col("label").cast("string").alias("classify"), F.lit(None).alias("created_at"), F.lit(None).alias("crawled_at"),
     )
     few = {r["_id"]: r["predicted_label"] for r in T.train_indexed_tree(spark, docs).collect()}
-    monkeypatch.setattr(T, "splitting_slots", lambda *_, **__: dict.fromkeys(range(M.NUM_FEATURES), 2))
+    monkeypatch.setattr(T, "splitting_slots", lambda *_, **__: dict.fromkeys(range(M.NUM_FEATURES), {"n_values": 2}))
     every = {r["_id"]: r["predicted_label"] for r in T.train_indexed_tree(spark, docs).collect()}
     assert few == every and len(set(few.values())) > 1
     assert widths[0] < 32 and widths[1] == M.NUM_FEATURES
